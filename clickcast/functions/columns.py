@@ -56,11 +56,11 @@ def unit_hash(*cols: str | Column, seed: int = 0) -> Column:
 
 
 def sigmoid(margin: str | Column) -> Column:
-    """Logistic function written so that neither branch overflows."""
+    """Logistic function as ``(1 + tanh(m / 2)) / 2``: it cannot overflow and
+    names the margin once, so a large margin expression is not repeated in
+    the generated code."""
     m = col_(margin)
-    return F.when(m >= 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-m))).otherwise(
-        F.exp(m) / (F.lit(1.0) + F.exp(m))
-    )
+    return F.lit(0.5) + F.lit(0.5) * F.tanh(m * F.lit(0.5))
 
 
 def log1p_exp(margin: str | Column) -> Column:

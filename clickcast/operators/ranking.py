@@ -28,28 +28,35 @@ def _partitions(df: DataFrame, n: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds) if conds else None
-
-
 def score_counts(df: DataFrame, score: str | Column, label: str | Column,
-                 group_cols: list[str] | None = None) -> DataFrame:
-    """Positives and negatives per (group, score). A NULL score is kept as its
+                 group_cols: list[str] | None = None,
+                 prediction: str | Column | None = None) -> DataFrame:
+    """Positives and negatives per (group, score), and with ``prediction``
+    also the confusion cells ``tp, fp, fn, tn``. A NULL score is kept as its
     own value and ranks lowest."""
     s = F.col(score) if isinstance(score, str) else score
     y = F.col(label) if isinstance(label, str) else label
-    return df.groupBy(*(group_cols or []), s.cast("double").alias("score")).agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    aggs = [F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")]
+    if prediction is not None:
+        p = F.col(prediction) if isinstance(prediction, str) else prediction
+        aggs += [F.count_if((p == 1) & (y == 1)).alias("tp"),
+                 F.count_if((p == 1) & (y == 0)).alias("fp"),
+                 F.count_if((p == 0) & (y == 1)).alias("fn"),
+                 F.count_if((p == 0) & (y == 0)).alias("tn")]
+    return df.groupBy(*(group_cols or []), s.cast("double").alias("score")).agg(*aggs)
 
 
-def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
-              group_cols: list[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """Exact ROC area per group: ``group_cols..., rows, positives, negatives,
-    auc`` (NULL when a class is absent). Rows whose label is neither 0 nor 1
-    are ignored."""
+CELLS = ["tp", "fp", "fn", "tn"]
+
+
+def auc_blocks(df: DataFrame, score: str | Column, label: str | Column,
+               group_cols: list[str] | None = None, prediction: str | Column | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """Per (group, range block): the block's own pair count ``_pairs``
+    (positives times negatives ranked below them inside the block, ties
+    half) and its totals. At most ``groups + partitions`` rows."""
     g = list(group_cols or [])
-    counts = score_counts(df, score, label, g)
+    counts = score_counts(df, score, label, g, prediction)
     n = _partitions(df, partitions)
     order = F.col("score").asc_nulls_first()
     ranged = (counts.repartitionByRange(n, *[F.col(c) for c in g], order)
@@ -57,9 +64,19 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
     w = (Window.partitionBy(*g, "_pid").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    blocks = local.groupBy(*g, "_pid").agg(
+    extra = [F.sum(c).alias(c) for c in CELLS] if prediction is not None else []
+    return local.groupBy(*g, "_pid").agg(
         F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") * F.lit(0.5))).alias("_pairs"),
-        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), *extra)
+
+
+def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
+              group_cols: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Exact ROC area per group: ``group_cols..., rows, positives, negatives,
+    auc`` (NULL when a class is absent). Rows whose label is neither 0 nor 1
+    are ignored."""
+    g = list(group_cols or [])
+    blocks = auc_blocks(df, score, label, g, partitions=partitions)
     wb = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(wb), F.lit(0)))
     out = blocks.groupBy(*g).agg(
@@ -71,6 +88,31 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
                       "positives", "negatives", auc.alias("auc"))
 
 
+def auc_summary(df: DataFrame, score: str | Column, label: str | Column,
+                group_cols: list[str] | None = None, prediction: str | Column | None = None,
+                partitions: int | None = None) -> dict[tuple, dict]:
+    """Exact ROC area and (with ``prediction``) confusion cells per group,
+    finished on the driver from the block table, whose size is bounded by
+    the number of groups plus range partitions. For reports over a few
+    groups (evaluation sets, one validation split)."""
+    g = list(group_cols or [])
+    rows = auc_blocks(df, score, label, g, prediction, partitions).collect()
+    acc: dict[tuple, dict] = {}
+    for r in sorted(rows, key=lambda r: r["_pid"]):
+        key = tuple(r[c] for c in g)
+        a = acc.setdefault(key, {"pairs": 0.0, "pos": 0, "neg": 0, **{c: 0 for c in CELLS}})
+        a["pairs"] += r["_pairs"] + r["_pos"] * a["neg"]
+        a["pos"] += r["_pos"]
+        a["neg"] += r["_neg"]
+        if prediction is not None:
+            for c in CELLS:
+                a[c] += r[c]
+    for a in acc.values():
+        a["auc"] = a["pairs"] / (a["pos"] * a["neg"]) if a["pos"] and a["neg"] else None
+        a["rows"] = a["pos"] + a["neg"]
+    return acc
+
+
 def running_totals(counts: DataFrame, order: Column, value_cols: list[str],
                    group_cols: list[str] | None = None, descending: bool = False,
                    partitions: int | None = None) -> DataFrame:

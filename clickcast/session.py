@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "clickcast",
@@ -19,6 +20,7 @@ def build_session(master: str = "local[*]", app_name: str = "clickcast",
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC"))
     for k, v in (extra or {}).items():
         b = b.config(k, v)
@@ -52,3 +54,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and keep it cached.
+
+    Used before iterative work (gradient steps, tuning trials) that runs many
+    jobs over the same rows: each job then plans against a short lineage
+    instead of re-analysing the whole ingest plan, and a lost executor's
+    blocks are re-read from the checkpoint instead of being recomputed from
+    the raw files."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
