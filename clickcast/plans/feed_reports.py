@@ -335,3 +335,9 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         [(f, s) for f in TRAINING_FEEDS for s in SPLITS], "feed string, split string")
     return (grid.join(counts, ["feed", "split"], "left")
             .select("feed", "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+
+
+
+def names_values(layout) -> str:
+    """``(feature_no, 'name')`` rows of a layout's features, for SQL VALUES."""
+    return ", ".join(f"({k}, '{n}')" for k, n in enumerate(layout.feature_names, start=1))
