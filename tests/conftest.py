@@ -1,14 +1,11 @@
 import math
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from clickcast.session import build_session  # noqa: E402
+from clickcast.session import build_session
 
 PROJECT_TABLES = ["search_results", "landed_lines", "properties", "destinations"]
 
