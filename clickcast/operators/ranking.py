@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.session import work_root
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -114,15 +116,15 @@ def auc_summary(df: DataFrame, score: str | Column, label: str | Column,
 
 
 def running_totals(counts: DataFrame, order: Column, value_cols: list[str],
-                   group_cols: list[str] | None = None, descending: bool = False,
+                   group_cols: list[str] | None = None,
                    partitions: int | None = None) -> DataFrame:
     """Add ``<v>_cum``: the sum of ``v`` over rows of the same group up to and
     including this row in ``order`` (rows are distinct in the order key).
 
     The table is range-partitioned; each block takes local running sums and
-    adds the totals of earlier blocks from a per-block table. The block id is
-    read once from one range shuffle that both branches share, since the
-    repartition has a fixed partition count that adaptive execution keeps.
+    its own totals in one pass, which is checkpointed so that the block ids
+    are fixed. A per-block offset table (one row per group and block) is
+    then built from that same data and joined back.
     """
     g = list(group_cols or [])
     n = _partitions(counts, partitions)
@@ -130,7 +132,9 @@ def running_totals(counts: DataFrame, order: Column, value_cols: list[str],
               .withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy(*g, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(v).over(w).alias(f"_loc_{v}") for v in value_cols])
-    blocks = ranged.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_blk_{v}") for v in value_cols])
+    work_root(counts.sparkSession)
+    local = local.checkpoint(eager=True)
+    blocks = local.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_blk_{v}") for v in value_cols])
     wb = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(*[F.col(c).alias(f"_o_{c}") for c in g], F.col("_pid").alias("_o_pid"),
                             *[F.coalesce(F.sum(f"_blk_{v}").over(wb), F.lit(0)).alias(f"_off_{v}")

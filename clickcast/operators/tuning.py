@@ -114,7 +114,7 @@ def best_trial(trials: DataFrame, auc: str = "auc_hard") -> DataFrame:
 
 
 def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
-              grid: dict | None = None, parallelism: int = 4, state_dir: str | None = None,
+              grid: dict | None = None, parallelism: int = 8, state_dir: str | None = None,
               stop_after: int | None = None, seed: int = tree.TREE_SEED):
     """Evaluate every grid point; returns ``(trials DataFrame, best model,
     best trial)``. With ``state_dir``, each finished trial is written there
@@ -175,7 +175,7 @@ def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
 
 
 def tree_sweeps(spark: SparkSession, train: DataFrame, validation: DataFrame,
-                parallelism: int = 4, seed: int = tree.TREE_SEED) -> DataFrame:
+                parallelism: int = 8, seed: int = tree.TREE_SEED) -> DataFrame:
     """Vary one tree parameter at a time; a parameter triple shared by
     several sweeps is fitted once."""
     wanted = []

@@ -35,8 +35,8 @@ def ingest(spark: SparkSession, lines: DataFrame, out: str, strict: bool = False
         valid_rows(parsed).write.mode("overwrite").partitionBy("feed").parquet(f"{out}/valid")
         quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
         data = parsed.groupBy("file_name").agg(
-            F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-            F.count_if(F.col("reason").isNotNull()).alias("bad_lines"))
+            F.count_if(F.col("valid")).alias("valid_lines"),
+            F.count_if(~F.col("valid")).alias("bad_lines"))
         totals = (lines.where(feed_col().isin(list(FEEDS))).groupBy("file_name")
                   .agg(F.count(F.lit(1)).alias("lines")))
         counts = totals.join(data, "file_name", "left").select(
@@ -98,7 +98,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "click_csv")
     render_click_csv(table(spark, data_dir, "search_results"), path)
     parsed = read_click_csv(spark, path)
-    return parsed.where(F.col("reason").isNull()).select(*IMPRESSION_KEY, "label", "features")
+    return parsed.where(F.col("valid")).select(*IMPRESSION_KEY, "label", "features")
 
 
 # ------------------------------------------------------------ predictions table

@@ -258,7 +258,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     values. One pass with positional aggregates; the per-feed result is
     unpivoted after aggregation, so no row is ever exploded."""
     parsed = feeds.parse_feed_lines(_lines(spark, data_dir))
-    data = parsed.where(F.col("reason").isNull()).select(
+    data = parsed.where(F.col("valid")).select(
         "feed", "features", F.split("line", ",", -1).alias("fields"))
     out = None
     for lay in (CLICK, BOOKING):

@@ -44,12 +44,12 @@ class FeedData:
 
 
 def feed_data(spark: SparkSession, data_dir: str, kind: str, seed: int = SPLIT_SEED) -> FeedData:
-    """Parsed lines of ``<kind>_train`` and ``<kind>_score``; valid training
-    lines get a train/validation/test split, scoring lines the set
-    ``score``."""
+    """Parsed lines of ``<kind>_train`` and ``<kind>_score``, parsed once and
+    checkpointed; valid training lines get a train/validation/test split,
+    scoring lines the set ``score``. Release with ``parsed.unpersist()``."""
     train_feed, score_feed = f"{kind}_train", f"{kind}_score"
     lines = lines_of_feeds(table(spark, data_dir, "landed_lines"), [train_feed, score_feed])
-    parsed = parse_feed_lines(lines)
+    parsed = materialize(parse_feed_lines(lines))
     valid = valid_rows(parsed)
     train = assign_splits(valid.where(F.col("feed") == train_feed), KEY, seed=seed)
     score = valid.where(F.col("feed") == score_feed).withColumn("split", F.lit("score"))
@@ -103,14 +103,14 @@ def _export(spark: SparkSession, scored: DataFrame, metrics: DataFrame, out: str
 
 
 def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str = "default",
-             out: str | None = None, parallelism: int = 4, seed: int = SPLIT_SEED) -> JobResult:
+             out: str | None = None, parallelism: int = 8, seed: int = SPLIT_SEED) -> JobResult:
     """Decision-tree job. ``mode`` is ``default`` (entropy, depth 10, 10
     bins), ``grid`` (72 settings, winner by validation ``auc_hard``) or
     ``sweep`` (one parameter at a time; returns the sweep table)."""
     out = out or fresh_path(spark, f"{kind}_tree_{mode}")
     data = feed_data(spark, data_dir, kind, seed)
     quarantine(data.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = materialize(tree.vectorize(data.labelled))
+    rows = tree.vectorize(data.labelled)
     try:
         train = rows.where(F.col("split") == "train")
         validation = rows.where(F.col("split") == "validation")
@@ -142,7 +142,7 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
                 F.lit(params["max_bins"]).cast("int").alias("max_bins"), *METRIC_COLUMNS)
         return JobResult(metrics, trials, model, out)
     finally:
-        rows.unpersist()
+        data.parsed.unpersist()
 
 
 def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str = "default",
@@ -153,7 +153,7 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
     out = out or fresh_path(spark, f"{kind}_sgd_{mode}")
     data = feed_data(spark, data_dir, kind, seed)
     quarantine(data.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = materialize(data.labelled)
+    rows = data.labelled
     try:
         train = rows.where(F.col("split") == "train")
         validation = rows.where(F.col("split") == "validation")
@@ -204,7 +204,7 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
                 *METRIC_COLUMNS)
         return JobResult(metrics, trials, model, out)
     finally:
-        rows.unpersist()
+        data.parsed.unpersist()
 
 
 def sgd_trials_frame(spark: SparkSession, results: list[dict]) -> DataFrame:

@@ -234,6 +234,7 @@ def sgd_full_batch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _booking_split(spark: SparkSession, data_dir: str):
     data = feed_data(spark, data_dir, "booking")
     rows = materialize(data.labelled)
+    data.parsed.unpersist()
     train = rows.where(F.col("split") == "train")
     validation = rows.where(F.col("split") == "validation")
     scaler = fit_scaler(train, data.names)
@@ -256,7 +257,12 @@ def sgd_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tree models
 
 def _click_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(tree.vectorize(feed_data(spark, data_dir, "click").labelled))
+    """Valid click lines with splits and vectors, checkpointed and cached;
+    release with ``unpersist()``."""
+    data = feed_data(spark, data_dir, "click")
+    rows = materialize(tree.vectorize(data.labelled))
+    data.parsed.unpersist()
+    return rows
 
 
 def default_click_tree(spark: SparkSession, data_dir: str):
@@ -339,7 +345,7 @@ def trial(spark: SparkSession, data_dir: str, model: str = "tree",
         "validation_rows bigint, auc_hard double, auc_score double, seconds double")
 
 
-def tree_grid_trials(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def tree_grid_trials(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """All 72 tree settings on the fixed click validation split; only the
     best model is kept while the grid runs."""
     rows = _click_split(spark, data_dir)
@@ -361,7 +367,7 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_resume(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                       stop_after: int | None = None, parallelism: int = 4) -> DataFrame:
+                       stop_after: int | None = None, parallelism: int = 8) -> DataFrame:
     """Run (or resume) the tree grid with every finished trial persisted in
     ``state_dir``; finished trials are never refit."""
     state_dir = state_dir or fresh_path(spark, "tree_grid_state")

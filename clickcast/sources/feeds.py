@@ -151,63 +151,115 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i - 1)
 
 
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def layout_pattern(layout: Layout) -> str:
+    """One regular expression for a well-formed line of ``layout``: the
+    layout's width, any text in skipped fields, ``?`` or a decimal number in
+    feature fields and a decimal number as the label."""
+    parts = []
+    for i in range(1, layout.width + 1):
+        if i in layout.feature_fields:
+            parts.append(r"(?:\?|" + _NUMBER + ")")
+        elif i == layout.label_field:
+            parts.append(_NUMBER)
+        else:
+            parts.append("[^,]*")
+    return "^" + ",".join(parts) + "$"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin small inputs that arrive as fewer partitions than the
+    cluster has cores (a single small file is one task). Inputs already
+    split into enough partitions are left as they are, so this never adds
+    a shuffle to a large scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_feed_lines(lines: DataFrame, headers_dropped: bool = False) -> DataFrame:
     """Validate and type every data line of the four feeds.
 
     Output columns: ``feed, file_name, line_no, line, n_fields, label,
-    features, reason``. ``reason`` is NULL for a valid line, otherwise the
-    first failed check: ``wrong_width``, ``bad_label`` (field 15 not 0 or 1
-    as a number), ``bad_feature`` (a feature neither ``?`` nor a decimal
-    number). Features keep field order with ``?`` read as 0.0. Lines of
-    files outside the four feeds are left out.
+    features, valid, reason``. ``reason`` is NULL for a valid line, otherwise
+    the first failed check: ``wrong_width``, ``bad_label`` (field 15 not 0 or
+    1 as a number), ``bad_feature`` (a feature neither ``?`` nor a finite
+    decimal number). Features keep field order with ``?`` read as 0.0.
+    Lines of files outside the four feeds are left out.
+
+    A line is first matched against its layout's single pattern; only lines
+    that fail it (or carry an out-of-range value) go through the field by
+    field checks that name the reason.
     """
+    lines = spread(lines)
     data = lines if headers_dropped else drop_headers(lines)
-    data = split_fields(data.withColumn("feed", feed_col()))
-    data = data.where(F.col("feed").isin(list(FEEDS)))
+    data = split_fields(data.withColumn("feed", feed_col()).where(F.col("feed").isin(list(FEEDS))))
     is_click = F.col("feed").isin([f for f, lay in FEEDS.items() if lay is CLICK])
     width = F.when(is_click, F.lit(CLICK.width)).otherwise(F.lit(BOOKING.width))
+    well_formed = F.when(is_click, F.col("line").rlike(layout_pattern(CLICK))).otherwise(
+        F.col("line").rlike(layout_pattern(BOOKING)))
     n_values = max(len(CLICK.feature_fields), len(BOOKING.feature_fields))
 
-    def value(k: int) -> Column:
+    def fast_value(k: int) -> Column:
         def at(lay: Layout) -> Column:
             ff = lay.feature_fields
-            return marker_value(_field(ff[k])) if k < len(ff) else F.lit(None).cast("double")
+            if k >= len(ff):
+                return F.lit(None).cast("double")
+            f = _field(ff[k])
+            return F.when(f == F.lit("?"), F.lit(0.0)).otherwise(f.try_cast("double"))
         return F.when(is_click, at(CLICK)).otherwise(at(BOOKING)).alias(f"_v{k}")
 
-    # Project each parsed value once, then build the array and the checks
-    # from the projected columns.
     typed = data.select(
-        "feed", "file_name", "line_no", "line", "n_fields",
+        "feed", "file_name", "line_no", "line", "fields", "n_fields",
+        well_formed.alias("_formed"),
         (F.col("n_fields") == width).alias("_width_ok"),
-        decimal_value(_field(CLICK.label_field)).alias("label"),
-        *[value(k) for k in range(n_values)],
+        _field(CLICK.label_field).try_cast("double").alias("_label"),
+        *[fast_value(k) for k in range(n_values)],
     )
     vals = [F.col(f"_v{k}") for k in range(n_values)]
     n_click = len(CLICK.feature_fields)
+    inf = F.lit(float("inf"))
+    finite_click = reduce(lambda a, b: a & b, [F.abs(v) < inf for v in vals[:n_click]])
+    finite_booking = reduce(lambda a, b: a & b, [F.abs(v) < inf for v in vals])
+    valid = (F.col("_formed")
+             & F.when(is_click, finite_click).otherwise(finite_booking)
+             & F.col("_label").isin(0.0, 1.0))
     features = F.when(is_click, F.array(*vals[:n_click])).otherwise(F.array(*vals))
-    click_bad = reduce(lambda a, b: a | b, [v.isNull() for v in vals[:n_click]])
-    booking_bad = reduce(lambda a, b: a | b, [v.isNull() for v in vals])
-    any_bad = F.when(is_click, click_bad).otherwise(booking_bad)
-    reason = (F.when(~F.col("_width_ok"), F.lit("wrong_width"))
-              .when(~is_binary_label("label"), F.lit("bad_label"))
-              .when(any_bad, F.lit("bad_feature")))
-    return typed.select(
-        "feed", "file_name", "line_no", "line", "n_fields",
-        F.when(F.col("_width_ok"), F.col("label")).alias("label"),
-        F.when(F.col("_width_ok"), features).alias("features"),
-        reason.alias("reason"),
-    )
+
+    def slow_value(k: int) -> Column:
+        def at(lay: Layout) -> Column:
+            ff = lay.feature_fields
+            return marker_value(_field(ff[k])) if k < len(ff) else F.lit(0.0)
+        return F.when(is_click, at(CLICK)).otherwise(at(BOOKING))
+
+    any_bad = reduce(lambda a, b: a | b, [slow_value(k).isNull() for k in range(n_values)])
+    label_ok = is_binary_label(decimal_value(_field(CLICK.label_field)))
+    reason = (F.when(F.col("valid"), F.lit(None).cast("string"))
+              .when(~F.col("_width_ok"), F.lit("wrong_width"))
+              .when(~label_ok, F.lit("bad_label"))
+              .when(any_bad, F.lit("bad_feature"))
+              .otherwise(F.lit("bad_feature")))
+    staged = typed.select(
+        "feed", "file_name", "line_no", "line", "fields", "n_fields", "_width_ok",
+        F.when(F.col("_width_ok"), F.col("_label")).alias("label"),
+        features.alias("features"), valid.alias("valid"))
+    return staged.select(
+        "feed", "file_name", "line_no", "line", "n_fields", "label", "features", "valid",
+        reason.alias("reason"))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Valid lines as typed labelled rows."""
-    return parsed.where(F.col("reason").isNull()).select(
+    return parsed.where(F.col("valid")).select(
         "feed", "file_name", "line_no", "label", "features")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Bad lines with the first reason they fail, the text kept unchanged."""
-    return parsed.where(F.col("reason").isNotNull()).select(
+    return parsed.where(~F.col("valid")).select(
         "file_name", "line_no", "reason", "n_fields", "line")
 
 
@@ -220,8 +272,8 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
     """Per landed file: all lines, header lines, valid and bad data lines."""
     data = parse_feed_lines(lines)
     data_counts = data.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"))
+        F.count_if(F.col("valid")).alias("valid_lines"),
+        F.count_if(~F.col("valid")).alias("bad_lines"))
     all_counts = (lines.where(feed_col().isin(list(FEEDS)))
                   .groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
     return (all_counts.join(data_counts, "file_name", "left")
@@ -240,11 +292,11 @@ def strict_report(lines: DataFrame) -> DataFrame:
     """Per feed: data lines, bad lines, whether it passes, and the first bad
     line by file name then line number."""
     data = parse_feed_lines(lines)
-    bad_key = F.when(F.col("reason").isNotNull(),
+    bad_key = F.when(~F.col("valid"),
                      F.struct(F.col("file_name"), F.col("line_no")))
     return (data.groupBy("feed").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
+        F.count_if(~F.col("valid")).alias("bad_lines"),
         F.min(bad_key).alias("_first"))
         .select("feed", "data_lines", "bad_lines",
                 (F.col("bad_lines") == 0).alias("passed"),
