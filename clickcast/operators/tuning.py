@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree
+from clickcast.session import fresh_path
 
 # Grid axes, first axis outermost: trial ids follow this order.
 TREE_GRID = {
@@ -113,19 +114,55 @@ def best_trial(trials: DataFrame, auc: str = "auc_hard") -> DataFrame:
     return trials.orderBy(F.col(auc).desc_nulls_last(), F.col("trial_id").asc()).limit(1)
 
 
+def depth_family(spark: SparkSession, train: DataFrame, validation: DataFrame, impurity: str,
+                 max_bins: int, depths: list[int], seed: int = tree.TREE_SEED):
+    """Validation AUCs of trees that differ only in depth, from one fit at
+    the largest depth: each validation row's leaf is mapped to the node
+    where a shallower tree would stop (see ``tree.truncated_leaves``), and
+    all depths are scored in one grouped pass. Returns ``({depth: (auc_hard,
+    auc_score, seconds)}, model at the largest depth, its depth)``."""
+    t0 = time.perf_counter()
+    top = max(depths)
+    model = tree.fit(train, impurity, top, max_bins, seed)
+    path = fresh_path(spark, "tree_family")
+    model.write().overwrite().save(path)
+    node_list = tree.nodes(spark, model, path)
+    fit_secs = time.perf_counter() - t0
+    table = spark.createDataFrame(tree.truncated_leaves(node_list, depths),
+                                  "_leaf double, depth int, prediction double, probability double")
+    leaves = model.copy().setLeafCol("_leaf").transform(
+        validation.drop("prediction", "probability", "rawPrediction"))
+    scored = leaves.select("_leaf", "y").join(F.broadcast(table), "_leaf")
+    t1 = time.perf_counter()
+    res = ranking.auc_summary(scored, "probability", "y", ["depth"], prediction="prediction")
+    eval_secs = time.perf_counter() - t1
+    out = {}
+    for d in depths:
+        a = res.get((d,))
+        if a is None:
+            out[d] = (None, None, fit_secs / len(depths) + eval_secs / len(depths))
+            continue
+        tpr = a["tp"] / (a["tp"] + a["fn"]) if a["tp"] + a["fn"] else None
+        tnr = a["tn"] / (a["tn"] + a["fp"]) if a["tn"] + a["fp"] else None
+        hard = (tpr + tnr) / 2 if tpr is not None and tnr is not None else None
+        out[d] = (hard, a["auc"], (fit_secs + eval_secs) / len(depths))
+    return out, model, top
+
+
 def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
               grid: dict | None = None, parallelism: int = 8, state_dir: str | None = None,
               stop_after: int | None = None, seed: int = tree.TREE_SEED):
     """Evaluate every grid point; returns ``(trials DataFrame, best model,
-    best trial)``. With ``state_dir``, each finished trial is written there
-    at once and trials already there are not refit; the best model is saved
-    beside them whenever it changes. ``stop_after`` ends the run after that
-    many new fits (to simulate an interruption)."""
+    best trial)``. Points that differ only in depth share one fit (see
+    ``depth_family``); families run concurrently. With ``state_dir``, each
+    finished trial is written there at once and trials already there are not
+    refit; ``stop_after`` ends the run after that many families (to
+    simulate an interruption). The winner is fitted at its own depth if its
+    family was fitted deeper (the same tree, truncated)."""
     points = grid_points(grid or TREE_GRID)
     trials = {i + 1: TreeTrial(i + 1, p["impurity"], p["max_depth"], p["max_bins"])
               for i, p in enumerate(points)}
     done = {}
-    best_key, best_model = None, None
     if state_dir:
         try:
             for r in spark.read.parquet(f"{state_dir}/trials").collect():
@@ -135,60 +172,69 @@ def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
         for i, r in done.items():
             t = trials[i]
             t.auc_hard, t.auc_score, t.seconds = r["auc_hard"], r["auc_score"], r["seconds"]
-            if better((t.auc_hard, i), best_key):
-                best_key = (t.auc_hard, i)
-        if best_key is not None:
-            try:
-                from pyspark.ml.classification import DecisionTreeClassificationModel
-                best_model = DecisionTreeClassificationModel.load(f"{state_dir}/best_model")
-            except Exception:
-                best_model = None
-    todo = [i for i in trials if i not in done]
+    families: dict[tuple, list[int]] = {}
+    for i, t in trials.items():
+        if i not in done:
+            families.setdefault((t.impurity, t.max_bins), []).append(i)
+    todo = list(families.items())
     if stop_after is not None:
         todo = todo[:stop_after]
     lock = threading.Lock()
+    fitted: dict[tuple, tuple] = {}
 
-    def work(i: int):
-        t = trials[i]
-        hard, soft, secs, model = tree_trial(train, validation, t.impurity, t.max_depth,
-                                             t.max_bins, seed)
-        return i, hard, soft, secs, model
+    def work(item):
+        (impurity, bins), ids = item
+        depths = sorted({trials[i].max_depth for i in ids})
+        res, model, top = depth_family(spark, train, validation, impurity, bins, depths, seed)
+        return (impurity, bins), ids, res, model, top
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(work, i) for i in todo]
-        for fut in as_completed(futures):
-            i, hard, soft, secs, model = fut.result()
-            t = trials[i]
-            t.auc_hard, t.auc_score, t.seconds = hard, soft, secs
+        for fut in as_completed([pool.submit(work, item) for item in todo]):
+            key, ids, res, model, top = fut.result()
             with lock:
-                if better((hard, i), best_key):
-                    best_key, best_model = (hard, i), model
+                fitted[key] = (model, top)
+                for i in ids:
+                    t = trials[i]
+                    t.auc_hard, t.auc_score, t.seconds = res[t.max_depth]
                     if state_dir:
-                        model.write().overwrite().save(f"{state_dir}/best_model")
-                if state_dir:
-                    spark.createDataFrame([t.row()], TRIAL_SCHEMA).drop("trial_id").coalesce(1) \
-                        .write.mode("overwrite").parquet(f"{state_dir}/trials/trial_id={i}")
-    table = spark.createDataFrame([t.row() for t in trials.values()
-                                   if t.trial_id in done or t.seconds is not None], TRIAL_SCHEMA)
-    best = trials[best_key[1]] if best_key else None
+                        spark.createDataFrame([t.row()], TRIAL_SCHEMA).drop("trial_id").coalesce(1) \
+                            .write.mode("overwrite").parquet(f"{state_dir}/trials/trial_id={i}")
+    finished = [t for t in trials.values() if t.trial_id in done or t.seconds is not None]
+    table = spark.createDataFrame([t.row() for t in finished], TRIAL_SCHEMA)
+    best = None
+    for t in sorted(finished, key=lambda t: t.trial_id):
+        if best is None or better((t.auc_hard, t.trial_id), (best.auc_hard, best.trial_id)):
+            best = t
+    best_model = None
+    if best is not None:
+        model, top = fitted.get((best.impurity, best.max_bins), (None, None))
+        if model is None or top != best.max_depth:
+            model = tree.fit(train, best.impurity, best.max_depth, best.max_bins, seed)
+        best_model = model
     return table, best_model, best
 
 
 def tree_sweeps(spark: SparkSession, train: DataFrame, validation: DataFrame,
                 parallelism: int = 8, seed: int = tree.TREE_SEED) -> DataFrame:
-    """Vary one tree parameter at a time; a parameter triple shared by
-    several sweeps is fitted once."""
+    """Vary one tree parameter at a time; settings that differ only in depth
+    share one fit, and a setting shared by several sweeps is evaluated once."""
     wanted = []
     for name, values, fixed in TREE_SWEEPS:
         for v in values:
             p = dict(fixed)
             p[name] = v
             wanted.append((name, v, (p["impurity"], p["max_depth"], p["max_bins"])))
-    unique = list(dict.fromkeys(w[2] for w in wanted))
+    families: dict[tuple, set] = {}
+    for _, _, (imp, depth, bins) in wanted:
+        families.setdefault((imp, bins), set()).add(depth)
+
+    def work(item):
+        (imp, bins), depths = item
+        return (imp, bins), depth_family(spark, train, validation, imp, bins, sorted(depths), seed)[0]
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(zip(unique, pool.map(
-            lambda p: tree_trial(train, validation, p[0], p[1], p[2], seed)[:3], unique)))
-    rows = [(name, str(v), p[0], p[1], p[2], *results[p]) for name, v, p in wanted]
+        results = dict(pool.map(work, families.items()))
+    rows = [(name, str(v), p[0], p[1], p[2], *results[(p[0], p[2])][p[1]]) for name, v, p in wanted]
     return spark.createDataFrame(
         rows, "param string, value string, impurity string, max_depth int, max_bins int, "
               "auc_hard double, auc_score double, seconds double")

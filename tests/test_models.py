@@ -150,24 +150,27 @@ def test_best_trial_tie_break(spark):
 
 
 def test_grid_resume_fits_only_unfinished(spark, sf_dir, tmp_path):
-    small = {"impurity": ["gini", "entropy"], "max_depth": [2, 3], "max_bins": [5]}
+    small = {"impurity": ["gini", "entropy"], "max_depth": [2, 3], "max_bins": [5, 10]}
     rows = mr._click_split(spark, sf_dir)
     train, val = rows.where("split = 'train'"), rows.where("split = 'validation'")
     state = str(tmp_path / "state")
-    first, _, _ = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state, stop_after=2)
+    first, _, _ = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state, stop_after=1)
     assert first.count() == 2
     calls = []
-    orig = tuning.tree_trial
+    orig = tuning.depth_family
 
     def counting(*a, **k):
-        calls.append(a[2:5])
+        calls.append((a[3], a[4]))
         return orig(*a, **k)
-    tuning.tree_trial = counting
+    tuning.depth_family = counting
     try:
         resumed, model, best = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state)
     finally:
-        tuning.tree_trial = orig
-    assert len(calls) == 2
+        tuning.depth_family = orig
+    assert len(calls) == 3
+    assert resumed.count() == 8
+    assert [tuple(r) for r in resumed.orderBy("trial_id").select("impurity", "max_depth", "max_bins")
+            .collect()][:2] == [("gini", 2, 5), ("gini", 2, 10)]
     full, _, best_full = tuning.tree_grid(spark, train, val, small, parallelism=2)
     a = sorted((r["trial_id"], r["auc_hard"], r["auc_score"]) for r in resumed.collect())
     b = sorted((r["trial_id"], r["auc_hard"], r["auc_score"]) for r in full.collect())
@@ -181,3 +184,16 @@ def test_holdout_report_counts(spark, sf_dir):
     assert sum(r["rows"] for r in rep) == valid
     for r in rep:
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["rows"]
+
+
+def test_depth_family_equals_separate_fits(spark, sf_dir):
+    rows = mr._click_split(spark, sf_dir)
+    train, val = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    for impurity, bins in (("entropy", 10), ("gini", 50)):
+        depths = [3, 5, 10, 15]
+        fam, _, _ = tuning.depth_family(spark, train, val, impurity, bins, depths)
+        for d in depths:
+            hard, soft, _, _ = tuning.tree_trial(train, val, impurity, d, bins)
+            assert fam[d][0] == pytest.approx(hard, abs=1e-12)
+            assert fam[d][1] == pytest.approx(soft, abs=1e-12)
+    rows.unpersist()
