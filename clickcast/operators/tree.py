@@ -29,10 +29,12 @@ def vectorize(df: DataFrame, features: str = "features", label: str = "label") -
 def fit(train: DataFrame, impurity: str = "entropy", max_depth: int = 10, max_bins: int = 10,
         seed: int = TREE_SEED) -> DecisionTreeClassificationModel:
     """Fit on rows carrying ``v`` and ``y`` (see ``vectorize``). At least one
-    row per child and no minimum gain, as in the classic MLlib trainer."""
+    row per child and no minimum gain, as in the classic MLlib trainer.
+    Node ids of the rows are cached between levels (checkpointed every ten
+    levels), so deep trees are not re-walked from the root for every row."""
     dt = DecisionTreeClassifier(featuresCol="v", labelCol="y", impurity=impurity,
                                 maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1,
-                                minInfoGain=0.0, seed=seed)
+                                minInfoGain=0.0, seed=seed, cacheNodeIds=True)
     return dt.fit(train)
 
 

@@ -196,9 +196,10 @@ def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
                 for i in ids:
                     t = trials[i]
                     t.auc_hard, t.auc_score, t.seconds = res[t.max_depth]
-                    if state_dir:
-                        spark.createDataFrame([t.row()], TRIAL_SCHEMA).drop("trial_id").coalesce(1) \
-                            .write.mode("overwrite").parquet(f"{state_dir}/trials/trial_id={i}")
+                if state_dir:
+                    # One file per finished family, written before its trials count as done.
+                    spark.createDataFrame([trials[i].row() for i in ids], TRIAL_SCHEMA).coalesce(1) \
+                        .write.mode("overwrite").parquet(f"{state_dir}/trials/family={key[0]}-{key[1]}")
     finished = [t for t in trials.values() if t.trial_id in done or t.seconds is not None]
     table = spark.createDataFrame([t.row() for t in finished], TRIAL_SCHEMA)
     best = None

@@ -161,13 +161,13 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
         prepared = sgd.prepare(train, scaler, KEY)
         try:
             if mode == "sweep":
-                table_rows = []
-                for name, values, fixed in tuning.SGD_SWEEPS:
-                    settings = [{**fixed, name: v} for v in values]
-                    for s in tuning.sgd_trials(prepared, validation, scaler, settings):
-                        table_rows.append((name, str(s[name]), int(s["iterations"]),
-                                           float(s["step"]), float(s["fraction"]),
-                                           s["auc_hard"], s["auc_score"], s["seconds"]))
+                # All sweep settings share one run: six distinct trajectories.
+                settings = [({**fixed, name: v}, name, v)
+                            for name, values, fixed in tuning.SGD_SWEEPS for v in values]
+                results = tuning.sgd_trials(prepared, validation, scaler, [s for s, _, _ in settings])
+                table_rows = [(name, str(v), int(r["iterations"]), float(r["step"]),
+                               float(r["fraction"]), r["auc_hard"], r["auc_score"], r["seconds"])
+                              for (_, name, v), r in zip(settings, results)]
                 sweep = spark.createDataFrame(
                     table_rows, "param string, value string, iterations int, step double, "
                                 "fraction double, auc_hard double, auc_score double, seconds double")
