@@ -193,3 +193,24 @@ def dense_index(values: DataFrame, value_col: str) -> DataFrame:
     cum = running_totals(distinct, F.col(value_col).asc(), ["_one"])
     return cum.select(F.col(value_col).alias("value"),
                       (F.col("_one_cum") - 1).cast("long").alias("index"), "ids")
+
+
+def first_n_by_file(rows: DataFrame, n: int, file_col: str = "file_name",
+                    line_col: str = "line_no", broadcast_limit: int = 100_000) -> DataFrame:
+    """The first ``n`` rows in (file, line) order, numbered from 1 as ``n``.
+
+    Rows are counted per file (a partial aggregate); running totals over the
+    files give each file's offset and show which files hold the first ``n``
+    rows. Only those files' rows are then numbered, with a window per file
+    (a file is bounded in size). No step sorts the whole table into one task,
+    whatever ``n`` is."""
+    per_file = (rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n")))
+    cum = running_totals(per_file, F.col(file_col).asc(), ["_n"])
+    needed = cum.where(F.col("_n_cum") - F.col("_n") < F.lit(n)).select(
+        file_col, (F.col("_n_cum") - F.col("_n")).alias("_off"))
+    k = needed.count()
+    side = F.broadcast(needed) if k <= broadcast_limit else needed
+    picked = rows.join(side, file_col)
+    w = Window.partitionBy(file_col).orderBy(line_col)
+    numbered = picked.withColumn("n", (F.col("_off") + F.row_number().over(w)).cast("long"))
+    return numbered.where(F.col("n") <= F.lit(n)).drop("_off")

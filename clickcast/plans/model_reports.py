@@ -9,7 +9,7 @@ batch scoring, ``search_results``) from ``data_dir`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree, tuning
@@ -308,14 +308,13 @@ def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_scored(spark: SparkSession, data_dir: str, n: int = 500_000) -> DataFrame:
     """The first ``n`` valid click scoring lines by file and line number,
-    numbered from 1, with the default tree's prediction. The top-``n`` is
-    taken first (each task keeps at most ``n`` rows), then numbered."""
+    numbered from 1, with the default tree's prediction. Files holding the
+    first ``n`` lines are found from per-file counts; only their lines are
+    numbered and scored."""
     model, _, rows = default_click_tree(spark, data_dir)
-    first = rows.where(F.col("split") == "score").orderBy("file_name", "line_no").limit(n)
+    first = ranking.first_n_by_file(rows.where(F.col("split") == "score"), n)
     scored = tree.score(model, first)
-    w = Window.orderBy("file_name", "line_no")
-    return scored.select(F.row_number().over(w).cast("long").alias("n"),
-                         "file_name", "line_no", "label", "prediction")
+    return scored.select("n", "file_name", "line_no", "label", "prediction")
 
 
 def trial(spark: SparkSession, data_dir: str, model: str = "tree",

@@ -114,3 +114,17 @@ def test_join_predictions_by_key(spark):
                                   "srch_id long, prop_id long, prediction double")
     out = sorted(tuple(r) for r in sr.join_predictions(log, preds).collect())
     assert out == [(1, 10, 1.0, 1.0), (2, 10, 1.0, 0.0)]
+
+
+def test_first_n_by_file_matches_sorting(spark):
+    # made-up keys: several files of different sizes, lines out of order
+    rows = [(f"f{f}", ln) for f in (3, 1, 2, 5) for ln in range(1, 4 + f * 3)]
+    import random
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows, "file_name string, line_no long").repartition(5)
+    ordered = sorted(rows)
+    for n in (1, 7, 20, len(rows), len(rows) + 10):
+        got = [(r["n"], r["file_name"], r["line_no"])
+               for r in ranking.first_n_by_file(df, n).orderBy("n").collect()]
+        want = [(i + 1, f, ln) for i, (f, ln) in enumerate(ordered[:n])]
+        assert got == want
