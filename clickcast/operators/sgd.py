@@ -22,14 +22,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions.columns import log1p_exp, sigmoid, unit_hash
 from clickcast.operators.scaler import Scaler
-from clickcast.session import materialize
+from clickcast.session import work_root
 
 REG_PARAM = 0.01
+ROWS_PER_TASK = 500_000
 TOLERANCE = 0.001
 SAMPLE_SEED = 42
 
@@ -100,49 +102,97 @@ def prepare(df: DataFrame, scaler: Scaler, key_cols: list[str],
     prepared = df.select(*[v.alias(f"z{k}") for k, v in enumerate(z)],
                          F.col(label).cast("double").alias("y"),
                          F.xxhash64(*[F.col(c) for c in key_cols]).alias("_h"))
-    return materialize(prepared)
+    spark = df.sparkSession
+    work_root(spark)
+    ck = prepared.checkpoint(eager=True)
+    # Every iteration runs one task per partition: merge tiny partitions
+    # (narrow, no shuffle) down to one per core or one per ROWS_PER_TASK rows.
+    target = max(spark.sparkContext.defaultParallelism, -(-ck.count() // ROWS_PER_TASK))
+    if ck.rdd.getNumPartitions() > target:
+        ck = ck.coalesce(target)
+    return ck.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _norm(v: list[float]) -> float:
     return math.sqrt(sum(x * x for x in v))
 
 
-def gradient_sums(prepared: DataFrame, models: list[tuple[float, list[float]]], t: int, d: int,
-                  seed: int = SAMPLE_SEED, with_loss: bool = False) -> list:
-    """Per model (in the given order): mini-batch size ``n``, gradient sums
-    ``g0..`` and optionally the mean log-loss of all rows at the current
-    weights, from one aggregate pass.
+def _state_table(spark: SparkSession, trajectories: list[Trajectory], active: list[int],
+                 t: int, d: int) -> DataFrame:
+    """Current weights, fraction and iteration of the active models, one row
+    per model: the only thing that changes between iterations."""
+    rows = [(i, t, float(trajectories[i].fraction), *[float(w) for w in trajectories[i].weights])
+            for i in active]
+    schema = "k int, t int, fraction double, " + ", ".join(f"w{j} double" for j in range(d))
+    return spark.createDataFrame(rows, schema)
 
-    Each row is paired with every model by exploding the model positions;
-    the weights, fractions and iteration number enter as array constants,
-    which generated code receives as referenced objects. The compiled code
-    is therefore the same in every iteration and is compiled once, and no
-    side table has to be broadcast."""
+
+def gradient_sums(prepared: DataFrame, state: DataFrame, d: int, seed: int = SAMPLE_SEED,
+                  with_loss: bool = False) -> DataFrame:
+    """Per model ``k``: mini-batch size ``n``, gradient sums ``g0..`` and
+    (optionally) the mean log-loss of all rows at the current weights.
+
+    Every row is paired with every active model through an equi-join on the
+    model id against the small state table (broadcast; one row per model).
+    The state arrives as data, not literals, so the plan and its generated
+    code are the same in every iteration and compile once."""
     zs = [F.col(f"z{j}") for j in range(d)]
     y = F.col("y")
-    weights = F.array(*[F.lit(float(w)) for _, ws in models for w in ws])
-    fractions = F.array(*[F.lit(float(fr)) for fr, _ in models])
-    step_no = F.array(F.lit(int(t)))
-    keyed = prepared.select(*zs, y, "_h", F.posexplode(F.array(*[F.lit(i) for i in range(len(models))]))
-                            .alias("k", "_unused"))
-    base = F.col("k") * F.lit(d) + F.lit(1)
-    m = sum((F.element_at(weights, base + F.lit(j)) * z for j, z in enumerate(zs)), F.lit(0.0))
-    inb = (unit_hash(F.col("_h"), F.element_at(step_no, 1), seed=seed)
-           < F.element_at(fractions, F.col("k") + F.lit(1)))
-    step = keyed.select("k", *zs, y, m.alias("m"), inb.alias("b"))
+    keyed = prepared.select(*zs, y, "_h", F.explode(F.col("_ks")).alias("k"))
+    joined = keyed.join(F.broadcast(state), "k", "inner")
+    m = sum((F.col(f"w{j}") * z for j, z in enumerate(zs)), F.lit(0.0))
+    step = joined.select("k", *zs, y, m.alias("m"),
+                         (unit_hash(F.col("_h"), F.col("t"), seed=seed) < F.col("fraction")).alias("b"))
     step = step.select("k", *zs, y, "m", "b", (sigmoid("m") - y).alias("e"))
     aggs = [F.count_if("b").alias("n")]
     aggs += [F.sum(F.when(F.col("b"), F.col("e") * z)).alias(f"g{j}") for j, z in enumerate(zs)]
     if with_loss:
         aggs.append(F.avg(log1p_exp("m") - y * F.col("m")).alias("loss"))
-    rows = {r["k"]: r for r in step.groupBy("k").agg(*aggs).collect()}
-    return [rows.get(i) for i in range(len(models))]
+    return step.groupBy("k").agg(*aggs)
+
+
+def single_model_sums(prepared: DataFrame, tr: Trajectory, t: int, d: int,
+                      seed: int = SAMPLE_SEED, with_loss: bool = False) -> dict:
+    """The same sums as ``gradient_sums`` for one model, as a global
+    aggregate with the weights written into the expression: with one model
+    the generated code is small, so compiling it anew each iteration costs
+    less than a join."""
+    zs = [F.col(f"z{j}") for j in range(d)]
+    y = F.col("y")
+    m = sum((F.lit(float(w)) * z for w, z in zip(tr.weights, zs)), F.lit(0.0))
+    if tr.fraction >= 1.0:
+        b = F.lit(True)
+    else:
+        b = unit_hash(F.col("_h"), F.lit(int(t)), seed=seed) < F.lit(float(tr.fraction))
+    step = prepared.select(*zs, y, m.alias("m"), b.alias("b"))
+    step = step.select(*zs, y, "m", "b", (sigmoid("m") - y).alias("e"))
+    aggs = [F.count_if("b").alias("n")]
+    aggs += [F.sum(F.when(F.col("b"), F.col("e") * z)).alias(f"g{j}") for j, z in enumerate(zs)]
+    if with_loss:
+        aggs.append(F.avg(log1p_exp("m") - y * F.col("m")).alias("loss"))
+    return step.agg(*aggs).first().asDict()
 
 
 def run(prepared: DataFrame, d: int, trajectories: list[Trajectory],
         reg: float = REG_PARAM, tol: float = TOLERANCE, seed: int = SAMPLE_SEED,
         track_loss: bool = False) -> list[Trajectory]:
-    """Advance all trajectories together, one aggregate per iteration."""
+    """Advance all trajectories together, one aggregate per iteration. The
+    aggregate's result is one row per model, so its final stage runs as a
+    single task."""
+    spark = prepared.sparkSession
+    prev_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        return _run(prepared, d, trajectories, reg, tol, seed, track_loss)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev_partitions)
+
+
+def _run(prepared: DataFrame, d: int, trajectories: list[Trajectory], reg: float, tol: float,
+         seed: int, track_loss: bool) -> list[Trajectory]:
+    spark = prepared.sparkSession
+    n_models = len(trajectories)
+    keyed = prepared.withColumn("_ks", F.array(*[F.lit(i) for i in range(n_models)]))
     for tr in trajectories:
         tr.weights = [0.0] * d
     t = 0
@@ -152,10 +202,15 @@ def run(prepared: DataFrame, d: int, trajectories: list[Trajectory],
         active = [i for i, tr in enumerate(trajectories) if not tr.stopped and tr.iterations >= t]
         if t > max_t or not active:
             break
-        res = gradient_sums(prepared, [(trajectories[i].fraction, trajectories[i].weights)
-                                       for i in active], t, d, seed, track_loss)
-        for i, r in zip(active, res):
+        if len(active) == 1:
+            res = {active[0]: single_model_sums(prepared, trajectories[active[0]], t, d, seed,
+                                                track_loss)}
+        else:
+            state = _state_table(spark, trajectories, active, t, d)
+            res = {r["k"]: r for r in gradient_sums(keyed, state, d, seed, track_loss).collect()}
+        for i in active:
             tr = trajectories[i]
+            r = res.get(i)
             if track_loss and tr.history and r is not None:
                 tr.history[-1]["loss"] = r["loss"]
             tr.iterations_run = t
@@ -172,11 +227,13 @@ def run(prepared: DataFrame, d: int, trajectories: list[Trajectory],
             if tr.early_stop and tr.updates >= 2 and change < tol * max(_norm(new), 1.0):
                 tr.stopped = True
     if track_loss:
-        pending = [tr for tr in trajectories if tr.history and tr.history[-1]["loss"] is None]
+        pending = [i for i, tr in enumerate(trajectories)
+                   if tr.history and tr.history[-1]["loss"] is None]
         if pending:
-            res = gradient_sums(prepared, [(1.0, tr.weights) for tr in pending], t, d, seed, True)
-            for tr, r in zip(pending, res):
-                tr.history[-1]["loss"] = r["loss"]
+            state = _state_table(spark, trajectories, pending, t, d)
+            res = {r["k"]: r for r in gradient_sums(keyed, state, d, seed, True).collect()}
+            for i in pending:
+                trajectories[i].history[-1]["loss"] = res[i]["loss"]
     return trajectories
 
 

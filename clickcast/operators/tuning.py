@@ -241,11 +241,45 @@ def tree_sweeps(spark: SparkSession, train: DataFrame, validation: DataFrame,
               "auc_hard double, auc_score double, seconds double")
 
 
+def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[float]],
+                      label: str = "label") -> list[tuple]:
+    """``(auc_hard, auc_score)`` of several linear models on the same rows in
+    one pass: rows are paired with every model id, the weights come from a
+    small broadcast table joined on that id, and one grouped summary gives
+    every model's confusion cells and exact ROC area (of the margin, which
+    orders rows exactly as the probability does)."""
+    spark = validation.sparkSession
+    d = len(scaler.names)
+    z = scaler.scaled_values("features")
+    rows = validation.select(*[v.alias(f"z{j}") for j, v in enumerate(z)],
+                             F.col(label).cast("double").alias("y"),
+                             F.explode(F.array(*[F.lit(i) for i in range(len(weight_sets))])).alias("k"))
+    state = spark.createDataFrame(
+        [(i, *[float(w) for w in ws]) for i, ws in enumerate(weight_sets)],
+        "k int, " + ", ".join(f"w{j} double" for j in range(d)))
+    joined = rows.join(F.broadcast(state), "k")
+    margin = sum((F.col(f"w{j}") * F.col(f"z{j}") for j in range(d)), F.lit(0.0))
+    scored = joined.select("k", "y", margin.alias("margin")).withColumn(
+        "prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    res = ranking.auc_summary(scored, "margin", "y", ["k"], prediction="prediction")
+    out = []
+    for i in range(len(weight_sets)):
+        a = res.get((i,))
+        if a is None:
+            out.append((None, None))
+            continue
+        tpr = a["tp"] / (a["tp"] + a["fn"]) if a["tp"] + a["fn"] else None
+        tnr = a["tn"] / (a["tn"] + a["fp"]) if a["tn"] + a["fp"] else None
+        hard = (tpr + tnr) / 2 if tpr is not None and tnr is not None else None
+        out.append((hard, a["auc"]))
+    return out
+
+
 def sgd_trials(prepared_train: DataFrame, validation: DataFrame, scaler, settings: list[dict],
                seed: int = sgd.SAMPLE_SEED):
     """Run SGD for a list of settings, sharing one trajectory among settings
-    that differ only in iteration count, and measure validation AUCs.
-    Returns one dict per setting with its model."""
+    that differ only in iteration count, and measure validation AUCs of all
+    settings in one pass. Returns one dict per setting with its model."""
     d = len(scaler.names)
     groups = {}
     for s in settings:
@@ -254,14 +288,13 @@ def sgd_trials(prepared_train: DataFrame, validation: DataFrame, scaler, setting
              for k, v in groups.items()}
     t0 = time.perf_counter()
     sgd.run(prepared_train, d, list(trajs.values()), seed=seed)
-    train_secs = (time.perf_counter() - t0) / max(1, len(trajs))
-    out = []
+    models = []
     for s in settings:
         tr = trajs[(float(s["step"]), float(s["fraction"]))]
         w, ran = sgd.weights_at(tr, int(s["iterations"]))
-        model = sgd.LinearModel(w, scaler, ran, dict(s))
-        t1 = time.perf_counter()
-        hard, soft = validation_auc(model.transform(validation), label="label")
-        out.append({**s, "iterations_run": ran, "auc_hard": hard, "auc_score": soft,
-                    "seconds": train_secs + time.perf_counter() - t1, "model": model})
-    return out
+        models.append(sgd.LinearModel(w, scaler, ran, dict(s)))
+    aucs = linear_validation(validation, scaler, [m.weights for m in models])
+    per_trial = (time.perf_counter() - t0) / max(1, len(settings))
+    return [{**s, "iterations_run": m.iterations_run, "auc_hard": h, "auc_score": a,
+             "seconds": per_trial, "model": m}
+            for s, m, (h, a) in zip(settings, models, aucs)]
