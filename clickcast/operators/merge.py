@@ -7,6 +7,11 @@ writes the merged days to a staging folder, and then swaps exactly those
 day partitions into the table with dynamic partition overwrite. Days the
 batch does not touch are neither read nor rewritten. Merging the same batch
 again produces the same table.
+
+The staging folder is named by the caller, one per batch. If a run stops
+after the staging write, the rerun finds the staged days complete and only
+repeats the swap, so days whose old files were already replaced are not
+merged again from a half-swapped table.
 """
 
 from __future__ import annotations
@@ -19,22 +24,33 @@ def create(df: DataFrame, path: str, partition_col: str = "day") -> None:
     df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """Has a Spark write to ``folder`` committed (its ``_SUCCESS`` marker)?"""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
            staging: str, partition_col: str = "day") -> None:
     """Upsert ``batch`` into the table at ``path``: a key present in both
     takes the batch's row; other rows are kept."""
-    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not days:
-        return
-    current = spark.read.parquet(path).where(F.col(partition_col).isin(days))
-    kept = current.join(batch.select(*key_cols, partition_col), [*key_cols, partition_col],
-                        "left_anti")
-    merged = kept.unionByName(batch.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    current = spark.read.parquet(path)
+    columns = current.columns
+    if not _complete(spark, staging):
+        days = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not days:
+            return
+        current = current.where(F.col(partition_col).isin(days))
+        kept = current.join(batch.select(*key_cols, partition_col), [*key_cols, partition_col],
+                            "left_anti")
+        merged = kept.unionByName(batch.select(*columns))
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.read.parquet(staging).select(*current.columns).write.mode("overwrite") \
+        spark.read.parquet(staging).select(*columns).write.mode("overwrite") \
             .partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)

@@ -172,3 +172,21 @@ def test_sgd_sweep_table(spark, sf_dir):
     rows = res.table.collect()
     assert len(rows) == 12 and all(r["seconds"] > 0 for r in rows)
     assert {(r["param"], r["value"]) for r in rows} >= {("iterations", "5"), ("fraction", "0.5")}
+
+
+def test_merge_rerun_after_staging_reuses_staged_days(spark, tmp_path):
+    from clickcast.operators import merge
+    table = str(tmp_path / "t")
+    schema = "srch_id long, prop_id long, prediction double, version int, d string"
+    rows = spark.createDataFrame([(1, 1, 0.0, 1, "2026-04-02"), (2, 2, 1.0, 1, "2026-04-02")], schema) \
+        .withColumn("day", F.to_date("d")).drop("d")
+    merge.create(rows, table)
+    batch = spark.createDataFrame([(1, 1, 1.0, 2, "2026-04-02")], schema) \
+        .withColumn("day", F.to_date("d")).drop("d")
+    staging = str(tmp_path / "stage-batch-7")
+    merge.upsert(spark, table, batch, ["srch_id", "prop_id"], staging)
+    first = sorted(tuple(r) for r in spark.read.parquet(table).select("srch_id", "prop_id", "version").collect())
+    # a rerun with the same staging folder only repeats the swap
+    merge.upsert(spark, table, batch, ["srch_id", "prop_id"], staging)
+    again = sorted(tuple(r) for r in spark.read.parquet(table).select("srch_id", "prop_id", "version").collect())
+    assert first == again == [(1, 1, 2), (2, 2, 1)]
