@@ -19,17 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def create(df: DataFrame, path: str, partition_col: str = "day") -> None:
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+from clickcast.session import committed
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    """Has a Spark write to ``folder`` committed (its ``_SUCCESS`` marker)?"""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+def create(df: DataFrame, path: str, partition_col: str = "day") -> None:
+    df.write.partitionBy(partition_col).parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
@@ -38,7 +32,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str]
     takes the batch's row; other rows are kept."""
     current = spark.read.parquet(path)
     columns = current.columns
-    if not _complete(spark, staging):
+    if not committed(spark, staging):
         days = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not days:
             return
@@ -46,7 +40,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str]
         kept = current.join(batch.select(*key_cols, partition_col), [*key_cols, partition_col],
                             "left_anti")
         merged = kept.unionByName(batch.select(*columns))
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        merged.write.partitionBy(partition_col).parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

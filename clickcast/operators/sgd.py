@@ -70,8 +70,8 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Weights and scaler statistics as two small Parquet tables, so the
         model reloads with no training data."""
-        self.weights_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
-        self.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+        self.weights_frame(spark).coalesce(1).write.parquet(f"{path}/weights")
+        self.scaler.to_frame(spark).coalesce(1).write.parquet(f"{path}/scaler")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "LinearModel":

@@ -67,7 +67,7 @@ def nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str
     try:
         data = spark.read.parquet(f"{path}/data")
     except Exception:
-        model.write().overwrite().save(path)
+        model.write().save(path)
         data = spark.read.parquet(f"{path}/data")
     raw = {r["id"]: r for r in data.select(
         "id", "prediction", "impurityStats", "rawCount", "leftChild", "rightChild",

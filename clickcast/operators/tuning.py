@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree
-from clickcast.session import fresh_path
+from clickcast.session import committed, fresh_path
 
 # Grid axes, first axis outermost: trial ids follow this order.
 TREE_GRID = {
@@ -125,7 +125,7 @@ def depth_family(spark: SparkSession, train: DataFrame, validation: DataFrame, i
     top = max(depths)
     model = tree.fit(train, impurity, top, max_bins, seed)
     path = fresh_path(spark, "tree_family")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     node_list = tree.nodes(spark, model, path)
     fit_secs = time.perf_counter() - t0
     table = spark.createDataFrame(tree.truncated_leaves(node_list, depths),
@@ -197,9 +197,12 @@ def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
                     t = trials[i]
                     t.auc_hard, t.auc_score, t.seconds = res[t.max_depth]
                 if state_dir:
-                    # One file per finished family, written before its trials count as done.
-                    spark.createDataFrame([trials[i].row() for i in ids], TRIAL_SCHEMA).coalesce(1) \
-                        .write.mode("overwrite").parquet(f"{state_dir}/trials/family={key[0]}-{key[1]}")
+                    # One folder per finished family, committed before its trials count
+                    # as done; an uncommitted folder is a stopped attempt of this job.
+                    folder = f"{state_dir}/trials/family={key[0]}-{key[1]}"
+                    if not committed(spark, folder):
+                        spark.createDataFrame([trials[i].row() for i in ids], TRIAL_SCHEMA) \
+                            .coalesce(1).write.mode("overwrite").parquet(folder)
     finished = [t for t in trials.values() if t.trial_id in done or t.seconds is not None]
     table = spark.createDataFrame([t.row() for t in finished], TRIAL_SCHEMA)
     best = None

@@ -32,8 +32,8 @@ def ingest(spark: SparkSession, lines: DataFrame, out: str, strict: bool = False
         require_clean(lines)
     parsed = parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid_rows(parsed).write.mode("overwrite").partitionBy("feed").parquet(f"{out}/valid")
-        quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        valid_rows(parsed).write.partitionBy("feed").parquet(f"{out}/valid")
+        quarantine(parsed).write.parquet(f"{out}/quarantine")
         data = parsed.groupBy("file_name").agg(
             F.count_if(F.col("valid")).alias("valid_lines"),
             F.count_if(~F.col("valid")).alias("bad_lines"))
@@ -45,7 +45,7 @@ def ingest(spark: SparkSession, lines: DataFrame, out: str, strict: bool = False
              - F.coalesce("bad_lines", F.lit(0))).alias("header_lines"),
             F.coalesce("valid_lines", F.lit(0)).alias("valid_lines"),
             F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"))
-        counts.write.mode("overwrite").parquet(f"{out}/file_counts")
+        counts.write.parquet(f"{out}/file_counts")
     finally:
         parsed.unpersist()
 
@@ -73,7 +73,7 @@ def render_click_csv(search_results: DataFrame, path: str) -> None:
     header line per file, in parallel. Doubles are written in Java's
     shortest round-trip form, so they read back to the same value."""
     imp = impressions(search_results, [c for c in CLICK.columns if c not in IMPRESSION_KEY])
-    imp.select(*CLICK.columns).write.mode("overwrite").option("header", True) \
+    imp.select(*CLICK.columns).write.option("header", True) \
         .option("nullValue", "?").csv(path)
 
 

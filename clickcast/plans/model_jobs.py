@@ -109,7 +109,7 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
     ``sweep`` (one parameter at a time; returns the sweep table)."""
     out = out or fresh_path(spark, f"{kind}_tree_{mode}")
     data = feed_data(spark, data_dir, kind, seed)
-    quarantine(data.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine(data.parsed).write.parquet(f"{out}/quarantine")
     rows = tree.vectorize(data.labelled)
     try:
         train = rows.where(F.col("split") == "train")
@@ -118,12 +118,12 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
         trials = None
         if mode == "sweep":
             sweep = tuning.tree_sweeps(spark, train, validation, parallelism)
-            sweep.write.mode("overwrite").parquet(f"{out}/sweep")
+            sweep.write.parquet(f"{out}/sweep")
             return JobResult(None, _materialize(spark, sweep), None, out)
         if mode == "grid":
             trials, model, best = tuning.tree_grid(spark, train, validation,
                                                    parallelism=parallelism)
-            trials.write.mode("overwrite").parquet(f"{out}/trials")
+            trials.write.parquet(f"{out}/trials")
             params = {"impurity": best.impurity, "max_depth": best.max_depth,
                       "max_bins": best.max_bins}
         else:
@@ -132,7 +132,7 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
                   .withColumn("set", F.col("split")))
         metrics = set_metrics(spark, scored)
         _export(spark, scored, metrics, out)
-        model.write().overwrite().save(f"{out}/model")
+        model.write().save(f"{out}/model")
         node_list = tree.nodes(spark, model, f"{out}/model")
         exports.write_text(spark, tree.rules_text(node_list), f"{out}/rules")
         if mode == "grid":
@@ -152,7 +152,7 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
     (36 settings) or ``sweep`` (the three one-parameter sweeps)."""
     out = out or fresh_path(spark, f"{kind}_sgd_{mode}")
     data = feed_data(spark, data_dir, kind, seed)
-    quarantine(data.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine(data.parsed).write.parquet(f"{out}/quarantine")
     rows = data.labelled
     try:
         train = rows.where(F.col("split") == "train")
@@ -171,14 +171,14 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
                 sweep = spark.createDataFrame(
                     table_rows, "param string, value string, iterations int, step double, "
                                 "fraction double, auc_hard double, auc_score double, seconds double")
-                sweep.write.mode("overwrite").parquet(f"{out}/sweep")
+                sweep.write.parquet(f"{out}/sweep")
                 return JobResult(None, sweep, None, out)
             trials = None
             if mode == "grid":
                 results = tuning.sgd_trials(prepared, validation, scaler,
                                             tuning.grid_points(tuning.SGD_GRID))
                 trials = sgd_trials_frame(spark, results)
-                trials.write.mode("overwrite").parquet(f"{out}/trials")
+                trials.write.parquet(f"{out}/trials")
                 best = None
                 for i, r in enumerate(results, start=1):
                     if tuning.better((r["auc_hard"], i), best and (best[0]["auc_hard"], best[1])):

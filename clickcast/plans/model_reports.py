@@ -271,7 +271,7 @@ def default_click_tree(spark: SparkSession, data_dir: str):
     rows = _click_split(spark, data_dir)
     model = tree.fit(rows.where(F.col("split") == "train"), **tree.DEFAULT_PARAMS)
     path = fresh_path(spark, "click_tree")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model, path, rows
 
 
@@ -483,7 +483,7 @@ def batch_scoring_job(spark: SparkSession, data_dir: str, model_path: str | None
     model = DecisionTreeClassificationModel.load(model_path)
     preds = score_search_log(table(spark, data_dir, "search_results"), model)
     out = out or fresh_path(spark, "batch_predictions")
-    preds.write.mode("overwrite").partitionBy("day").parquet(out)
+    preds.write.partitionBy("day").parquet(out)
     return spark.read.parquet(out).select(*IMPRESSION_KEY, "day", "prediction", "probability",
                                           "click_bool")
 

@@ -1,8 +1,8 @@
 """Evaluation reports over the search log.
 
 The log is read as impressions (one row per distinct ``(srch_id, prop_id)``;
-repeated rows are exact copies). The reference classifier is the ranking
-rule "a click in the top three positions", and the reference score is
+repeated rows are exact copies). The baseline classifier is the ranking
+rule "a click in the top three positions", and the baseline score is
 ``1 / position``; the same reports apply unchanged to model predictions.
 
 Each ``name(spark, data_dir)`` function returns a DataFrame; the ``*_SQL``

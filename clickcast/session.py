@@ -66,3 +66,11 @@ def materialize(df: DataFrame) -> DataFrame:
     the raw files."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Has a Spark write to ``folder`` committed (its ``_SUCCESS`` marker)?"""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))

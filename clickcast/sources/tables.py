@@ -33,7 +33,7 @@ def impressions(search_results: DataFrame, columns: list[str] | None = None) ->
 
 
 def position_rule(threshold: int = 3) -> Column:
-    """The fixed ranking rule used as a reference classifier: predict a
+    """The fixed ranking rule used as a baseline classifier: predict a
     click for the top ``threshold`` positions of a result page."""
     return F.when(F.col("position") <= threshold, F.lit(1.0)).otherwise(F.lit(0.0))
 

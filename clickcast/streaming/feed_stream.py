@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.plans.feed_reports import _PARSED_CTE
-from clickcast.session import fresh_path
+from clickcast.session import committed, fresh_path
 from clickcast.sources.feeds import FEEDS, feed_col, parse_feed_lines, quarantine, valid_rows
 
 LANDED_SCHEMA = "file_name string, line_no bigint, line string"
@@ -54,9 +54,12 @@ def ingest_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed_lines(drop_layout_headers(batch), headers_dropped=True).persist()
         try:
-            valid_rows(parsed).write.mode("overwrite").parquet(f"{out}/valid/batch={batch_id}")
-            quarantine(parsed).write.mode("overwrite").parquet(
-                f"{out}/quarantine/batch={batch_id}")
+            # A batch folder already committed by an earlier attempt is kept; an
+            # uncommitted one is that attempt's leftover and is replaced.
+            for kind, rows in (("valid", valid_rows), ("quarantine", quarantine)):
+                folder = f"{out}/{kind}/batch={batch_id}"
+                if not committed(spark, folder):
+                    rows(parsed).write.mode("overwrite").parquet(folder)
         finally:
             parsed.unpersist()
         if on_batch is not None:

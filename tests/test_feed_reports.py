@@ -30,6 +30,7 @@ def _lines(spark, rows):
 
 
 def test_hand_sized_parse_cases(spark):
+    # feed lines made up for the test: one per parsing rule, good and bad
     hdr = feeds.CLICK.header
     good = "1,x,x,x,x,2.5,3,1,1,1,1,1,1,1,1"
     rows = [
@@ -65,6 +66,7 @@ def test_hand_sized_parse_cases(spark):
 
 
 def test_header_repeats_dropped_per_file(spark):
+    # two made-up files whose headers repeat inside each other
     rows = [
         ("click_train/a.csv", 1, "h1"), ("click_train/a.csv", 2, "x"),
         ("click_train/a.csv", 3, "h1"), ("click_train/a.csv", 4, "h2"),
@@ -87,6 +89,7 @@ def test_strict_mode_raises(spark, sf_dir):
     lines = spark.read.parquet(f"{sf_dir}/landed_lines.parquet")
     with pytest.raises(feeds.BadLinesError):
         feeds.require_clean(lines)
+    # a made-up clean file
     clean = _lines(spark, [("click_train/a.csv", 1, feeds.CLICK.header),
                            ("click_train/a.csv", 2, "1,x,x,x,x,1,1,1,1,1,1,1,1,1,0")])
     report = feeds.require_clean(clean).collect()

@@ -42,6 +42,7 @@ def test_predictions_merge_matches_sql_and_is_idempotent(spark, duck, sf_dir, tm
     assert_same_rows(dj.predictions_merge(spark, sf_dir), duck, dj.PREDICTIONS_MERGE_SQL)
     from clickcast.operators import merge
     table = str(tmp_path / "t")
+    # made-up predictions table and batch
     rows = spark.createDataFrame(
         [(1, 1, 0.0, 1, "2026-03-01"), (1, 2, 1.0, 1, "2026-04-02"), (2, 1, 0.0, 1, "2026-04-02")],
         "srch_id long, prop_id long, prediction double, version int, d string").withColumn(
@@ -175,6 +176,7 @@ def test_sgd_sweep_table(spark, sf_dir):
 
 
 def test_merge_rerun_after_staging_reuses_staged_days(spark, tmp_path):
+    # made-up predictions table and batch
     from clickcast.operators import merge
     table = str(tmp_path / "t")
     schema = "srch_id long, prop_id long, prediction double, version int, d string"

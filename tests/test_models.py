@@ -18,6 +18,7 @@ def test_matches_sql(spark, duck, sf_dir, name):
 
 
 def test_scaler_hand_case(spark):
+    # made-up rows: one varying feature, one constant
     df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     sc = fit_scaler(df, ["a", "b"])
     assert sc.means == [2.0, 5.0] and sc.stds[0] == 1.0 and sc.stds[1] == 0.0
@@ -142,6 +143,7 @@ def test_tree_nodes_and_rules_laws(spark, sf_dir):
 
 
 def test_best_trial_tie_break(spark):
+    # a made-up trials table with a tie and a missing AUC
     trials = spark.createDataFrame([(1, "gini", 3, 3, 0.6), (2, "gini", 3, 5, 0.7), (3, "gini", 3, 10, 0.7),
                                     (4, "gini", 3, 50, None)],
                                    "trial_id int, impurity string, max_depth int, max_bins int, auc_hard double")

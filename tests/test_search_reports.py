@@ -39,6 +39,7 @@ def _brute_auc(pairs):
 
 
 def test_exact_auc_hand_case(spark):
+    # made-up scores and labels with ties
     scores = [0.9, 0.8, 0.6, 0.6, 0.5, 0.4, 0.3, 0.3, 0.2, 0.1]
     labels = [1, 1, 1, 0, 1, 0, 0, 1, 0, 0]
     df = spark.createDataFrame(list(zip(scores, labels)), "score double, label int")
@@ -49,6 +50,7 @@ def test_exact_auc_hand_case(spark):
 def test_exact_auc_many_blocks_matches_brute_force(spark):
     import random
     rnd = random.Random(7)
+    # made-up groups of random scores, some NULL, one group with a single class
     rows = []
     for g in range(4):
         for _ in range(300 if g == 0 else 40):
@@ -63,6 +65,7 @@ def test_exact_auc_many_blocks_matches_brute_force(spark):
 
 
 def test_running_totals_many_blocks(spark):
+    # made-up values spread over three groups
     rows = [(i % 3, float(i), 1) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, v double, one int")
     out = ranking.running_totals(df, F.col("v").asc(), ["one"], ["g"], partitions=11).collect()
@@ -108,6 +111,7 @@ def test_category_index_dense(spark, sf_dir, duck):
 
 
 def test_join_predictions_by_key(spark):
+    # a made-up log with a repeated row and made-up stored predictions
     log = spark.createDataFrame([(1, 10, 1), (1, 10, 1), (1, 11, 0), (2, 10, 0)],
                                 "srch_id long, prop_id long, click_bool int")
     preds = spark.createDataFrame([(1, 10, 1.0), (2, 10, 1.0), (3, 10, 0.0)],
