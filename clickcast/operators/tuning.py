@@ -244,13 +244,11 @@ def tree_sweeps(spark: SparkSession, train: DataFrame, validation: DataFrame,
               "auc_hard double, auc_score double, seconds double")
 
 
-def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[float]],
-                      label: str = "label") -> list[tuple]:
-    """``(auc_hard, auc_score)`` of several linear models on the same rows in
-    one pass: rows are paired with every model id, the weights come from a
-    small broadcast table joined on that id, and one grouped summary gives
-    every model's confusion cells and exact ROC area (of the margin, which
-    orders rows exactly as the probability does)."""
+def linear_summaries(validation: DataFrame, scaler, weight_sets: list[list[float]],
+                     label: str = "label") -> list[dict | None]:
+    """Confusion cells (prediction 1 when the margin is positive) and exact
+    ROC area of the margin for several linear models on the same rows, in
+    one pass; see ``linear_validation``."""
     spark = validation.sparkSession
     d = len(scaler.names)
     z = scaler.scaled_values("features")
@@ -265,9 +263,18 @@ def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[floa
     scored = joined.select("k", "y", margin.alias("margin")).withColumn(
         "prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     res = ranking.auc_summary(scored, "margin", "y", ["k"], prediction="prediction")
+    return [res.get((i,)) for i in range(len(weight_sets))]
+
+
+def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[float]],
+                      label: str = "label") -> list[tuple]:
+    """``(auc_hard, auc_score)`` of several linear models on the same rows in
+    one pass: rows are paired with every model id, the weights come from a
+    small broadcast table joined on that id, and one grouped summary gives
+    every model's confusion cells and exact ROC area (of the margin, which
+    orders rows exactly as the probability does)."""
     out = []
-    for i in range(len(weight_sets)):
-        a = res.get((i,))
+    for a in linear_summaries(validation, scaler, weight_sets, label):
         if a is None:
             out.append((None, None))
             continue

@@ -210,22 +210,18 @@ def sgd_full_batch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         sgd.run(prepared, len(scaler.names), list(trajs.values()))
     finally:
         prepared.unpersist()
-    score_rows = materialize(_rows(spark, data_dir, "booking_score"))
+    fitted = [sgd.weights_at(trajs[p["step"]], p["iterations"]) for p in points]
+    # All twelve models are evaluated on the scoring feed in one pass.
+    sums = tuning.linear_summaries(_rows(spark, data_dir, "booking_score"), scaler,
+                                   [w for w, _ in fitted])
     out = []
-    for i, p in enumerate(points, start=1):
-        w, ran = sgd.weights_at(trajs[p["step"]], p["iterations"])
-        model = sgd.LinearModel(w, scaler, ran)
-        c = model.transform(score_rows).agg(
-            F.count_if((F.col("margin") > 0) & (F.col("label") == 1)).alias("tp"),
-            F.count_if((F.col("margin") > 0) & (F.col("label") == 0)).alias("fp"),
-            F.count_if((F.col("margin") <= 0) & (F.col("label") == 1)).alias("fn"),
-            F.count_if((F.col("margin") <= 0) & (F.col("label") == 0)).alias("tn")).first()
+    for i, (p, (w, ran), c) in enumerate(zip(points, fitted, sums), start=1):
+        c = c or {"tp": 0, "fp": 0, "fn": 0, "tn": 0}
         tpr = c["tp"] / (c["tp"] + c["fn"]) if c["tp"] + c["fn"] else None
         tnr = c["tn"] / (c["tn"] + c["fp"]) if c["tn"] + c["fp"] else None
         hard = (tpr + tnr) / 2 if tpr is not None and tnr is not None else None
         out.append((i, int(p["iterations"]), float(p["step"]), ran, c["tp"], c["fp"], c["fn"],
                     c["tn"], hard))
-    score_rows.unpersist()
     return spark.createDataFrame(
         out, "trial_id int, iterations int, step double, iterations_run int, tp bigint, "
              "fp bigint, fn bigint, tn bigint, auc_hard double")
