@@ -199,3 +199,21 @@ def test_depth_family_equals_separate_fits(spark, sf_dir):
             assert fam[d][0] == pytest.approx(hard, abs=1e-12)
             assert fam[d][1] == pytest.approx(soft, abs=1e-12)
     rows.unpersist()
+
+
+def test_approx_feature_quantiles_rank_error(spark, sf_dir):
+    out = mr.approx_feature_quantiles(spark, sf_dir).collect()
+    feats = np.array([r["features"] for r in mr._rows(spark, sf_dir, "click_train").collect()])
+    n = len(feats)
+    by_feature = {}
+    for r in out:
+        col = np.sort(feats[:, r["feature_no"] - 1])
+        assert r["value"] in set(col.tolist())
+        lo = np.searchsorted(col, r["value"], side="left") + 1
+        hi = np.searchsorted(col, r["value"], side="right")
+        target = r["q"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+        by_feature.setdefault(r["feature_no"], []).append((r["q"], r["value"]))
+    for vals in by_feature.values():
+        vs = [v for _, v in sorted(vals)]
+        assert vs == sorted(vs)
