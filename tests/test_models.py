@@ -217,3 +217,27 @@ def test_approx_feature_quantiles_rank_error(spark, sf_dir):
     for vals in by_feature.values():
         vs = [v for _, v in sorted(vals)]
         assert vs == sorted(vs)
+
+
+def test_trial_row_counts_match_split(spark, sf_dir):
+    from clickcast.plans import feed_reports as fr
+    r = mr.trial(spark, sf_dir).first()
+    counts = {(c["feed"], c["split"]): c["rows"] for c in fr.split_counts(spark, sf_dir).collect()}
+    assert r["train_rows"] == counts[("click_train", "train")]
+    assert r["validation_rows"] == counts[("click_train", "validation")]
+    assert r["seconds"] > 0 and (r["param_1"], r["param_2"], r["param_3"]) == ("entropy", "10", "10")
+
+
+def test_tree_grid_order_and_winner(spark, sf_dir):
+    trials = sorted(mr.tree_grid_trials(spark, sf_dir).collect(), key=lambda r: r["trial_id"])
+    assert [r["trial_id"] for r in trials] == list(range(1, 73))
+    assert (trials[0]["impurity"], trials[0]["max_depth"], trials[0]["max_bins"]) == ("gini", 3, 3)
+    assert (trials[1]["impurity"], trials[1]["max_depth"], trials[1]["max_bins"]) == ("gini", 3, 5)
+    assert (trials[71]["impurity"], trials[71]["max_depth"], trials[71]["max_bins"]) == ("entropy", 25, 200)
+    assert all(r["seconds"] > 0 for r in trials)
+    best = max(r["auc_hard"] for r in trials if r["auc_hard"] is not None)
+    first_best = min(r["trial_id"] for r in trials if r["auc_hard"] == best)
+    tbl = spark.createDataFrame([tuple(r) for r in trials],
+                                "trial_id int, impurity string, max_depth int, max_bins int, "
+                                "auc_hard double, auc_score double, seconds double")
+    assert tuning.best_trial(tbl).first()["trial_id"] == first_best
