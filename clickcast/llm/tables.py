@@ -1,0 +1,17 @@
+"""Intermediate results written to the folder the cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickcast.session import fresh_path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, read back.
+
+    Later jobs survive a lost executor, and Spark knows the table's size when
+    it chooses between a broadcast and a shuffled join."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
