@@ -320,6 +320,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and places."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs, train(labelled_table(docs)))
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"),
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number_of, KINDS), F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -71,6 +72,21 @@ def test_model_adds_unlisted_forms_and_leaves_clean_text(spark):
     assert all("[phone] there" in texts[k] and "555" not in texts[k] for k in range(150))
 
 
+def test_documents_equal_plain_search(spark, sf_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    rows = p.personal_data(spark, sf_dir).collect()
+    assert len(rows) == len(texts)
+    more = []
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        listed = [f"{p.KINDS[k]}:{a}:{b}" for k, a, b in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == n for k, _, _ in spans) for n in range(4)]
+        assert set(listed) <= set(r.spans.split(",")) | {""}
+        more += [texts[r.doc_id][int(s.split(":")[1]):int(s.split(":")[2])] for s in set(r.spans.split(",")) - {*listed, ""}]
+    assert not more, more
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert p.find_personal_data(df, p.train(p.labelled_table(df))).count() == 0
