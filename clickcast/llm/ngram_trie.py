@@ -35,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.llm.blocks import column, remainder, text_blocks
@@ -43,9 +43,11 @@ from clickcast.llm.elias_fano import EliasFano
 from clickcast.llm.tables import written
 
 ORDER = 3
-RAREST = 2.0 ** -21
+RAREST = 2.0 ** -19
 #: Bits of a word number in a packed n-gram.
-WORD_BITS = 21
+WORD_BITS = 20
+#: Distinct n-grams that a task holds before it passes their counts on.
+HELD_GRAMS = 4_000_000
 #: Quantisation step of log10 probabilities: 1/2048, so 16 bits reach down to -32.
 STEP = 2048
 
@@ -159,11 +161,21 @@ class Trie:
         return out
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed byte planes of an int array; most word numbers are small."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
     """Documents as word numbers: one row per block of texts with its distinct
     ``words``, how often each occurs in ``training`` texts (``counts``), and for
     each document its id, whether it is a training text (``used``), and its
-    numbers. Each text starts and ends with the empty word; the first is no token."""
+    numbers (``packed``). Each text starts and ends with the empty word; the first is no token."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text"):
             index: dict[bytes, int] = {b"": 0}
@@ -184,12 +196,12 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
 
             yield pa.RecordBatch.from_arrays(
                 [one(pa.array(list(index), pa.binary()).cast(pa.string())), one(pa.array(counts, pa.int64())),
-                 one(column(batch, "doc_id")), one(used), one(pa.array(flat)), one(pa.array(ends, pa.int32()))],
+                 one(column(batch, "doc_id")), one(used), pa.array([packed(flat)], pa.binary()), one(pa.array(ends, pa.int32()))],
                 names=["words", "counts", "ids", "used", "numbers", "ends"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), training.alias("training"))
     made = rows.mapInArrow(number, "words array<string>, counts array<long>, ids array<long>, used array<boolean>, "
-                                   "numbers array<int>, ends array<int>")
+                                   "numbers binary, ends array<int>")
     return written(made.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
@@ -198,10 +210,8 @@ def cells(batch: pa.RecordBatch, row: int, *names: str) -> list[pa.Array]:
     return [column(batch, n).slice(row, 1).flatten() for n in names]
 
 
-def numbered(words: pa.Array, index: dict[str, int], numbers: np.ndarray) -> np.ndarray:
-    """Word numbers of the trie for the word numbers of a block."""
-    own = np.array([index.get(w, -1) for w in words.to_pylist()], np.int64)
-    return own[numbers]
+def numbers_of(batch: pa.RecordBatch, row: int, ends: pa.Array) -> np.ndarray:
+    return unpacked(column(batch, "numbers")[row].as_py(), ends[-1].as_py())
 
 
 def gram_counts(blocks: DataFrame, index: Broadcast, shorter: np.ndarray, n: int) -> DataFrame:
@@ -213,11 +223,17 @@ def gram_counts(blocks: DataFrame, index: Broadcast, shorter: np.ndarray, n: int
         at = np.minimum(np.searchsorted(kept.value, grams), len(kept.value) - 1)
         return kept.value[at] == grams
 
+    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        return keys, np.bincount(at, weights=np.concatenate([c for _, c in held]), minlength=len(keys)).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for batch in batches:
             for k in range(batch.num_rows):
-                words, used, numbers, ends = cells(batch, k, "words", "used", "numbers", "ends")
-                symbols = numbered(words, index.value, numbers.to_numpy())
+                words, used, ends = cells(batch, k, "words", "used", "ends")
+                own = np.array([index.value.get(w, -1) for w in words.to_pylist()], np.int64)
+                symbols = own[numbers_of(batch, k, ends)]
                 sizes = np.diff(ends.to_numpy())
                 place = np.arange(len(symbols)) - np.repeat(ends.to_numpy()[:-1], sizes)
                 good = np.repeat(used.to_numpy(zero_copy_only=False), sizes) & (place >= n - 1)
@@ -229,25 +245,36 @@ def gram_counts(blocks: DataFrame, index: Broadcast, shorter: np.ndarray, n: int
                 gram = gram[good]
                 gram = gram[known(gram >> WORD_BITS)] if len(kept.value) else gram[:0]
                 gram = gram[known(gram & ((1 << WORD_BITS * (n - 1)) - 1))] if len(gram) else gram
-                keys, times = np.unique(gram, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["gram", "count"])
+                held.append(np.unique(gram, return_counts=True))
+                if sum(len(keys) for keys, _ in held) > HELD_GRAMS:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, added(held))], names=["gram", "count"])
+                    held = held[:1]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, added(held))], names=["gram", "count"])
 
     parts = blocks.select("words", "used", "numbers", "ends").mapInArrow(count, "gram long, count long")
     return parts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def train(blocks: DataFrame, vocabulary: DataFrame, order: int = ORDER) -> tuple[Broadcast, Trie, int]:
-    """The numbers of the words in the trie, the trie, and the number of training tokens."""
-    context = blocks.sparkSession.sparkContext
-    tokens, distinct = vocabulary.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(tokens * RAREST)))
-    words = vocabulary.where(F.col("count") >= least).toArrow().sort_by("word")
-    index = context.broadcast({w: i for i, w in enumerate(words.column("word").to_pylist())})
-    counts = [(np.arange(words.num_rows), words.column("count").to_numpy())]
+def word_places(blocks: DataFrame, least: int) -> DataFrame:
+    """Where each word is listed (``block``, ``number``), with its ``total`` count
+    in training texts. ``word`` is only given where it occurs ``least`` times;
+    ``first`` marks one place of each word."""
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
+    one = Window.partitionBy("w.words")
+    total = F.sum("w.counts").over(one)
+    first = F.row_number().over(one.orderBy("block")) == 1
+    placed = listed.select("block", "number", F.col("w.words").alias("word"), total.alias("total"), first.alias("first"))
+    return written(placed.withColumn("word", F.when(F.col("total") >= least, F.col("word"))), "word-places")
+
+
+def train(blocks: DataFrame, words: pa.Table, tokens: int, distinct: int, least: int, order: int = ORDER) -> Trie:
+    """The trie of the n-grams of ``words`` that occur ``least`` times."""
+    index = blocks.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(words.column("word").to_pylist())})
+    counts = [(np.arange(words.num_rows), words.column("total").to_numpy())]
     for n in range(2, order + 1):
         grams = gram_counts(blocks, index, counts[-1][0], n).where(F.col("count") >= least).toArrow().sort_by("gram")
         counts.append((grams.column("gram").to_numpy(), grams.column("count").to_numpy()))
-    return index, Trie(counts, tokens, distinct), tokens
+    return Trie(counts, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,34 +282,38 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     in training texts), ``train_tokens``, ``base_score`` (by smoothed word counts
     alone) and ``score``, the model's log10 probability of the text."""
     blocks = word_blocks(docs, doc_id, text, training)
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")) \
-        .select("block", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    vocabulary = written(listed.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    index, model, tokens = train(blocks, vocabulary)
-    trie = docs.sparkSession.sparkContext.broadcast(model)
-    totals = vocabulary.select("word", F.col("count").alias("total"))
-    back = listed.select("block", "number", "word").join(totals, "word").groupBy("block").agg(
-        F.collect_list(F.struct("number", "total")).alias("totals"))
+    tokens = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    least = max(2, int(np.ceil(tokens * RAREST)))
+    places = word_places(blocks, least)
+    distinct = places.where("first AND total > 0").count()
+    # At most 1 / RAREST words.
+    words = places.where("first AND word IS NOT NULL").select("word", "total").toArrow().sort_by("word")
+    trie = docs.sparkSession.sparkContext.broadcast(train(blocks, words, tokens, distinct, least))
+    symbols = written(docs.sparkSession.createDataFrame(
+        pa.table({"word": words.column("word"), "symbol": pa.array(np.arange(words.num_rows, dtype=np.int32))})), "trie-words")
+    back = places.join(symbols, "word", "left").groupBy("block").agg(
+        F.collect_list(F.struct("number", "total", F.coalesce("symbol", F.lit(-1)).alias("symbol"))).alias("totals"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie_file = trie.value.mapped()
         for batch in batches:
             for k in range(batch.num_rows):
-                words, ids, numbers, ends, totals = cells(batch, k, "words", "ids", "numbers", "ends", "totals")
-                total = np.empty(len(words), np.int64)
-                total[totals.field(0).to_numpy()] = totals.field(1).to_numpy()
-                flat, starts = numbers.to_numpy(), ends.to_numpy()[:-1]
+                ids, ends, totals = cells(batch, k, "ids", "ends", "totals")
+                number = totals.field(0).to_numpy()
+                total, symbol = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
+                total[number], symbol[number] = totals.field(1).to_numpy(), totals.field(2).to_numpy()
+                flat, starts = numbers_of(batch, k, ends), ends.to_numpy()[:-1]
                 count = total[flat]
                 first = np.zeros(len(flat), bool)
                 first[starts] = True
                 base = np.log10((count + 1) / (tokens + trie_file.distinct + 1))
-                own = trie_file.score(numbered(words, index.value, flat), count, first)
+                own = trie_file.score(symbol[flat], count, first)
                 sums = [np.add.reduceat(np.where(first, 0, v), starts) for v in ((count > 0).astype(np.int64), base, own)]
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(np.diff(ends.to_numpy()).astype(np.int64) - 1), *map(pa.array, sums)],
                     names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    joined = blocks.join(back, "block").select("words", "ids", "numbers", "ends", "totals")
+    joined = blocks.drop("words", "counts").join(back, "block").select("ids", "numbers", "ends", "totals")
     out = joined.mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("doc_id").alias(doc_id), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                       "base_score", "score")
