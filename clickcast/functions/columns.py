@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as the feeds write it: optional sign, digits,
 # optional point with fraction digits, optional exponent ("5.000000e+00").
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # The token the feeds use for a missing number.
 MISSING_MARKER = "?"

@@ -13,9 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.session import exists
+
+TreeModel = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 TREE_SEED = 42
 DEFAULT_PARAMS = {"impurity": "entropy", "max_depth": 10, "max_bins": 10}
 
@@ -38,10 +43,34 @@ def fit(train: DataFrame, impurity: str = "entropy", max_depth: int = 10, max_bi
     return dt.fit(train)
 
 
-def score(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:
+def fit_full_leaves(train: DataFrame, impurity: str, max_depth: int, max_bins: int,
+                    seed: int = TREE_SEED) -> TreeModel:
+    """Like ``fit``, but sibling leaves of one class stay apart where the
+    trainer allows it, so that their shares of class 1 still differ.
+
+    The classifier merges such siblings. Gini impurity of two classes is twice
+    the variance of the 0/1 label, so a regression tree on the label has the
+    same splits and only merges leaves of equal shares. Entropy has no such
+    counterpart and gets the classifier."""
+    if impurity != "gini":
+        return fit(train, impurity, max_depth, max_bins, seed)
+    dt = DecisionTreeRegressor(featuresCol="v", labelCol="y", maxDepth=max_depth, maxBins=max_bins,
+                               minInstancesPerNode=1, minInfoGain=0.0, seed=seed, cacheNodeIds=True)
+    return dt.fit(train)
+
+
+def load(path: str) -> TreeModel:
+    """A saved tree of either kind."""
+    return DefaultParamsReader.loadParamsInstance(path, SparkSession.getActiveSession().sparkContext)
+
+
+def score(model: TreeModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``probability`` (share of class 1 among the
     training rows of the row's leaf)."""
     out = model.transform(df.drop("prediction", "probability", "rawPrediction"))
+    if isinstance(model, DecisionTreeRegressionModel):
+        return out.withColumn("probability", F.col("prediction")).withColumn(
+            "prediction", (F.col("probability") > 0.5).cast("double"))
     return out.withColumn("probability", vector_to_array("probability")[1]).drop("rawPrediction")
 
 
@@ -64,11 +93,10 @@ def nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str
     """The tree's nodes from its saved form at ``path`` (saved here if not
     yet there). The node table has one row per node, bounded by the tree
     size, so it is read to the driver like the model itself."""
-    try:
-        data = spark.read.parquet(f"{path}/data")
-    except Exception:
+    if not exists(spark, path):
         model.write().save(path)
-        data = spark.read.parquet(f"{path}/data")
+    data = spark.read.parquet(f"{path}/data")
+    shares = isinstance(model, DecisionTreeRegressionModel)
     raw = {r["id"]: r for r in data.select(
         "id", "prediction", "impurityStats", "rawCount", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("f"),
@@ -96,7 +124,7 @@ def nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str
                         None if leaf else int(r["f"]) + 1,
                         None if leaf else float(r["t"][0]),
                         int(r["rawCount"]), int(round(stats[1])) if len(stats) > 1 else 0,
-                        float(r["prediction"]), r["leftChild"], r["rightChild"]))
+                        float(r["prediction"] > 0.5) if shares else float(r["prediction"]), r["leftChild"], r["rightChild"]))
     return out
 
 

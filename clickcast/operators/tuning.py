@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 import threading
 import time
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +88,7 @@ def tree_trial(train: DataFrame, validation: DataFrame, impurity: str, max_depth
     """Fit on ``train`` and measure validation AUCs; returns
     ``(auc_hard, auc_score, seconds, model)`` with seconds covering both."""
     t0 = time.perf_counter()
-    model = tree.fit(train, impurity, max_depth, max_bins, seed)
+    model = tree.fit_full_leaves(train, impurity, max_depth, max_bins, seed)
     hard, soft = validation_auc(tree.score(model, validation))
     return hard, soft, time.perf_counter() - t0, model
 
@@ -152,96 +152,72 @@ def depth_family(spark: SparkSession, train: DataFrame, validation: DataFrame, i
 def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
               grid: dict | None = None, parallelism: int = 8, state_dir: str | None = None,
               stop_after: int | None = None, seed: int = tree.TREE_SEED):
-    """Evaluate every grid point; returns ``(trials DataFrame, best model,
-    best trial)``. Points that differ only in depth share one fit (see
-    ``depth_family``); families run concurrently. With ``state_dir``, each
-    finished trial is written there at once and trials already there are not
-    refit; ``stop_after`` ends the run after that many families (to
-    simulate an interruption). The winner is fitted at its own depth if its
-    family was fitted deeper (the same tree, truncated)."""
-    points = grid_points(grid or TREE_GRID)
-    trials = {i + 1: TreeTrial(i + 1, p["impurity"], p["max_depth"], p["max_bins"])
-              for i, p in enumerate(points)}
-    done = {}
-    if state_dir:
-        try:
-            for r in spark.read.parquet(f"{state_dir}/trials").collect():
-                done[r["trial_id"]] = r
-        except Exception:
-            pass
-        for i, r in done.items():
-            t = trials[i]
-            t.auc_hard, t.auc_score, t.seconds = r["auc_hard"], r["auc_score"], r["seconds"]
-    families: dict[tuple, list[int]] = {}
-    for i, t in trials.items():
-        if i not in done:
-            families.setdefault((t.impurity, t.max_bins), []).append(i)
-    todo = list(families.items())
-    if stop_after is not None:
-        todo = todo[:stop_after]
+    """Fit and score every grid point; returns ``(trials DataFrame, best model,
+    best trial)``. Trials run in a bounded pool, and only the best model so far
+    is kept.
+
+    With ``state_dir``, a trial is written there before its worker takes the
+    next one, under a folder named for its parameters; trials found there are
+    not fitted again, also when the grid has grown since. A model that leads
+    when it is finished is saved beside its trial, so the winner is always
+    among them. ``stop_after`` ends the run after that many trials."""
+    trials = [TreeTrial(i, p["impurity"], p["max_depth"], p["max_bins"])
+              for i, p in enumerate(grid_points(grid or TREE_GRID), 1)]
     lock = threading.Lock()
-    fitted: dict[tuple, tuple] = {}
+    lead: dict = {"trial": None, "model": None}
+
+    def folder(t: TreeTrial) -> str:
+        return f"{state_dir}/trials/{t.impurity}-{t.max_depth}-{t.max_bins}"
 
-    def work(item):
-        (impurity, bins), ids = item
-        depths = sorted({trials[i].max_depth for i in ids})
-        res, model, top = depth_family(spark, train, validation, impurity, bins, depths, seed)
-        return (impurity, bins), ids, res, model, top
+    def leads(t: TreeTrial) -> bool:
+        best = lead["trial"]
+        return better((t.auc_hard, t.trial_id), best and (best.auc_hard, best.trial_id))
 
+    done = [t for t in trials if state_dir and committed(spark, folder(t))]
+    if done:
+        saved = {(r["impurity"], r["max_depth"], r["max_bins"]): r
+                 for r in spark.read.schema(TRIAL_SCHEMA).parquet(*map(folder, done)).collect()}
+        for t in done:
+            r = saved[t.impurity, t.max_depth, t.max_bins]
+            t.auc_hard, t.auc_score, t.seconds = r["auc_hard"], r["auc_score"], r["seconds"]
+            if leads(t):
+                lead["trial"] = t
+
+    def work(t: TreeTrial) -> None:
+        t.auc_hard, t.auc_score, t.seconds, model = tree_trial(
+            train, validation, t.impurity, t.max_depth, t.max_bins, seed)
+        with lock:
+            first = leads(t)
+            if first:
+                lead.update(trial=t, model=model)
+        if state_dir:
+            if first:
+                model.write().overwrite().save(f"{folder(t)}-model")
+            spark.createDataFrame([t.row()], TRIAL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder(t))
+
+    todo = [t for t in trials if t not in done][:stop_after]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for fut in as_completed([pool.submit(work, item) for item in todo]):
-            key, ids, res, model, top = fut.result()
-            with lock:
-                fitted[key] = (model, top)
-                for i in ids:
-                    t = trials[i]
-                    t.auc_hard, t.auc_score, t.seconds = res[t.max_depth]
-                if state_dir:
-                    # One folder per finished family, committed before its trials count
-                    # as done; an uncommitted folder is a stopped attempt of this job.
-                    folder = f"{state_dir}/trials/family={key[0]}-{key[1]}"
-                    if not committed(spark, folder):
-                        spark.createDataFrame([trials[i].row() for i in ids], TRIAL_SCHEMA) \
-                            .coalesce(1).write.mode("overwrite").parquet(folder)
-    finished = [t for t in trials.values() if t.trial_id in done or t.seconds is not None]
-    table = spark.createDataFrame([t.row() for t in finished], TRIAL_SCHEMA)
-    best = None
-    for t in sorted(finished, key=lambda t: t.trial_id):
-        if best is None or better((t.auc_hard, t.trial_id), (best.auc_hard, best.trial_id)):
-            best = t
-    best_model = None
-    if best is not None:
-        model, top = fitted.get((best.impurity, best.max_bins), (None, None))
-        if model is None or top != best.max_depth:
-            model = tree.fit(train, best.impurity, best.max_depth, best.max_bins, seed)
-        best_model = model
-    return table, best_model, best
+        list(pool.map(work, todo))
+    table = spark.createDataFrame([t.row() for t in trials if t.seconds is not None], TRIAL_SCHEMA)
+    if lead["trial"] is not None and lead["model"] is None:
+        lead["model"] = tree.load(f"{folder(lead['trial'])}-model")
+    return table, lead["model"], lead["trial"]
 
 
 def tree_sweeps(spark: SparkSession, train: DataFrame, validation: DataFrame,
                 parallelism: int = 8, seed: int = tree.TREE_SEED) -> DataFrame:
-    """Vary one tree parameter at a time; settings that differ only in depth
-    share one fit, and a setting shared by several sweeps is evaluated once."""
-    wanted = []
-    for name, values, fixed in TREE_SWEEPS:
-        for v in values:
-            p = dict(fixed)
-            p[name] = v
-            wanted.append((name, v, (p["impurity"], p["max_depth"], p["max_bins"])))
-    families: dict[tuple, set] = {}
-    for _, _, (imp, depth, bins) in wanted:
-        families.setdefault((imp, bins), set()).add(depth)
-
-    def work(item):
-        (imp, bins), depths = item
-        return (imp, bins), depth_family(spark, train, validation, imp, bins, sorted(depths), seed)[0]
-
+    """Vary one tree parameter at a time; a setting shared by several sweeps is
+    one trial."""
+    wanted = [(name, v, {**fixed, name: v}) for name, values, fixed in TREE_SWEEPS for v in values]
+    wanted = [(name, v, (p["impurity"], p["max_depth"], p["max_bins"])) for name, v, p in wanted]
+    settings = list(dict.fromkeys(p for _, _, p in wanted))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(work, families.items()))
-    rows = [(name, str(v), p[0], p[1], p[2], *results[(p[0], p[2])][p[1]]) for name, v, p in wanted]
+        results = dict(zip(settings, pool.map(
+            lambda p: tree_trial(train, validation, *p, seed)[:3], settings)))
     return spark.createDataFrame(
-        rows, "param string, value string, impurity string, max_depth int, max_bins int, "
-              "auc_hard double, auc_score double, seconds double")
+        [(name, str(v), *p, *results[p]) for name, v, p in wanted],
+        "param string, value string, impurity string, max_depth int, max_bins int, "
+        "auc_hard double, auc_score double, seconds double")
 
 
 def linear_summaries(validation: DataFrame, scaler, weight_sets: list[list[float]],

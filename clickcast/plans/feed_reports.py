@@ -123,16 +123,18 @@ FROM per_file a LEFT JOIN per_data d ON a.file_name = d.file_name
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines per feed after header removal, valid or not."""
-    data = feeds.drop_headers(_lines(spark, data_dir))
-    return data.groupBy(feeds.feed_col().alias("feed")).agg(
+    lines = _lines(spark, data_dir)
+    counts = feeds.drop_headers(lines).groupBy(feeds.feed_col().alias("feed")).agg(
         F.count(F.lit(1)).alias("data_lines"))
+    present = lines.select(feeds.feed_col().alias("feed")).distinct()
+    return present.join(counts, "feed", "left").fillna(0, ["data_lines"])
 
 
 ROW_COUNT_SQL = """
 WITH hdr AS (SELECT file_name, line AS header FROM landed_lines WHERE line_no = 1)
-SELECT split_part(l.file_name, '/', 1) AS feed, count(*) AS data_lines
+SELECT split_part(l.file_name, '/', 1) AS feed,
+       count(*) FILTER (WHERE h.header IS NULL OR l.line <> h.header) AS data_lines
 FROM landed_lines l LEFT JOIN hdr h ON l.file_name = h.file_name
-WHERE h.header IS NULL OR l.line <> h.header
 GROUP BY 1
 """
 

@@ -70,7 +70,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """Has a Spark write to ``folder`` committed (its ``_SUCCESS`` marker)?"""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder at ``path``, in whatever store it names?"""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, read back.
+
+    Later jobs survive a lost executor, and Spark knows the table's size when
+    it chooses between a broadcast and a shuffled join."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.columns import decimal_value, is_binary_label, marker_value
+from clickcast.session import written
 
 
 @dataclass(frozen=True)
@@ -83,10 +84,6 @@ FEEDS: dict[str, Layout] = {
     "booking_score": BOOKING,
 }
 
-# Distinct header texts collected to the driver at most; beyond this the
-# header of each file is found with a per-file window instead.
-HEADER_TEXT_LIMIT = 1024
-
 
 def feed_col(file_name: str | Column = "file_name") -> Column:
     """The feed of a file: the folder before the first slash."""
@@ -109,34 +106,16 @@ def lines_of_feeds(lines: DataFrame, feeds: list[str]) -> DataFrame:
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Drop every line equal to its own file's line 1, wherever it occurs.
 
-    Header texts are few (one per export layout), so the lines that could be
-    headers are found with an ``IN`` filter on the text; only those
-    candidates are checked against their file's first line. The bulk of the
-    lines is never shuffled. If the files carry too many distinct first
-    lines to collect, each file's header is attached with a window over the
-    file (a file holds at most tens of thousands of lines).
-    """
-    first = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("_header"))
-    texts = [r[0] for r in first.select("_header").distinct()
-             .limit(HEADER_TEXT_LIMIT + 1).collect()]
-    if len(texts) > HEADER_TEXT_LIMIT:
-        w = Window.partitionBy("file_name")
-        hdr = F.first(F.when(F.col("line_no") == 1, F.col("line")), ignorenulls=True).over(w)
-        return (lines.withColumn("_header", hdr)
-                .where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
-                .drop("_header"))
-    if not texts:
-        return lines
-    is_candidate = F.coalesce(F.col("line").isin(texts), F.lit(False))
-    plain = lines.where(~is_candidate)
-    kept_candidates = (
-        lines.where(is_candidate)
-        .join(first, "file_name", "left")
-        .where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
-        .select(*lines.columns)
-    )
-    return plain.unionByName(kept_candidates)
+    Header texts are few (one per export layout), so lines that could be a
+    header are found by their text first; only those are compared with the
+    first line of their own file, and the bulk of the lines stays where it is
+    read."""
+    first = written(lines.where((F.col("line_no") == 1) & F.col("line").isNotNull()).select("file_name", "line"),
+                    "first_lines")
+    texts = written(first.select("line").distinct(), "header_texts")
+    plain = lines.join(texts, "line", "left_anti").select(*lines.columns)
+    like_header = lines.join(texts, "line", "left_semi")
+    return plain.unionByName(like_header.join(first, ["file_name", "line"], "left_anti").select(*lines.columns))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -166,18 +145,7 @@ def layout_pattern(layout: Layout) -> str:
             parts.append(_NUMBER)
         else:
             parts.append("[^,]*")
-    return "^" + ",".join(parts) + "$"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin small inputs that arrive as fewer partitions than the
-    cluster has cores (a single small file is one task). Inputs already
-    split into enough partitions are left as they are, so this never adds
-    a shuffle to a large scan."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return "^" + ",".join(parts) + r"\z"
 
 
 def parse_feed_lines(lines: DataFrame, headers_dropped: bool = False) -> DataFrame:
@@ -194,7 +162,6 @@ def parse_feed_lines(lines: DataFrame, headers_dropped: bool = False) -> DataFra
     that fail it (or carry an out-of-range value) go through the field by
     field checks that name the reason.
     """
-    lines = spread(lines)
     data = lines if headers_dropped else drop_headers(lines)
     data = split_fields(data.withColumn("feed", feed_col()).where(F.col("feed").isin(list(FEEDS))))
     is_click = F.col("feed").isin([f for f, lay in FEEDS.items() if lay is CLICK])
@@ -292,12 +259,14 @@ def strict_report(lines: DataFrame) -> DataFrame:
     """Per feed: data lines, bad lines, whether it passes, and the first bad
     line by file name then line number."""
     data = parse_feed_lines(lines)
+    present = lines.select(feed_col().alias("feed")).where(F.col("feed").isin(list(FEEDS))).distinct()
     bad_key = F.when(~F.col("valid"),
                      F.struct(F.col("file_name"), F.col("line_no")))
-    return (data.groupBy("feed").agg(
+    counts = (data.groupBy("feed").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("valid")).alias("bad_lines"),
-        F.min(bad_key).alias("_first"))
+        F.min(bad_key).alias("_first")))
+    return (present.join(counts, "feed", "left").fillna(0, ["data_lines", "bad_lines"])
         .select("feed", "data_lines", "bad_lines",
                 (F.col("bad_lines") == 0).alias("passed"),
                 F.col("_first.file_name").alias("first_bad_file"),

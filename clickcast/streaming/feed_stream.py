@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickcast.plans.feed_reports import _PARSED_CTE
 from clickcast.session import committed, fresh_path
 from clickcast.sources.feeds import FEEDS, feed_col, parse_feed_lines, quarantine, valid_rows
+from clickcast.streaming.folders import checkpoint_tag, table_glob
 
 LANDED_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -33,23 +34,21 @@ def drop_layout_headers(lines: DataFrame) -> DataFrame:
     return lines.where(hdr.isNull() | (F.col("line") != hdr))
 
 
-def landed_stream(spark: SparkSession, folder: str, glob: str | None = None,
+def landed_stream(spark: SparkSession, folder: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LANDED_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
 def ingest_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                  glob: str | None = None, max_files_per_trigger: int | None = None,
+                  max_files_per_trigger: int | None = None,
                   on_batch: Callable[[int], None] | None = None) -> None:
     """Process every file available in ``folder`` and stop. Valid rows go to
     ``<out>/valid``, bad lines to ``<out>/quarantine``; ``on_batch`` is called
     with the batch id after both are written."""
-    lines = landed_stream(spark, folder, glob, max_files_per_trigger)
+    lines = landed_stream(spark, folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed_lines(drop_layout_headers(batch), headers_dropped=True).persist()
@@ -57,7 +56,7 @@ def ingest_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
             # A batch folder already committed by an earlier attempt is kept; an
             # uncommitted one is that attempt's leftover and is replaced.
             for kind, rows in (("valid", valid_rows), ("quarantine", quarantine)):
-                folder = f"{out}/{kind}/batch={batch_id}"
+                folder = f"{out}/{kind}/batch={checkpoint_tag(checkpoint)}-{batch_id}"
                 if not committed(spark, folder):
                     rows(parsed).write.mode("overwrite").parquet(folder)
         finally:
@@ -72,9 +71,9 @@ def ingest_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
 
 
 VALID_SCHEMA = ("feed string, file_name string, line_no bigint, label double, "
-                "features array<double>, batch bigint")
+                "features array<double>, batch string")
 QUARANTINE_SCHEMA = ("file_name string, line_no bigint, reason string, n_fields int, "
-                     "line string, batch bigint")
+                     "line string, batch string")
 
 
 def read_ingested(spark: SparkSession, out: str, kind: str = "valid") -> DataFrame:
@@ -86,7 +85,7 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``landed_lines`` of ``data_dir`` to completion and return the
     ingested valid rows."""
     out = fresh_path(spark, "feed_stream")
-    ingest_stream(spark, data_dir, out, f"{out}/_checkpoint", glob="landed_lines.parquet")
+    ingest_stream(spark, table_glob(data_dir, "landed_lines"), out, f"{out}/_checkpoint")
     return read_ingested(spark, out).select("feed", "file_name", "line_no", "label", "features")
 
 

@@ -77,12 +77,20 @@ def test_header_repeats_dropped_per_file(spark):
     assert kept == [("click_train/a.csv", 2), ("click_train/a.csv", 4), ("click_train/b.csv", 2)]
 
 
-def test_header_fallback_matches_fast_path(spark, monkeypatch, sf_dir):
-    lines = spark.read.parquet(f"{sf_dir}/landed_lines.parquet")
-    fast = sorted(tuple(r) for r in feeds.drop_headers(lines).select("file_name", "line_no").collect())
-    monkeypatch.setattr(feeds, "HEADER_TEXT_LIMIT", 0)
-    slow = sorted(tuple(r) for r in feeds.drop_headers(lines).select("file_name", "line_no").collect())
-    assert fast == slow
+def test_number_before_a_line_end_is_bad(spark):
+    # made-up lines whose label is followed by a line end
+    good = "1,x,x,x,x,1,1,1,1,1,1,1,1,1,1"
+    rows = [("click_train/a.csv", k, good + end) for k, end in enumerate(["", "\r", "\n", "\r\n", "\u2028"], 2)]
+    parsed = feeds.parse_feed_lines(_lines(spark, rows)).collect()
+    assert {r.line_no: r.reason for r in parsed} == {2: None, 3: "bad_label", 4: "bad_label", 5: "bad_label", 6: "bad_label"}
+    assert sum(r.label_ok for r in feeds.label_projection(_lines(spark, rows)).collect()) == 1
+
+
+def test_feed_of_headers_only_has_a_row(spark, tmp_path):
+    lines = _lines(spark, [("click_train/a.csv", 1, "h"), ("click_train/a.csv", 2, "h")])
+    lines.write.parquet(str(tmp_path / "landed_lines.parquet"))
+    assert [tuple(r) for r in fr.row_count(spark, str(tmp_path)).collect()] == [("click_train", 0)]
+    assert [tuple(r) for r in feeds.strict_report(lines).collect()] == [("click_train", 0, 0, True, None, None)]
 
 
 def test_strict_mode_raises(spark, sf_dir):

@@ -103,11 +103,14 @@ def test_stream_scoring_equals_batch_scoring(spark, sf_dir, tmp_path):
     model, path, rows = mr.default_click_tree(spark, sf_dir)
     rows.unpersist()
     src = str(tmp_path / "log")
-    _split_source(spark, sf_dir, "search_results", src, 4, order="logged_at")
+    _split_source(spark, sf_dir, "search_results", src, 4)  # in no order of time
     out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
     log = search_stream.log_stream(spark, src, max_files_per_trigger=1)
     search_stream.score_stream(spark, log, DecisionTreeClassificationModel.load(path), out, ckpt)
-    streamed = spark.read.schema(search_stream.SCORED_SCHEMA).parquet(out)
+    # a restart, and a new checkpoint over the same output, neither lose nor repeat a row
+    search_stream.score_stream(spark, log, DecisionTreeClassificationModel.load(path), out, ckpt)
+    search_stream.score_stream(spark, log, DecisionTreeClassificationModel.load(path), out, ckpt + "2")
+    streamed = search_stream.read_scores(spark, out)
     batch = mr.score_search_log(spark.read.parquet(f"{sf_dir}/search_results.parquet"), model)
     cols = ["srch_id", "prop_id", "day", "prediction", "probability", "click_bool"]
     a, b = streamed.select(*cols), batch.select(*cols)
@@ -115,24 +118,40 @@ def test_stream_scoring_equals_batch_scoring(spark, sf_dir, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_hourly_metrics_within_late_row_bounds(spark, sf_dir, tmp_path):
+def _hours_within_bounds(spark, duck, sf_dir, got):
+    """Each hour lies between its count without late rows and its full count."""
+    want = duck.sql(f"""
+        WITH seen AS (SELECT *, max(date_time) OVER (ORDER BY logged_at RANGE BETWEEN UNBOUNDED PRECEDING
+                      AND INTERVAL 1 MICROSECOND PRECEDING) AS latest FROM read_parquet('{sf_dir}/search_results.parquet'))
+        SELECT date_trunc('hour', date_time) AS h, count(*) AS n,
+               count_if(latest IS NULL OR date_time >= latest - INTERVAL 2 HOUR) AS timely FROM seen GROUP BY 1""").fetchall()
+    assert len(got) == len({r.window_start for r in got})
+    rows = {r.window_start: r["rows"] for r in got}
+    assert all(timely <= rows.get(h, 0) <= n for h, n, timely in want)
+    assert set(rows) <= {h for h, _, _ in want}
+
+
+def test_hourly_metrics_count_every_timely_row(spark, duck, sf_dir, tmp_path):
     src = str(tmp_path / "log")
     _split_source(spark, sf_dir, "search_results", src, 4, order="logged_at")
     out = str(tmp_path / "hourly")
     log = search_stream.log_stream(spark, src, max_files_per_trigger=1)
-    search_stream.hourly_metrics_stream(spark, log, str(tmp_path / "flush"), out, str(tmp_path / "ck"))
-    got = {r["window_start"]: r for r in spark.read.schema(search_stream.HOURLY_SCHEMA).parquet(out).collect()}
-    assert len(got) == len(set(got))
-    allrows = spark.read.parquet(f"{sf_dir}/search_results.parquet").withColumn(
-        "h", F.date_trunc("hour", "date_time")).groupBy("h").agg(F.count(F.lit(1)).alias("n")).collect()
-    full = {r["h"]: r["n"] for r in allrows}
-    assert set(got) <= set(full)
-    total = sum(r["rows"] for r in got.values())
-    assert total <= sum(full.values())
-    for h, r in got.items():
-        assert r["rows"] <= full[h]
-    # late rows are a small share of the log, so almost everything is counted
-    assert total >= 0.9 * sum(full.values())
+    for final in (False, True):  # the second run restarts from the checkpoint
+        search_stream.hourly_metrics_stream(spark, log, str(tmp_path / "flush"), out, str(tmp_path / "ck"), final)
+    _hours_within_bounds(spark, duck, sf_dir, spark.read.schema(search_stream.HOURLY_SCHEMA).parquet(out).collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, duck, sf_dir, tmp_path):
+    for name in ("search_results", "landed_lines"):
+        _split_source(spark, sf_dir, name, str(tmp_path / f"{name}.parquet"), 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for folder in (sf_dir, str(tmp_path)):
+            _hours_within_bounds(spark, duck, sf_dir, search_stream.stream_hourly_metrics(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(feed_stream.feed_ingest_stream(spark, str(tmp_path)), duck, feed_stream.FEED_INGEST_STREAM_SQL)
 
 
 def test_click_tree_job_outputs(spark, sf_dir, tmp_path):

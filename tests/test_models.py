@@ -151,32 +151,32 @@ def test_best_trial_tie_break(spark):
     assert tuning.better((0.7, 2), (0.7, 3)) and not tuning.better((None, 1), (0.1, 9))
 
 
-def test_grid_resume_fits_only_unfinished(spark, sf_dir, tmp_path):
+def test_grid_resume_fits_only_unfinished(spark, sf_dir, tmp_path, monkeypatch):
     small = {"impurity": ["gini", "entropy"], "max_depth": [2, 3], "max_bins": [5, 10]}
     rows = mr._click_split(spark, sf_dir)
     train, val = rows.where("split = 'train'"), rows.where("split = 'validation'")
     state = str(tmp_path / "state")
-    first, _, _ = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state, stop_after=1)
-    assert first.count() == 2
-    calls = []
-    orig = tuning.depth_family
-
-    def counting(*a, **k):
-        calls.append((a[3], a[4]))
-        return orig(*a, **k)
-    tuning.depth_family = counting
-    try:
-        resumed, model, best = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state)
-    finally:
-        tuning.depth_family = orig
-    assert len(calls) == 3
-    assert resumed.count() == 8
-    assert [tuple(r) for r in resumed.orderBy("trial_id").select("impurity", "max_depth", "max_bins")
-            .collect()][:2] == [("gini", 2, 5), ("gini", 2, 10)]
+    first, _, _ = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state, stop_after=3)
+    assert first.count() == 3
+    fits = []
+    trial = tuning.tree_trial
+
+    def counted(*a, **k):
+        fits.append(a[2:5])
+        return trial(*a, **k)
+
+    monkeypatch.setattr(tuning, "tree_trial", counted)
+    resumed, model, best = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state)
+    assert len(fits) == 5 and resumed.count() == 8
+    again, loaded, same = tuning.tree_grid(spark, train, val, small, parallelism=2, state_dir=state)
+    assert len(fits) == 5 and same.trial_id == best.trial_id
+    assert tuning.validation_auc(tree.score(loaded, val)) == (best.auc_hard, best.auc_score)
+    grown, _, _ = tuning.tree_grid(spark, train, val, {**small, "max_depth": [2, 3, 4]}, parallelism=2, state_dir=state)
+    assert len(fits) == 9 and grown.count() == 12 and {f[1] for f in fits[5:]} == {4}
     full, _, best_full = tuning.tree_grid(spark, train, val, small, parallelism=2)
-    a = sorted((r["trial_id"], r["auc_hard"], r["auc_score"]) for r in resumed.collect())
-    b = sorted((r["trial_id"], r["auc_hard"], r["auc_score"]) for r in full.collect())
-    assert a == b and best.trial_id == best_full.trial_id and model is not None
+    a, b = (sorted((r["trial_id"], r["auc_hard"], r["auc_score"]) for r in t.collect()) for t in (again, full))
+    assert a == b and best.trial_id == best_full.trial_id
+    assert len({r["seconds"] for r in full.collect()}) == 8
     rows.unpersist()
 
 
@@ -195,7 +195,7 @@ def test_depth_family_equals_separate_fits(spark, sf_dir):
         depths = [3, 5, 10, 15]
         fam, _, _ = tuning.depth_family(spark, train, val, impurity, bins, depths)
         for d in depths:
-            hard, soft, _, _ = tuning.tree_trial(train, val, impurity, d, bins)
+            hard, soft = tuning.validation_auc(tree.score(tree.fit(train, impurity, d, bins), val))
             assert fam[d][0] == pytest.approx(hard, abs=1e-12)
             assert fam[d][1] == pytest.approx(soft, abs=1e-12)
     rows.unpersist()
