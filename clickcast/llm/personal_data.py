@@ -229,14 +229,16 @@ def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:
 
 
 def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[Span]]]:
-    """A small labelled table from texts: the lines with digits or at signs that
-    have the smallest hashes, ``LABELLED_ROWS`` at most, labelled by pattern.
+    """A small labelled table from texts, labelled by pattern: what surrounds the
+    first digit or at sign of a text, from the ``LABELLED_ROWS`` texts where the
+    hash of that part is smallest.
 
     Each phone number also occurs without its plus sign and without its country
     code, and each card number with other separators, under the same label, for the model to learn forms
     that the patterns miss."""
-    line = F.explode(F.regexp_extract_all(text, F.lit(r"(?:\S{1,60}\s){0,3}\S{0,60}[0-9@][^\n]{0,120}"), F.lit(0))).alias("line")
-    lines = docs.select(line).select("line", F.xxhash64("line").alias("draw")).distinct()
+    at = F.regexp_instr(text, F.lit("[0-9@]"))
+    part = F.substring(F.col(text), F.greatest(at - 100, F.lit(1)), F.lit(300))
+    lines = docs.where(at > 0).select(part.alias("line")).select("line", F.xxhash64("line").alias("draw")).distinct()
     rows = []
     for r in lines.orderBy("draw", "line").limit(LABELLED_ROWS).collect():
         spans = pattern_spans(r.line)
