@@ -43,11 +43,13 @@ from clickcast.llm.elias_fano import EliasFano
 from clickcast.session import written
 
 ORDER = 3
-RAREST = 2.0 ** -19
+RAREST = 2.0 ** -18
 #: Bits of a word number in a packed n-gram.
 WORD_BITS = 20
+#: Bytes of text in a block. Larger ones list fewer words twice, but need more memory.
+BLOCK_BYTES = 6_000_000
 #: Distinct n-grams that a task holds before it passes their counts on.
-HELD_GRAMS = 4_000_000
+HELD_GRAMS = 1_000_000
 #: Quantisation step of log10 probabilities: 1/2048, so 16 bits reach down to -32.
 STEP = 2048
 
@@ -177,7 +179,7 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
     each document its id, whether it is a training text (``used``), and its
     numbers (``packed``). Each text starts and ends with the empty word; the first is no token."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", BLOCK_BYTES):
             index: dict[bytes, int] = {b"": 0}
             numbers, ends = [], [0]
             for raw in column(batch, "text").cast(pa.binary()).to_pylist():
