@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.blocks import column, map_blocks
 
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Python's split() also cuts at these four, which are not white space here.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 
