@@ -23,7 +23,16 @@ from clickcast.session import committed
 
 
 def create(df: DataFrame, path: str, partition_col: str = "day") -> None:
-    df.write.partitionBy(partition_col).parquet(path)
+    """Write ``df`` as a table partitioned by ``partition_col``.
+
+    Each day's rows are brought together first, so the number of files follows
+    the size of the days, not the number of tasks. Adaptive execution splits a
+    day that is too large for one task and joins small ones."""
+    _by_day(df, partition_col).write.partitionBy(partition_col).parquet(path)
+
+
+def _by_day(df: DataFrame, partition_col: str) -> DataFrame:
+    return df.hint("rebalance", F.col(partition_col))
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str],
@@ -39,12 +48,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key_cols: list[str]
         current = current.where(F.col(partition_col).isin(days))
         kept = current.join(batch.select(*key_cols, partition_col), [*key_cols, partition_col],
                             "left_anti")
-        merged = kept.unionByName(batch.select(*columns))
-        merged.write.partitionBy(partition_col).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*columns).write.mode("overwrite") \
-            .partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        create(kept.unionByName(batch.select(*columns)), staging, partition_col)
+    staged = _by_day(spark.read.parquet(staging).select(*columns), partition_col)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_col).parquet(path)

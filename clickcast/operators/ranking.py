@@ -32,10 +32,11 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 def score_counts(df: DataFrame, score: str | Column, label: str | Column,
                  group_cols: list[str] | None = None,
-                 prediction: str | Column | None = None) -> DataFrame:
-    """Positives and negatives per (group, score), and with ``prediction``
-    also the confusion cells ``tp, fp, fn, tn``. A NULL score is kept as its
-    own value and ranks lowest."""
+                 prediction: str | Column | None = None,
+                 sums: dict[str, Column] | None = None) -> DataFrame:
+    """Positives and negatives per (group, score), with ``prediction`` also the
+    confusion cells ``tp, fp, fn, tn``, and the ``sums`` asked for by name. A
+    NULL score is kept as its own value and ranks lowest."""
     s = F.col(score) if isinstance(score, str) else score
     y = F.col(label) if isinstance(label, str) else label
     aggs = [F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")]
@@ -45,6 +46,7 @@ def score_counts(df: DataFrame, score: str | Column, label: str | Column,
                  F.count_if((p == 1) & (y == 0)).alias("fp"),
                  F.count_if((p == 0) & (y == 1)).alias("fn"),
                  F.count_if((p == 0) & (y == 0)).alias("tn")]
+    aggs += [F.sum(c).alias(name) for name, c in (sums or {}).items()]
     return df.groupBy(*(group_cols or []), s.cast("double").alias("score")).agg(*aggs)
 
 
@@ -53,12 +55,12 @@ CELLS = ["tp", "fp", "fn", "tn"]
 
 def auc_blocks(df: DataFrame, score: str | Column, label: str | Column,
                group_cols: list[str] | None = None, prediction: str | Column | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, sums: dict[str, Column] | None = None) -> DataFrame:
     """Per (group, range block): the block's own pair count ``_pairs``
     (positives times negatives ranked below them inside the block, ties
     half) and its totals. At most ``groups + partitions`` rows."""
     g = list(group_cols or [])
-    counts = score_counts(df, score, label, g, prediction)
+    counts = score_counts(df, score, label, g, prediction, sums)
     n = _partitions(df, partitions)
     order = F.col("score").asc_nulls_first()
     ranged = (counts.repartitionByRange(n, *[F.col(c) for c in g], order)
@@ -66,28 +68,35 @@ def auc_blocks(df: DataFrame, score: str | Column, label: str | Column,
     w = (Window.partitionBy(*g, "_pid").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    extra = [F.sum(c).alias(c) for c in CELLS] if prediction is not None else []
+    extra = [F.sum(c).alias(c) for c in [*(CELLS if prediction is not None else []), *(sums or {})]]
     return local.groupBy(*g, "_pid").agg(
         F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") * F.lit(0.5))).alias("_pairs"),
         F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), *extra)
 
 
 def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
-              group_cols: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+              group_cols: list[str] | None = None, partitions: int | None = None,
+              prediction: str | Column | None = None,
+              sums: dict[str, Column] | None = None) -> DataFrame:
     """Exact ROC area per group: ``group_cols..., rows, positives, negatives,
     auc`` (NULL when a class is absent). Rows whose label is neither 0 nor 1
-    are ignored."""
+    are ignored.
+
+    With ``prediction``, the confusion cells follow, then the totals of ``sums``
+    over all rows of the group, from the same pass."""
     g = list(group_cols or [])
-    blocks = auc_blocks(df, score, label, g, partitions=partitions)
+    more = [*(CELLS if prediction is not None else []), *(sums or {})]
+    blocks = auc_blocks(df, score, label, g, prediction, partitions, sums)
     wb = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(wb), F.lit(0)))
     out = blocks.groupBy(*g).agg(
         F.sum(F.col("_pairs") + F.col("_pos") * F.col("_neg_before")).alias("_pairs"),
-        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
+        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+        *[F.sum(c).alias(c) for c in more])
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*g, (F.col("positives") + F.col("negatives")).alias("rows"),
-                      "positives", "negatives", auc.alias("auc"))
+                      "positives", "negatives", auc.alias("auc"), *more)
 
 
 def auc_summary(df: DataFrame, score: str | Column, label: str | Column,
@@ -196,21 +205,20 @@ def dense_index(values: DataFrame, value_col: str) -> DataFrame:
 
 
 def first_n_by_file(rows: DataFrame, n: int, file_col: str = "file_name",
-                    line_col: str = "line_no", broadcast_limit: int = 100_000) -> DataFrame:
+                    line_col: str = "line_no", block_lines: int = 100_000) -> DataFrame:
     """The first ``n`` rows in (file, line) order, numbered from 1 as ``n``.
 
-    Rows are counted per file (a partial aggregate); running totals over the
-    files give each file's offset and show which files hold the first ``n``
-    rows. Only those files' rows are then numbered, with a window per file
-    (a file is bounded in size). No step sorts the whole table into one task,
-    whatever ``n`` is."""
-    per_file = (rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n")))
-    cum = running_totals(per_file, F.col(file_col).asc(), ["_n"])
-    needed = cum.where(F.col("_n_cum") - F.col("_n") < F.lit(n)).select(
-        file_col, (F.col("_n_cum") - F.col("_n")).alias("_off"))
-    k = needed.count()
-    side = F.broadcast(needed) if k <= broadcast_limit else needed
-    picked = rows.join(side, file_col)
-    w = Window.partitionBy(file_col).orderBy(line_col)
-    numbered = picked.withColumn("n", (F.col("_off") + F.row_number().over(w)).cast("long"))
-    return numbered.where(F.col("n") <= F.lit(n)).drop("_off")
+    Each file is cut into blocks of ``block_lines`` line numbers. Rows are
+    counted per block (a partial aggregate); running totals over the blocks
+    give each block's offset and show which blocks hold the first ``n`` rows.
+    Only those blocks' rows are then numbered, with a window per block, so one
+    large file spreads over many tasks like many small ones."""
+    blocks = rows.withColumn("_block", F.floor(F.col(line_col) / block_lines))
+    counts = blocks.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(counts, F.struct(file_col, "_block").asc(), ["_n"])
+    offset = F.col("_n_cum") - F.col("_n")
+    needed = cum.where(offset < n).select(file_col, "_block", offset.alias("_off"))
+    w = Window.partitionBy(file_col, "_block").orderBy(line_col)
+    numbered = blocks.join(needed, [file_col, "_block"]).withColumn(
+        "n", (F.col("_off") + F.row_number().over(w)).cast("long"))
+    return numbered.where(F.col("n") <= n).drop("_off", "_block")

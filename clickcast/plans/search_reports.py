@@ -21,9 +21,6 @@ from clickcast.operators.split import assign_splits
 from clickcast.sources.tables import (IMPRESSION_KEY, impressions, labelled_vectors as _lv,
                                       position_rule, position_score, table)
 
-# Catalog tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "search_results")
@@ -154,30 +151,22 @@ FROM c
 """
 
 
-def _small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a catalog table only when its row count is within the limit."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def destination_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per searched destination: counts, the rule's confusion cells and the
     exact ROC area of ``1 / position``. The destination key is heavily
-    skewed, so every statistic is a partial aggregate before its shuffle and
-    the catalog name is joined to the per-destination result, not to the
-    rows."""
+    skewed, so the rows are first counted per (destination, position); all
+    statistics come from those counts, and the catalog name is joined to the
+    per-destination result, not to the rows."""
     key = "srch_destination_id"
     r = rule_predictions(_log(spark, data_dir), [key, "booking_bool"])
-    counts = r.groupBy(key).agg(
-        *confusion_aggs(), F.sum("click_bool").cast("long").alias("clicks"),
-        F.sum("booking_bool").cast("long").alias("bookings"))
-    auc = ranking.exact_auc(r.withColumn("score", position_score()), "score", "click_bool", [key])
+    out = ranking.exact_auc(
+        r.withColumn("score", position_score()), "score", "label", [key], prediction="prediction",
+        sums={"n": F.lit(1), "clicks": F.col("click_bool"), "bookings": F.col("booking_bool")})
     names = table(spark, data_dir, "destinations").select(
         F.col("destination_id").alias(key), "destination_name")
-    out = (counts.join(auc.select(key, F.col("auc").alias("auc_score")), key, "left")
-           .join(_small_side(names), key, "left"))
-    return out.select(key, "destination_name", "rows", "clicks", "bookings",
-                      "tp", "fp", "fn", "tn", "auc_score")
+    return out.join(names, key, "left").select(
+        key, "destination_name", F.col("n").alias("rows"), "clicks", "bookings",
+        "tp", "fp", "fn", "tn", F.col("auc").alias("auc_score"))
 
 
 DESTINATION_METRICS_SQL = """

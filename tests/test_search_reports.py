@@ -129,6 +129,6 @@ def test_first_n_by_file_matches_sorting(spark):
     ordered = sorted(rows)
     for n in (1, 7, 20, len(rows), len(rows) + 10):
         got = [(r["n"], r["file_name"], r["line_no"])
-               for r in ranking.first_n_by_file(df, n).orderBy("n").collect()]
+               for r in ranking.first_n_by_file(df, n, block_lines=4).orderBy("n").collect()]
         want = [(i + 1, f, ln) for i, (f, ln) in enumerate(ordered[:n])]
         assert got == want
