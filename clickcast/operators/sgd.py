@@ -1,5 +1,5 @@
-"""Logistic regression without intercept, L2 penalty, by (mini-batch)
-gradient descent, as DataFrame aggregates.
+"""Logistic regression with an L2 penalty by (mini-batch) gradient descent,
+one pass over the training rows per iteration.
 
 Update rule for ``t = 1 .. T`` with penalty ``lam`` and step ``a``::
 
@@ -9,24 +9,31 @@ Update rule for ``t = 1 .. T`` with penalty ``lam`` and step ``a``::
     w  <- w (1 - e lam) - e g
     from the second update on, stop when ||w_new - w|| < tol * max(||w_new||, 1)
 
-Each iteration is one aggregate over the cached training rows: every task
-sums its rows' gradient contributions and the driver receives one small row
-(``d`` sums per model). Several models (different steps and fractions) are
+In each iteration every task multiplies its Arrow batches by the weights of all
+models and returns one row of gradient sums per model; Spark adds those rows up
+and the driver receives one small row per model. Several models (different steps and fractions) are
 advanced together in the same pass, so a grid of ``k`` trajectories costs
 ``T`` passes, not ``k * T``; models that only differ in their iteration
 count are prefixes of one trajectory.
+
+An intercept, where asked for, is the weight of a constant feature 1.0 that
+comes last; the penalty applies to it as to any other weight.
 """
 
 from __future__ import annotations
 
 import math
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.columns import log1p_exp, sigmoid, unit_hash
+from clickcast.functions.columns import sigmoid, unit_hash
 from clickcast.operators.scaler import Scaler
 from clickcast.session import work_root
 
@@ -38,7 +45,8 @@ SAMPLE_SEED = 42
 
 @dataclass
 class LinearModel:
-    """No-intercept logistic model on standardized features."""
+    """Logistic model on standardized features: one weight per feature, then
+    the intercept if one was fitted."""
 
     weights: list[float]
     scaler: Scaler
@@ -46,7 +54,7 @@ class LinearModel:
     params: dict = field(default_factory=dict)
 
     def margin(self, features: str | Column = "features") -> Column:
-        z = self.scaler.scaled_values(features)
+        z = [*self.scaler.scaled_values(features), F.lit(1.0)]
         terms = [F.lit(float(w)) * v for w, v in zip(self.weights, z)]
         out = terms[0]
         for t in terms[1:]:
@@ -63,7 +71,7 @@ class LinearModel:
 
     def weights_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(k + 1, n, float(w), int(self.iterations_run))
-                for k, (n, w) in enumerate(zip(self.scaler.names, self.weights))]
+                for k, (n, w) in enumerate(zip([*self.scaler.names, "intercept"], self.weights))]
         return spark.createDataFrame(
             rows, "feature_no int, feature string, weight double, iterations_run int")
 
@@ -92,13 +100,14 @@ class Trajectory:
     updates: int = 0
     stopped: bool = False
     history: list = field(default_factory=list)
+    clock: list[float] = field(default_factory=list)  # seconds from the start to each iteration's end
 
 
 def prepare(df: DataFrame, scaler: Scaler, key_cols: list[str],
-            features: str = "features", label: str = "label") -> DataFrame:
+            features: str = "features", label: str = "label", fit_intercept: bool = False) -> DataFrame:
     """Standardized training rows as scalar columns ``z0..`` plus ``y`` and
     a row hash for mini-batch draws, persisted for the iterations."""
-    z = scaler.scaled_values(features)
+    z = scaler.scaled_values(features) + [F.lit(1.0)] * fit_intercept
     prepared = df.select(*[v.alias(f"z{k}") for k, v in enumerate(z)],
                          F.col(label).cast("double").alias("y"),
                          F.xxhash64(*[F.col(c) for c in key_cols]).alias("_h"))
@@ -117,109 +126,61 @@ def _norm(v: list[float]) -> float:
     return math.sqrt(sum(x * x for x in v))
 
 
-def _state_table(spark: SparkSession, trajectories: list[Trajectory], active: list[int],
-                 t: int, d: int) -> DataFrame:
-    """Current weights, fraction and iteration of the active models, one row
-    per model: the only thing that changes between iterations."""
-    rows = [(i, t, float(trajectories[i].fraction), *[float(w) for w in trajectories[i].weights])
-            for i in active]
-    schema = "k int, t int, fraction double, " + ", ".join(f"w{j} double" for j in range(d))
-    return spark.createDataFrame(rows, schema)
-
-
-def gradient_sums(prepared: DataFrame, state: DataFrame, d: int, seed: int = SAMPLE_SEED,
-                  with_loss: bool = False) -> DataFrame:
-    """Per model ``k``: mini-batch size ``n``, gradient sums ``g0..`` and
-    (optionally) the mean log-loss of all rows at the current weights.
-
-    Every row is paired with every active model through an equi-join on the
-    model id against the small state table (broadcast; one row per model).
-    The state arrives as data, not literals, so the plan and its generated
-    code are the same in every iteration and compile once."""
-    zs = [F.col(f"z{j}") for j in range(d)]
-    y = F.col("y")
-    keyed = prepared.select(*zs, y, "_h", F.explode(F.col("_ks")).alias("k"))
-    joined = keyed.join(F.broadcast(state), "k", "inner")
-    m = sum((F.col(f"w{j}") * z for j, z in enumerate(zs)), F.lit(0.0))
-    step = joined.select("k", *zs, y, m.alias("m"),
-                         (unit_hash(F.col("_h"), F.col("t"), seed=seed) < F.col("fraction")).alias("b"))
-    step = step.select("k", *zs, y, "m", "b", (sigmoid("m") - y).alias("e"))
-    aggs = [F.count_if("b").alias("n")]
-    aggs += [F.sum(F.when(F.col("b"), F.col("e") * z)).alias(f"g{j}") for j, z in enumerate(zs)]
-    if with_loss:
-        aggs.append(F.avg(log1p_exp("m") - y * F.col("m")).alias("loss"))
-    return step.groupBy("k").agg(*aggs)
-
-
-def single_model_sums(prepared: DataFrame, tr: Trajectory, t: int, d: int,
-                      seed: int = SAMPLE_SEED, with_loss: bool = False) -> dict:
-    """The same sums as ``gradient_sums`` for one model, as a global
-    aggregate with the weights written into the expression: with one model
-    the generated code is small, so compiling it anew each iteration costs
-    less than a join."""
-    zs = [F.col(f"z{j}") for j in range(d)]
-    y = F.col("y")
-    m = sum((F.lit(float(w)) * z for w, z in zip(tr.weights, zs)), F.lit(0.0))
-    if tr.fraction >= 1.0:
-        b = F.lit(True)
-    else:
-        b = unit_hash(F.col("_h"), F.lit(int(t)), seed=seed) < F.lit(float(tr.fraction))
-    step = prepared.select(*zs, y, m.alias("m"), b.alias("b"))
-    step = step.select(*zs, y, "m", "b", (sigmoid("m") - y).alias("e"))
-    aggs = [F.count_if("b").alias("n")]
-    aggs += [F.sum(F.when(F.col("b"), F.col("e") * z)).alias(f"g{j}") for j, z in enumerate(zs)]
-    if with_loss:
-        aggs.append(F.avg(log1p_exp("m") - y * F.col("m")).alias("loss"))
-    return step.agg(*aggs).first().asDict()
-
-
-def run(prepared: DataFrame, d: int, trajectories: list[Trajectory],
-        reg: float = REG_PARAM, tol: float = TOLERANCE, seed: int = SAMPLE_SEED,
-        track_loss: bool = False) -> list[Trajectory]:
-    """Advance all trajectories together, one aggregate per iteration. The
-    aggregate's result is one row per model, so its final stage runs as a
-    single task."""
-    spark = prepared.sparkSession
-    prev_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        return _run(prepared, d, trajectories, reg, tol, seed, track_loss)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", prev_partitions)
-
-
-def _run(prepared: DataFrame, d: int, trajectories: list[Trajectory], reg: float, tol: float,
-         seed: int, track_loss: bool) -> list[Trajectory]:
-    spark = prepared.sparkSession
-    n_models = len(trajectories)
-    keyed = prepared.withColumn("_ks", F.array(*[F.lit(i) for i in range(n_models)]))
+def gradient_sums(prepared: DataFrame, models: dict[int, Trajectory], t: int,
+                  seed: int = SAMPLE_SEED) -> dict[int, dict]:
+    """Per model: mini-batch size ``n``, gradient sums ``g`` and the mean
+    log-loss of all rows, at the models' current weights."""
+    zs = [c for c in prepared.columns if c.startswith("z")]
+    weights = np.array([tr.weights for tr in models.values()])
+    fractions = np.array([[tr.fraction] for tr in models.values()])
+    ids = list(models)
+    names = ["n", "rows", "loss", *[f"g{j}" for j in range(len(zs))]]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(ids), len(names)))
+        for batch in batches:
+            *z, y, draw = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            x = np.array(z)
+            m = weights @ x
+            drawn = draw < fractions
+            error = np.where(drawn, 0.5 + 0.5 * np.tanh(0.5 * m) - y, 0.0)
+            total[:, 0] += drawn.sum(axis=1)
+            total[:, 1] += len(y)
+            total[:, 2] += (np.logaddexp(0.0, m) - y * m).sum(axis=1)
+            total[:, 3:] += error @ x.T
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), *map(pa.array, total.T.copy())],
+                                         names=["k", *names])
+
+    parts = prepared.select(*zs, "y", unit_hash("_h", F.lit(t), seed=seed).alias("draw")).mapInArrow(
+        sums, "k int, " + ", ".join(f"{c} double" for c in names))
+    rows = parts.groupBy("k").agg(*[F.sum(c).alias(c) for c in names]).collect()
+    return {r["k"]: {"n": r["n"], "g": list(r[4:]), "loss": r["loss"] / r["rows"] if r["rows"] else None}
+            for r in rows}
+
+
+def run(prepared: DataFrame, trajectories: list[Trajectory], reg: float = REG_PARAM,
+        tol: float = TOLERANCE, seed: int = SAMPLE_SEED, track_loss: bool = False) -> list[Trajectory]:
+    """Advance all trajectories together, one pass over ``prepared`` per
+    iteration. ``track_loss`` adds a last pass for the loss of the final
+    weights; the loss of earlier ones comes with the next iteration."""
+    start = time.perf_counter()
     for tr in trajectories:
-        tr.weights = [0.0] * d
-    t = 0
-    max_t = max(tr.iterations for tr in trajectories)
-    while True:
-        t += 1
-        active = [i for i, tr in enumerate(trajectories) if not tr.stopped and tr.iterations >= t]
-        if t > max_t or not active:
+        tr.weights = [0.0] * sum(c.startswith("z") for c in prepared.columns)
+    for t in range(1, max(tr.iterations for tr in trajectories) + 1):
+        active = {i: tr for i, tr in enumerate(trajectories) if not tr.stopped and tr.iterations >= t}
+        if not active:
             break
-        if len(active) == 1:
-            res = {active[0]: single_model_sums(prepared, trajectories[active[0]], t, d, seed,
-                                                track_loss)}
-        else:
-            state = _state_table(spark, trajectories, active, t, d)
-            res = {r["k"]: r for r in gradient_sums(keyed, state, d, seed, track_loss).collect()}
-        for i in active:
-            tr = trajectories[i]
-            r = res.get(i)
-            if track_loss and tr.history and r is not None:
+        found = gradient_sums(prepared, active, t, seed)
+        for i, tr in active.items():
+            r = found.get(i, {"n": 0, "loss": None})
+            if tr.history and tr.history[-1]["loss"] is None:
                 tr.history[-1]["loss"] = r["loss"]
             tr.iterations_run = t
-            if r is None or not r["n"]:
+            tr.clock.append(time.perf_counter() - start)
+            if not r["n"]:
                 continue
-            n = r["n"]
-            g = [r[f"g{j}"] / n for j in range(d)]
             eta = tr.step / math.sqrt(t)
-            new = [w * (1.0 - eta * reg) - eta * gj for w, gj in zip(tr.weights, g)]
+            new = [w * (1.0 - eta * reg) - eta * g / r["n"] for w, g in zip(tr.weights, r["g"])]
             change = _norm([a - b for a, b in zip(new, tr.weights)])
             tr.weights = new
             tr.updates += 1
@@ -227,13 +188,9 @@ def _run(prepared: DataFrame, d: int, trajectories: list[Trajectory], reg: float
             if tr.early_stop and tr.updates >= 2 and change < tol * max(_norm(new), 1.0):
                 tr.stopped = True
     if track_loss:
-        pending = [i for i, tr in enumerate(trajectories)
-                   if tr.history and tr.history[-1]["loss"] is None]
-        if pending:
-            state = _state_table(spark, trajectories, pending, t, d)
-            res = {r["k"]: r for r in gradient_sums(keyed, state, d, seed, True).collect()}
-            for i in pending:
-                trajectories[i].history[-1]["loss"] = res[i]["loss"]
+        pending = {i: tr for i, tr in enumerate(trajectories) if tr.history}
+        for i, r in gradient_sums(prepared, pending, 0, seed).items() if pending else ():
+            pending[i].history[-1]["loss"] = r["loss"]
     return trajectories
 
 
@@ -252,11 +209,11 @@ def weights_at(tr: Trajectory, iterations: int) -> tuple[list[float], int]:
 
 def train(df: DataFrame, scaler: Scaler, key_cols: list[str], iterations: int = 25,
           step: float = 10.0, fraction: float = 1.0, early_stop: bool = True,
-          features: str = "features", label: str = "label", seed: int = SAMPLE_SEED) -> LinearModel:
-    prepared = prepare(df, scaler, key_cols, features, label)
+          features: str = "features", label: str = "label", seed: int = SAMPLE_SEED,
+          fit_intercept: bool = False) -> LinearModel:
+    prepared = prepare(df, scaler, key_cols, features, label, fit_intercept)
     try:
-        tr = run(prepared, len(scaler.names), [Trajectory(step, fraction, iterations, early_stop)],
-                 seed=seed)[0]
+        tr = run(prepared, [Trajectory(step, fraction, iterations, early_stop)], seed=seed)[0]
     finally:
         prepared.unpersist()
     return LinearModel(tr.weights, scaler, tr.iterations_run,

@@ -128,42 +128,6 @@ def nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str
     return out
 
 
-def truncated_leaves(node_list: list[Node], depths: list[int]) -> list[tuple]:
-    """For each leaf (by preorder leaf index, as ``leafCol`` numbers them)
-    and each depth limit ``d``: the prediction and class-1 share of the leaf
-    a tree grown only to depth ``d`` would put its rows in.
-
-    Growth is level by level and a node's split does not depend on the
-    depth limit, so the shallower tree is this one cut at depth ``d``, then
-    pruned the way the trainer prunes: bottom-up, a node whose two children
-    are leaves of the same class becomes a leaf itself."""
-    by_id = {n.node_id: n for n in node_list}
-    leaves = sorted((n for n in node_list if n.is_leaf), key=lambda n: n.node_id)
-    out = []
-    for d in depths:
-        acts_as_leaf: dict[int, bool] = {}
-
-        def is_leaf(n: Node) -> bool:
-            if n.node_id in acts_as_leaf:
-                return acts_as_leaf[n.node_id]
-            if n.is_leaf or n.depth >= d:
-                res = True
-            else:
-                left, right = by_id[n.left], by_id[n.right]
-                res = is_leaf(left) and is_leaf(right) and left.prediction == right.prediction
-            acts_as_leaf[n.node_id] = res
-            return res
-
-        for idx, leaf in enumerate(leaves):
-            path = [leaf]
-            while path[-1].parent_id is not None:
-                path.append(by_id[path[-1].parent_id])
-            n = next(x for x in reversed(path) if is_leaf(x))
-            share = n.positives / n.rows if n.rows else 0.0
-            out.append((float(idx), int(d), float(n.prediction), float(share)))
-    return out
-
-
 def nodes_frame(spark: SparkSession, node_list: list[Node]) -> DataFrame:
     rows = [(n.node_id, n.parent_id, n.depth, n.is_leaf, n.feature_no, n.threshold,
              n.rows, n.positives, n.prediction) for n in node_list]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree
-from clickcast.session import committed, fresh_path
+from clickcast.session import committed
 
 # Grid axes, first axis outermost: trial ids follow this order.
 TREE_GRID = {
@@ -114,41 +114,6 @@ def best_trial(trials: DataFrame, auc: str = "auc_hard") -> DataFrame:
     return trials.orderBy(F.col(auc).desc_nulls_last(), F.col("trial_id").asc()).limit(1)
 
 
-def depth_family(spark: SparkSession, train: DataFrame, validation: DataFrame, impurity: str,
-                 max_bins: int, depths: list[int], seed: int = tree.TREE_SEED):
-    """Validation AUCs of trees that differ only in depth, from one fit at
-    the largest depth: each validation row's leaf is mapped to the node
-    where a shallower tree would stop (see ``tree.truncated_leaves``), and
-    all depths are scored in one grouped pass. Returns ``({depth: (auc_hard,
-    auc_score, seconds)}, model at the largest depth, its depth)``."""
-    t0 = time.perf_counter()
-    top = max(depths)
-    model = tree.fit(train, impurity, top, max_bins, seed)
-    path = fresh_path(spark, "tree_family")
-    model.write().save(path)
-    node_list = tree.nodes(spark, model, path)
-    fit_secs = time.perf_counter() - t0
-    table = spark.createDataFrame(tree.truncated_leaves(node_list, depths),
-                                  "_leaf double, depth int, prediction double, probability double")
-    leaves = model.copy().setLeafCol("_leaf").transform(
-        validation.drop("prediction", "probability", "rawPrediction"))
-    scored = leaves.select("_leaf", "y").join(F.broadcast(table), "_leaf")
-    t1 = time.perf_counter()
-    res = ranking.auc_summary(scored, "probability", "y", ["depth"], prediction="prediction")
-    eval_secs = time.perf_counter() - t1
-    out = {}
-    for d in depths:
-        a = res.get((d,))
-        if a is None:
-            out[d] = (None, None, fit_secs / len(depths) + eval_secs / len(depths))
-            continue
-        tpr = a["tp"] / (a["tp"] + a["fn"]) if a["tp"] + a["fn"] else None
-        tnr = a["tn"] / (a["tn"] + a["fp"]) if a["tn"] + a["fp"] else None
-        hard = (tpr + tnr) / 2 if tpr is not None and tnr is not None else None
-        out[d] = (hard, a["auc"], (fit_secs + eval_secs) / len(depths))
-    return out, model, top
-
-
 def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
               grid: dict | None = None, parallelism: int = 8, state_dir: str | None = None,
               stop_after: int | None = None, seed: int = tree.TREE_SEED):
@@ -226,8 +191,8 @@ def linear_summaries(validation: DataFrame, scaler, weight_sets: list[list[float
     ROC area of the margin for several linear models on the same rows, in
     one pass; see ``linear_validation``."""
     spark = validation.sparkSession
-    d = len(scaler.names)
-    z = scaler.scaled_values("features")
+    d = len(weight_sets[0])
+    z = [*scaler.scaled_values("features"), F.lit(1.0)][:d]
     rows = validation.select(*[v.alias(f"z{j}") for j, v in enumerate(z)],
                              F.col(label).cast("double").alias("y"),
                              F.explode(F.array(*[F.lit(i) for i in range(len(weight_sets))])).alias("k"))
@@ -248,9 +213,12 @@ def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[floa
     one pass: rows are paired with every model id, the weights come from a
     small broadcast table joined on that id, and one grouped summary gives
     every model's confusion cells and exact ROC area (of the margin, which
-    orders rows exactly as the probability does)."""
+    orders rows exactly as the probability does). Equal models, such as those
+    that stopped early at the same point, are evaluated once."""
+    distinct = list(dict.fromkeys(map(tuple, weight_sets)))
+    found = dict(zip(distinct, linear_summaries(validation, scaler, distinct, label)))
     out = []
-    for a in linear_summaries(validation, scaler, weight_sets, label):
+    for a in (found[tuple(w)] for w in weight_sets):
         if a is None:
             out.append((None, None))
             continue
@@ -265,22 +233,24 @@ def sgd_trials(prepared_train: DataFrame, validation: DataFrame, scaler, setting
                seed: int = sgd.SAMPLE_SEED):
     """Run SGD for a list of settings, sharing one trajectory among settings
     that differ only in iteration count, and measure validation AUCs of all
-    settings in one pass. Returns one dict per setting with its model."""
-    d = len(scaler.names)
+    settings in one pass. Returns one dict per setting with its model; its
+    seconds run from the start of training to the setting's last iteration,
+    plus the validation pass."""
     groups = {}
     for s in settings:
         groups.setdefault((float(s["step"]), float(s["fraction"])), []).append(s)
     trajs = {k: sgd.Trajectory(k[0], k[1], max(int(s["iterations"]) for s in v))
              for k, v in groups.items()}
-    t0 = time.perf_counter()
-    sgd.run(prepared_train, d, list(trajs.values()), seed=seed)
-    models = []
+    sgd.run(prepared_train, list(trajs.values()), seed=seed)
+    models, fit_seconds = [], []
     for s in settings:
         tr = trajs[(float(s["step"]), float(s["fraction"]))]
         w, ran = sgd.weights_at(tr, int(s["iterations"]))
         models.append(sgd.LinearModel(w, scaler, ran, dict(s)))
+        fit_seconds.append(tr.clock[ran - 1])
+    start = time.perf_counter()
     aucs = linear_validation(validation, scaler, [m.weights for m in models])
-    per_trial = (time.perf_counter() - t0) / max(1, len(settings))
+    validated = time.perf_counter() - start
     return [{**s, "iterations_run": m.iterations_run, "auc_hard": h, "auc_score": a,
-             "seconds": per_trial, "model": m}
-            for s, m, (h, a) in zip(settings, models, aucs)]
+             "seconds": fitted + validated, "model": m}
+            for s, m, fitted, (h, a) in zip(settings, models, fit_seconds, aucs)]

@@ -146,7 +146,7 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
 
 
 def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str = "default",
-            out: str | None = None, seed: int = SPLIT_SEED) -> JobResult:
+            out: str | None = None, seed: int = SPLIT_SEED, fit_intercept: bool = False) -> JobResult:
     """SGD logistic job on features standardized with train-only statistics.
     ``mode`` is ``default`` (25 iterations, step 10, fraction 0.5), ``grid``
     (36 settings) or ``sweep`` (the three one-parameter sweeps)."""
@@ -158,7 +158,7 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
         train = rows.where(F.col("split") == "train")
         validation = rows.where(F.col("split") == "validation")
         scaler = fit_scaler(train, data.names)
-        prepared = sgd.prepare(train, scaler, KEY)
+        prepared = sgd.prepare(train, scaler, KEY, fit_intercept=fit_intercept)
         try:
             if mode == "sweep":
                 # All sweep settings share one run: six distinct trajectories.
@@ -186,8 +186,7 @@ def sgd_job(spark: SparkSession, data_dir: str, kind: str = "booking", mode: str
                 model = best[0]["model"]
             else:
                 s = tuning.SGD_DEFAULT
-                tr = sgd.run(prepared, len(scaler.names),
-                             [sgd.Trajectory(s["step"], s["fraction"], s["iterations"])])[0]
+                tr = sgd.run(prepared, [sgd.Trajectory(s["step"], s["fraction"], s["iterations"])])[0]
                 model = sgd.LinearModel(tr.weights, scaler, tr.iterations_run, dict(s))
         finally:
             prepared.unpersist()
@@ -223,12 +222,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", required=True, help="output folder")
     ap.add_argument("--kind", choices=["click", "booking"], default=None)
     ap.add_argument("--mode", choices=["default", "grid", "sweep"], default="default")
+    ap.add_argument("--intercept", action="store_true", help="fit an intercept (sgd only)")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
     if args.model == "tree":
         res = tree_job(spark, args.data, args.kind or "click", args.mode, args.out)
     else:
-        res = sgd_job(spark, args.data, args.kind or "booking", args.mode, args.out)
+        res = sgd_job(spark, args.data, args.kind or "booking", args.mode, args.out,
+                      fit_intercept=args.intercept)
     (res.metrics if res.metrics is not None else res.table).show(truncate=False)
 
 

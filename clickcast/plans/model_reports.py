@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.operators import ranking, sgd, tree, tuning
+from clickcast.operators import merge, ranking, sgd, tree, tuning
 from clickcast.operators.scaler import Scaler, fit_scaler
 from clickcast.operators.split import assign_splits
 from clickcast.plans import exports
@@ -189,8 +189,7 @@ def sgd_iteration_trace(spark: SparkSession, data_dir: str, iterations: int = 10
     scaler = fit_scaler(rows, BOOKING.feature_names)
     prepared = sgd.prepare(rows, scaler, KEY)
     try:
-        tr = sgd.run(prepared, len(scaler.names),
-                     [sgd.Trajectory(step, 1.0, iterations, early_stop=False)], track_loss=True)[0]
+        tr = sgd.run(prepared, [sgd.Trajectory(step, 1.0, iterations, early_stop=False)], track_loss=True)[0]
     finally:
         prepared.unpersist()
     out = [(h["t"], h["weights"], h["norm_change"], h["loss"]) for h in tr.history]
@@ -207,7 +206,7 @@ def sgd_full_batch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         steps = sorted({p["step"] for p in points})
         trajs = {s: sgd.Trajectory(s, 1.0, max(p["iterations"] for p in points)) for s in steps}
-        sgd.run(prepared, len(scaler.names), list(trajs.values()))
+        sgd.run(prepared, list(trajs.values()))
     finally:
         prepared.unpersist()
     fitted = [sgd.weights_at(trajs[p["step"]], p["iterations"]) for p in points]
@@ -292,7 +291,9 @@ def tree_stump_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best single gini split over all valid click training lines."""
     rows = materialize(_rows(spark, data_dir, "click_train"))
     best = tree.best_stump(rows, len(CLICK.feature_fields))
-    return spark.createDataFrame(best.collect(), best.schema)
+    found = spark.createDataFrame(best.collect(), best.schema)
+    rows.unpersist()
+    return found
 
 
 def tree_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,13 +384,15 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split of the valid click training lines: the ranking rule's
     confusion counts, ``auc_hard`` and the exact ROC area of ``1/position``
     (a ``?`` position reads 0 and scores lowest)."""
-    rows = feed_data(spark, data_dir, "click").labelled.where(F.col("split") != "score")
+    data = feed_data(spark, data_dir, "click")
+    rows = data.labelled.where(F.col("split") != "score")
     pos = F.col("features")[0]
     scored = rows.select(
         "split", "label",
         F.when(pos <= 3, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
         F.when(pos != 0, F.lit(1.0) / pos).alias("probability"))
     res = ranking.auc_summary(scored, "probability", "label", ["split"], prediction="prediction")
+    data.parsed.unpersist()
     out = []
     for (name,), a in res.items():
         tpr = a["tp"] / (a["tp"] + a["fn"]) if a["tp"] + a["fn"] else None
@@ -479,7 +482,7 @@ def batch_scoring_job(spark: SparkSession, data_dir: str, model_path: str | None
     model = DecisionTreeClassificationModel.load(model_path)
     preds = score_search_log(table(spark, data_dir, "search_results"), model)
     out = out or fresh_path(spark, "batch_predictions")
-    preds.write.partitionBy("day").parquet(out)
+    merge.create(preds, out)
     return spark.read.parquet(out).select(*IMPRESSION_KEY, "day", "prediction", "probability",
                                           "click_bool")
 

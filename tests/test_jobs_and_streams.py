@@ -192,6 +192,20 @@ def test_sgd_sweep_table(spark, sf_dir):
     rows = res.table.collect()
     assert len(rows) == 12 and all(r["seconds"] > 0 for r in rows)
     assert {(r["param"], r["value"]) for r in rows} >= {("iterations", "5"), ("fraction", "0.5")}
+    seconds = [r["seconds"] for r in rows if r["param"] == "iterations"]
+    assert seconds == sorted(seconds) and seconds[0] < seconds[1]  # later ones may have stopped early
+
+
+def test_batch_scoring_writes_few_files_a_day(spark, sf_dir, tmp_path):
+    model, path, rows = mr.default_click_tree(spark, sf_dir)
+    rows.unpersist()
+    out = str(tmp_path / "scores")
+    got = mr.batch_scoring_job(spark, sf_dir, path, out)
+    want = mr.score_search_log(spark.read.parquet(f"{sf_dir}/search_results.parquet"), model)
+    assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == want.count()
+    files = [len([f for f in os.listdir(f"{out}/{d}") if f.endswith(".parquet")])
+             for d in os.listdir(out) if d.startswith("day=")]
+    assert len(files) > 1 and max(files) == 1
 
 
 def test_merge_rerun_after_staging_reuses_staged_days(spark, tmp_path):

@@ -91,14 +91,46 @@ def test_shared_trajectories_equal_single_runs(spark, sf_dir):
     rows = mr._rows(spark, sf_dir, "booking_train")
     sc = fit_scaler(rows, BOOKING.feature_names)
     prepared = sgd.prepare(rows, sc, ["file_name", "line_no"])
-    together = sgd.run(prepared, 10, [sgd.Trajectory(10.0, 1.0, 8), sgd.Trajectory(20.0, 0.5, 8)])
-    alone = sgd.run(prepared, 10, [sgd.Trajectory(20.0, 0.5, 8)])
+    together = sgd.run(prepared, [sgd.Trajectory(10.0, 1.0, 8), sgd.Trajectory(20.0, 0.5, 8)])
+    alone = sgd.run(prepared, [sgd.Trajectory(20.0, 0.5, 8)])
     assert np.allclose(together[1].weights, alone[0].weights, atol=1e-12)
     w5, ran = sgd.weights_at(together[0], 5)
-    five = sgd.run(prepared, 10, [sgd.Trajectory(10.0, 1.0, 5)])[0]
+    five = sgd.run(prepared, [sgd.Trajectory(10.0, 1.0, 5)])[0]
     assert ran == five.iterations_run and np.allclose(w5, five.weights, atol=1e-12)
 
 
+def test_sgd_intercept(spark, sf_dir, tmp_path):
+    z, y = _booking_numpy(spark, sf_dir)
+    want, _ = _numpy_sgd(np.column_stack([z, np.ones(len(y))]), y, 6, 10.0)
+    rows = mr._rows(spark, sf_dir, "booking_train")
+    model = sgd.train(rows, fit_scaler(rows, BOOKING.feature_names), ["file_name", "line_no"], 6, fit_intercept=True)
+    assert np.allclose(model.weights, want, atol=1e-9)
+    model.save(spark, str(tmp_path / "m"))
+    again = sgd.LinearModel.load(spark, str(tmp_path / "m"))
+    margins = [r["margin"] for r in again.transform(rows).select("margin").collect()]
+    assert np.allclose(sorted(margins), np.sort(np.column_stack([z, np.ones(len(y))]) @ want), atol=1e-8)
+
+
+def test_sgd_grid_trials_equal_single_fits(spark, sf_dir):
+    trials = mr.sgd_grid_trials(spark, sf_dir).orderBy("trial_id").collect()
+    assert [(r["iterations"], r["step"], r["fraction"]) for r in trials] == [
+        tuple(p.values()) for p in tuning.grid_points(tuning.SGD_GRID)]
+    assert all(r["iterations_run"] <= r["iterations"] and r["seconds"] > 0 for r in trials)
+    one = trials[13]
+    alone = mr.trial(spark, sf_dir, "sgd", (one["iterations"], one["step"], one["fraction"])).first()
+    assert alone["auc_hard"] == pytest.approx(one["auc_hard"], abs=1e-9)
+    assert alone["auc_score"] == pytest.approx(one["auc_score"], abs=1e-9)
+
+
+def test_train_scaler_uses_train_rows_only(spark, sf_dir):
+    from clickcast.operators.split import assign_splits
+    rows = assign_splits(mr._rows(spark, sf_dir, "booking_train"), mr.KEY, seed=mr.SPLIT_SEED)
+    x = np.array([r["features"] for r in rows.where("split = 'train'").collect()])
+    got = sorted(mr.train_scaler_fit(spark, sf_dir).collect(), key=lambda r: r["feature_no"])
+    assert np.allclose([r["mean"] for r in got], x.mean(axis=0))
+    assert np.allclose([r["std"] for r in got], x.std(axis=0, ddof=1))
+
+
 def test_logistic_score_uses_training_scaler(spark, sf_dir):
     out = mr.logistic_score(spark, sf_dir).collect()
     for r in out[:50]:
@@ -188,19 +220,6 @@ def test_holdout_report_counts(spark, sf_dir):
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["rows"]
 
 
-def test_depth_family_equals_separate_fits(spark, sf_dir):
-    rows = mr._click_split(spark, sf_dir)
-    train, val = rows.where("split = 'train'"), rows.where("split = 'validation'")
-    for impurity, bins in (("entropy", 10), ("gini", 50)):
-        depths = [3, 5, 10, 15]
-        fam, _, _ = tuning.depth_family(spark, train, val, impurity, bins, depths)
-        for d in depths:
-            hard, soft = tuning.validation_auc(tree.score(tree.fit(train, impurity, d, bins), val))
-            assert fam[d][0] == pytest.approx(hard, abs=1e-12)
-            assert fam[d][1] == pytest.approx(soft, abs=1e-12)
-    rows.unpersist()
-
-
 def test_approx_feature_quantiles_rank_error(spark, sf_dir):
     out = mr.approx_feature_quantiles(spark, sf_dir).collect()
     feats = np.array([r["features"] for r in mr._rows(spark, sf_dir, "click_train").collect()])
