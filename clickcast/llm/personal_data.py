@@ -230,29 +230,31 @@ def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:
 
 def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[Span]]]:
     """A small labelled table from texts, labelled by pattern: what surrounds the
-    first digit or at sign of a text, from the ``LABELLED_ROWS`` texts where the
-    hash of that part is smallest.
+    first digit or at sign of a text. The hash of that part deals it to one of
+    ``LABELLED_ROWS`` buckets, and each bucket keeps the part with the smallest
+    hash, so the table has at most that many rows whatever the number of texts.
 
     Each phone number also occurs without its plus sign and without its country
     code, and each card number with other separators, under the same label, for the model to learn forms
     that the patterns miss."""
     at = F.regexp_instr(text, F.lit("[0-9@]"))
     part = F.substring(F.col(text), F.greatest(at - 100, F.lit(1)), F.lit(300))
-    lines = docs.where(at > 0).select(part.alias("line")).select("line", F.xxhash64("line").alias("draw")).distinct()
+    lines = docs.where(at > 0).select(part.alias("line")).select(F.xxhash64("line").alias("draw"), "line")
+    drawn = lines.groupBy(F.pmod("draw", F.lit(LABELLED_ROWS)).alias("bucket")).agg(F.min(F.struct("draw", "line")).alias("least"))
     rows = []
-    for r in lines.orderBy("draw", "line").limit(LABELLED_ROWS).collect():
-        spans = pattern_spans(r.line)
-        rows.append((r.line, spans))
+    for _, line in sorted(least for _, least in drawn.collect()):
+        spans = pattern_spans(line)
+        rows.append((line, spans))
         for kind, a, b in spans:
             if kind == 3:
-                code = re.match(r"[+][0-9]+[ .-]?", r.line[a:b]).end()
+                code = re.match(r"[+][0-9]+[ .-]?", line[a:b]).end()
                 for cut in {1, code}:
-                    if right_digits("phone", r.line[a + cut:b]):
-                        rows.append((r.line[:a] + r.line[a + cut:], [(3, a, b - cut)]))
+                    if right_digits("phone", line[a + cut:b]):
+                        rows.append((line[:a] + line[a + cut:], [(3, a, b - cut)]))
             if kind == 2:
-                digits = re.sub("[^0-9]", "", r.line[a:b])
+                digits = re.sub("[^0-9]", "", line[a:b])
                 other = ".".join(digits[k:k + 4] for k in range(0, len(digits), 4))
-                rows.append((r.line[:a] + other + r.line[b:], [(2, a, a + len(other))]))
+                rows.append((line[:a] + other + line[b:], [(2, a, a + len(other))]))
     return rows
 
 
