@@ -22,7 +22,8 @@ def components(links: DataFrame) -> DataFrame:
     then its smaller ones, are hung on the smallest node of its neighbourhood.
     Each step keeps the components and at most as many links as before, and the
     number of steps grows with the logarithm of the longest path."""
-    links = cut(star(links.select("src", "dst"), larger=False))
+    links = cut(links.select("src", "dst"))  # a step reads them more than once
+    links = cut(star(links, larger=False))
     before, now = None, signature(links)
     while now != before:
         links = cut(star(star(links, larger=True), larger=False))
