@@ -18,9 +18,11 @@ from clickcast.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents in no recognisable language: those without any letter."""
+    """Drop the documents in no recognisable language: those without any letter.
+
+    Without labelled documents no language is known, and all texts with a letter stay."""
     found = language.identify(docs, docs.where(remainder("doc_id", 4) != 2))
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    return found.where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

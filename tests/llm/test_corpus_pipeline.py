@@ -23,3 +23,9 @@ def test_stages_keep_clean_documents_and_drop_planted_ones(spark, tmp_path):
     coded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in coded} == set(texts)
     assert all(r.n_tokens == len(r.ids) > 0 for r in coded)
+
+
+def test_texts_without_a_language_label_are_kept(spark):
+    texts = ["plain words", "\u6f22\u5b57", "12 a", "123 ...", "", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
