@@ -11,6 +11,10 @@ The tree is never built in one place: each page adds (host, path, content hash)
 rows, Spark sums them, and only the paths to cut go back to the pages. A path
 is judged by entropy from ``LEAST_PAGES`` pages of its host on.
 
+Layout classes often name what is beside the article (``has-sidebar``), and some
+pages lie in one form. So a marked element is only cut if it is not the frame of
+the article or of nearly all text.
+
 The text is a page's blocks in order, joined by two line ends; white space
 within a block is one space, and character references are decoded.
 
@@ -51,9 +55,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 #: Elements that end an open one of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Elements and marks (words of class, id and role) that are not part of an article.
-ASIDE = set("nav header footer aside form script style head title noscript iframe template textarea button select menu "
-            "dialog svg canvas object audio video".split())
+#: Elements that never hold an article's text.
+UNSEEN = set("script style head title noscript iframe template textarea button select svg canvas object audio video".split())
+#: Elements, and marks (words of class, id and role), that speak against an article.
+ASIDE = set("nav header footer aside menu dialog".split())
 ASIDE_MARKS = set("ad ads advert advertisement adsense banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "consent disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo promoted promotion related search share sharing sidebar signup social "
@@ -61,38 +66,85 @@ ASIDE_MARKS = set("ad ads advert advertisement adsense banner breadcrumb breadcr
 CONTENT = {"article", "main"}
 #: A header in an article holds its title.
 IN_ARTICLE = {"header"}
+#: What an element states by its tag or marks; between none and full importance, what it holds decides.
+BY_TAG, BY_MARK = 0.1, 0.2
+#: Share of the text from which a marked element is the frame of the page and no part beside the article.
+FRAME = 0.8
 
 
 def purpose(tag: str, attributes: str, inside: bool) -> float | None:
     """Importance that an element states by itself, if it does."""
-    if tag in ASIDE and not (inside and tag in IN_ARTICLE):
+    if tag in UNSEEN or attributes and HIDDEN.search(attributes):
         return 0.0
-    if attributes:
+    if tag in CONTENT:
+        return 1.0
+    if tag in ASIDE and not (inside and tag in IN_ARTICLE):
+        return BY_TAG
+    if tag == "form":
+        return BY_MARK
+    if attributes and tag != "body":
         marks = {w for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-        if tag not in CONTENT and tag != "body" and marks & ASIDE_MARKS and not (inside and marks & IN_ARTICLE):
-            return 0.0
-        if HIDDEN.search(attributes):
-            return 0.0
-    return 1.0 if tag in CONTENT else None
-
-
-def blocks_of(page: str) -> Iterator[tuple[str, float | None, str]]:
+        if marks & ASIDE_MARKS and not (inside and marks & IN_ARTICLE):
+            return BY_MARK
+    return None
+
+
+class Part:
+    """An element that states its importance, or the whole page."""
+
+    def __init__(self, around: Part | None, stated: float | None):
+        self.around, self.stated = around, stated
+        self.size = 0
+        self.inside = stated == 1 or around is not None and around.inside
+        self.marks = (around.marks if around else 0) + (stated in (BY_TAG, BY_MARK))
+        #: The article or page that a marked element is a part of.
+        self.whole: Part = self if around is None or stated == 1 else around.whole
+        self.frame = self.cut = False
+
+
+def judge(parts: list[Part]) -> None:
+    """Find the parts to cut. Marked elements around the articles with the fewest
+    marks are frames; so are those that hold nearly all text of an article, or of
+    a page without one."""
+    for part in reversed(parts[1:]):
+        part.around.size += part.size
+    articles = [p for p in parts if p.stated == 1 and p.size]
+    fewest = min((p.marks for p in articles), default=0)
+    for part in articles:
+        around = part.around if part.marks == fewest else None
+        while around and not around.frame:
+            around.frame = True
+            around = around.around
+    for part in parts[1:]:
+        if part.stated == BY_MARK and (part.whole.stated == 1 or not articles):
+            part.frame |= part.size >= FRAME * part.whole.size
+        part.cut = part.around.cut or part.stated != 1 and not part.frame
+
+
+def blocks_of(page: str) -> list[tuple[str, float | None, str]]:
     """Text blocks of a page in order: element path, stated importance, text.
 
     Elements stated to be no content are left out with all that they hold."""
-    stack: list[tuple[str, str, float | None]] = [("", "", None)]
+    whole = Part(None, None)
+    parts_of_page, found = [whole], []
+    #: Tag, path and part of each open element; no part: what it holds is left out.
+    stack: list[tuple[str, str, Part | None]] = [("", "", whole)]
     parts: list[str] = []
     at, size = 0, len(page)
 
-    def block() -> Iterator[tuple[str, float | None, str]]:
+    def block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], stack[-1][2], text
+            stack[-1][2].size += len(text)
+            found.append((stack[-1][1], stack[-1][2], text))
+
+    def stated_by(tag: str, attributes: str) -> float | None:
+        return purpose(tag, attributes, stack[-1][2].inside) if stack[-1][2] else 0.0
 
     while at < size:
         m = MARKUP.search(page, at)
-        if stack[-1][2] != 0:
+        if stack[-1][2]:
             parts.append(page[at:m.start() if m else size])
         if not m:
             break
@@ -102,19 +154,19 @@ def blocks_of(page: str) -> Iterator[tuple[str, float | None, str]]:
         rest = ATTRIBUTES.match(page, at, at + ATTRIBUTES_LENGTH)
         end = rest.end() if rest else page.find(">", at) + 1
         if not end:  # a "<" that opens no element
-            if stack[-1][2] != 0:
+            if stack[-1][2]:
                 parts.append(m[0])
             continue
         tag, closing, attributes = m[2].lower(), m[1], page[at:end - 1]
         at = end
         around = stack[-1][2]
-        stated = around if around == 0 or closing else purpose(tag, attributes, around == 1)
-        if tag in INLINE and (closing and all(tag != e[0] for e in stack[-1:]) or not closing and stated != 0 or tag in VOID):
-            if tag == "br" and around != 0:
+        stated = None if closing else stated_by(tag, attributes)
+        if tag in INLINE and (closing and tag != stack[-1][0] or not closing and stated is None or tag in VOID):
+            if tag == "br" and around:
                 parts.append(" ")
             continue
-        if around != 0 and tag not in INLINE:
-            yield from block()
+        if around and tag not in INLINE:
+            block()
         if closing:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
@@ -125,12 +177,18 @@ def blocks_of(page: str) -> Iterator[tuple[str, float | None, str]]:
         elif tag not in VOID:
             if stack[-1][0] in CLOSES.get(tag, ()):
                 stack.pop()
-                around = stack[-1][2]
-                stated = around if around == 0 else purpose(tag, attributes, around == 1)
-            path = stack[-1][1] + (f"/{tag}" if len(stack) <= DEPTH else "")
-            stack.append((tag, path, around if stated is None else stated))
-    if stack[-1][2] != 0:
-        yield from block()
+                stated = stated_by(tag, attributes)
+            part = stack[-1][2]
+            if stated == 0 or tag in INLINE:
+                part = None
+            elif stated is not None:
+                part = Part(part, stated)
+                parts_of_page.append(part)
+            stack.append((tag, stack[-1][1] + (f"/{tag}" if len(stack) <= DEPTH else ""), part))
+    if stack[-1][2]:
+        block()
+    judge(parts_of_page)
+    return [(path, 1.0 if part.inside else None, text) for path, part, text in found if not part.cut]
 
 
 def host_of(url: str) -> Column:

@@ -27,8 +27,24 @@ def test_blocks_repeated_over_a_site_are_cut(spark):
     assert got[100] == "Best site ever\n\nStory 0 tells 0"
 
 
+def test_frames_with_the_words_of_asides_keep_their_article():
+    def text(page):
+        return [t for _, _, t in s.blocks_of(page)]
+
+    # Invented pages.
+    story = "<p>The river rose in the night and the bridge was closed.</p>"
+    told = [story[3:-4]]
+    aside = "<div class='related'><article>More</article></div><nav>Home</nav>"
+    assert text(f"<div class='content has-sidebar'><article>{story}</article>{aside}</div>") == told
+    assert text(f"<form id=form1><nav>Home</nav><div>{story}</div><div class=login>Name</div></form>") == told
+    assert text(f"<article><div class='with-sidebar'>{story}</div><div class=comments>No!</div></article>") == told
+    assert text(f"<article>{story}</article><div id=comments><article>{story * 9}</article></div>") == told
+    assert text(f"<div hidden><article>{story}</article></div><nav>{story}</nav>") == []
+
+
 def test_hard_pages_take_linear_time():
-    for page in ("<" * 100_000, "<a " * 50_000, "<p " + "x=\"" * 50_000, "<p x=\"" * 20_000, "<div>" * 20_000, "&" * 100_000, "<!--" * 50_000):
+    for page in ("<" * 100_000, "<a " * 50_000, "<p " + "x=\"" * 50_000, "<p x=\"" * 20_000, "<div>" * 20_000, "&" * 100_000, "<!--" * 50_000,
+                 "<form>" * 20_000 + "x", "<article><nav>x" * 20_000):
         list(s.blocks_of(page))
 
 
