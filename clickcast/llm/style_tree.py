@@ -1,15 +1,19 @@
 """Main text of web pages by a site style tree.
 
-The pages of a host are merged into one tree of element paths. Each path has an
-importance between 0 and 1: by what its element is for, where the tag, class, id
-or role says so (an article is content, a menu is not), and else by the entropy
-of what it holds: a block that says the same on every page of the host tells
-nothing, one that differs from page to page does. Branches of low importance
-are cut from each page, and the rest is its text.
-
-The tree is never built in one place: each page adds (host, path, content hash)
-rows, Spark sums them, and only the paths to cut go back to the pages. A path
-is judged by entropy from ``LEAST_PAGES`` pages of its host on.
+The pages of a host are merged into one tree of element paths, each step a tag
+with its class or id. Each path has an importance between 0 and 1: by what its
+element is for, where the tag, class, id or role says so (an article is content,
+a menu is not), and else by two entropies over the pages of the host. The first
+is that of what the path says: a block that says the same on every page tells
+nothing, one that differs from page to page does. The second is that of its
+presentation, the row of elements beside it: a menu has the same on every page,
+an article seldom. Blocks at paths of low importance are cut from each page, and
+the rest is its text.
+
+The tree is never built in one place: each page adds hashes of its paths, blocks
+and layouts, Spark sums them, and only the paths to cut go back to the pages. A
+path is judged by entropy from ``LEAST_PAGES`` different pages of its host on;
+pages with the same blocks count once.
 
 Layout classes often name what is beside the article (``has-sidebar``), and some
 pages lie in one form. So a marked element is only cut if it is not the frame of
@@ -25,6 +29,7 @@ element around them.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -38,12 +43,14 @@ from clickcast.session import written
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 4
+#: Weight of the presentation in a path's importance. It is below the least
+#: importance, so what is the same on all pages is cut in any layout.
+PRESENTATION = 0.25
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)", re.S)
 ATTRIBUTES = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
 #: Attributes longer than this end at the first ">", quoted or not.
 ATTRIBUTES_LENGTH = 10_000
-#: Elements nested deeper share the path of the one around them.
-DEPTH = 100
+NAMED = re.compile(r"(?:^|\s)(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -70,6 +77,8 @@ IN_ARTICLE = {"header"}
 BY_TAG, BY_MARK = 0.1, 0.2
 #: Share of the text from which a marked element is the frame of the page and no part beside the article.
 FRAME = 0.8
+#: What a page tells of a path: that it has it, what it says there, and the layout around.
+PAGE, SAID, LAYOUT = range(3)
 
 
 def purpose(tag: str, attributes: str, inside: bool) -> float | None:
@@ -121,14 +130,28 @@ def judge(parts: list[Part]) -> None:
         part.cut = part.around.cut or part.stated != 1 and not part.frame
 
 
-def blocks_of(page: str) -> list[tuple[str, float | None, str]]:
-    """Text blocks of a page in order: element path, stated importance, text.
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def step(path: int, tag: str, attributes: str) -> int:
+    """Path of an element under ``path``. Numbers in a class or id are left out,
+    as they often count pages, and so are the marks of the body."""
+    names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(attributes)} if tag not in ("html", "body") else {}
+    name = re.sub("[0-9]+", "", names.get("class") or names.get("id") or "")
+    return digest(f"{path} {tag} {' '.join(name.split())}")
+
+
+def blocks_of(page: str) -> list[tuple[int, int, float | None, str]]:
+    """Text blocks of a page in order: element path, layout around the element,
+    stated importance, text. Path and layout are 0 in an article.
 
     Elements stated to be no content are left out with all that they hold."""
     whole = Part(None, None)
     parts_of_page, found = [whole], []
-    #: Tag, path and part of each open element; no part: what it holds is left out.
-    stack: list[tuple[str, str, Part | None]] = [("", "", whole)]
+    #: Tag, path, part, the elements in it and those beside it, of each open element.
+    #: No part: what it holds is left out.
+    stack: list[tuple[str, int, Part | None, list[str], list[str]]] = [("", 0, whole, [], [])]
     parts: list[str] = []
     at, size = 0, len(page)
 
@@ -137,7 +160,7 @@ def blocks_of(page: str) -> list[tuple[str, float | None, str]]:
         parts.clear()
         if text:
             stack[-1][2].size += len(text)
-            found.append((stack[-1][1], stack[-1][2], text))
+            found.append((stack[-1][1], stack[-1][4], stack[-1][2], text))
 
     def stated_by(tag: str, attributes: str) -> float | None:
         return purpose(tag, attributes, stack[-1][2].inside) if stack[-1][2] else 0.0
@@ -184,11 +207,16 @@ def blocks_of(page: str) -> list[tuple[str, float | None, str]]:
             elif stated is not None:
                 part = Part(part, stated)
                 parts_of_page.append(part)
-            stack.append((tag, stack[-1][1] + (f"/{tag}" if len(stack) <= DEPTH else ""), part))
+            path = step(stack[-1][1], tag, attributes) if part and not part.inside else 0
+            stack[-1][3].append(tag)
+            stack.append((tag, path, part, [], stack[-1][3]))
     if stack[-1][2]:
         block()
     judge(parts_of_page)
-    return [(path, 1.0 if part.inside else None, text) for path, part, text in found if not part.cut]
+    layouts = {id(beside): beside for _, beside, part, _ in found if not part.inside and not part.cut}
+    layout = {k: digest(" ".join(beside)) for k, beside in layouts.items()}
+    return [(0, 0, 1.0, text) if part.inside else (path, layout[id(beside)], None, text)
+            for path, beside, part, text in found if not part.cut]
 
 
 def host_of(url: str) -> Column:
@@ -201,27 +229,39 @@ def site_styles(pages: DataFrame, url: str = "url", page: str = "html") -> DataF
     """Importance of each element path of each host that does not state its own:
     (``host``, ``path``, ``importance``).
 
-    A block on c of the m pages that have its path has the entropy log c / log m;
-    the importance is one less the mean entropy."""
+    A block on c of the m pages that have its path has the entropy log c / log m,
+    and so has a layout; the importance is one less the weighted mean entropy."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, page):
-            rows = set()
-            for n, (host, text) in enumerate(zip(column(batch, "host").to_pylist(), column(batch, page).to_pylist())):
-                rows.update((n, host, path, said) for path, stated, said in blocks_of(text or "") if stated is None)
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (1, 2, 3)],
-                                             names=["host", "path", "content"])
-
-    said = pages.select(host_of(url).alias("host"), page).mapInArrow(contents, "host string, path string, content string")
-    shared = said.groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("pages"))
+            rows = []
+            for host, text in zip(column(batch, "host").to_pylist(), column(batch, page).to_pylist()):
+                blocks = blocks_of(text or "")
+                own = {(path, kind, value) for path, layout, stated, said in blocks if stated is None
+                       for kind, value in ((PAGE, 0), (SAID, digest(said)), (LAYOUT, layout))}
+                if own:
+                    same = digest("\n".join(f"{path} {said}" for path, _, _, said in blocks))
+                    rows.append({"host": host, "same": same, "parts": [dict(zip(("path", "kind", "value"), r)) for r in sorted(own)]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("same", pa.int64()), ("parts", pa.list_(
+                pa.struct([("path", pa.int64()), ("kind", pa.int32()), ("value", pa.int64())])))]))
+
+    read = pages.select(host_of(url).alias("host"), page).mapInArrow(
+        contents, "host string, same long, parts array<struct<path: long, kind: int, value: long>>")
+    parts = read.dropDuplicates(["host", "same"]).select("host", F.inline("parts"))
+    shared = parts.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("pages"))
+
+    def entropy(kind: int) -> Column:
+        own = F.when(F.col("kind") == kind, F.col("pages"))
+        return F.sum(own * F.log(own.cast("double"))) / F.sum(own)
+
     styles = shared.groupBy("host", "path").agg(
-        F.sum("pages").alias("blocks"), F.max("pages").alias("most"),
-        F.sum(F.col("pages") * F.log(F.col("pages").cast("double"))).alias("entropy"))
-    mean = F.col("entropy") / (F.col("blocks") * F.log(F.greatest(F.col("blocks"), F.lit(2)).cast("double")))
-    return styles.where(F.col("blocks") >= LEAST_PAGES).select("host", "path", (1 - mean).alias("importance"))
+        F.max(F.when(F.col("kind") == PAGE, F.col("pages"))).alias("pages"),
+        ((1 - PRESENTATION) * entropy(SAID) + PRESENTATION * entropy(LAYOUT)).alias("entropy"))
+    return styles.where(F.col("pages") >= LEAST_PAGES).select(
+        "host", "path", (1 - F.col("entropy") / F.log(F.col("pages").cast("double"))).alias("importance"))
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html", least: float = LEAST_IMPORTANCE) -> DataFrame:
-    """``pages`` with the ``text`` of their important branches."""
+    """``pages`` with the ``text`` of their important blocks."""
     cut = written(site_styles(pages, url, page).where(F.col("importance") < least)
                   .groupBy("host").agg(F.collect_set("path").alias("cut_paths")), "site-styles")
     kept = [c for c in pages.columns if c not in ("text", "cut_paths", "site_host")]
@@ -231,9 +271,8 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", least: flo
     def work(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = []
         for source, paths in zip(column(batch, page).to_pylist(), column(batch, "cut_paths").to_pylist()):
-            low = tuple(paths or ())
-            texts.append("\n\n".join(t for path, stated, t in blocks_of(source or "")
-                                     if stated == 1 or not any(path == p or path.startswith(p + "/") for p in low)))
+            low = set(paths or ())
+            texts.append("\n\n".join(t for path, _, stated, t in blocks_of(source or "") if stated == 1 or path not in low))
         return [pa.array(texts, pa.string())]
 
     return map_blocks(joined, page, work, "text string").drop("cut_paths", "site_host")

@@ -27,9 +27,22 @@ def test_blocks_repeated_over_a_site_are_cut(spark):
     assert got[100] == "Best site ever\n\nStory 0 tells 0"
 
 
+def test_menus_without_marks_are_cut_and_copies_are_no_repetition(spark):
+    # Invented sites: a long menu on 20 pages, copies of one page, and a menu and a story in divs of their own class.
+    menu = "<div><ul>" + "".join(f"<li>Item {k}</li>" for k in "abcdefghij") + "</ul></div>"
+    rows = [(k, "http://menu.example/", f"{menu}<section><p>Story {k}</p></section>") for k in range(20)]
+    rows += [(k, "http://menu.example/", f"{menu}<article>Story {k}</article>") for k in range(20, 25)]
+    rows += [(k, "http://copy.example/", "<p>Only story</p>") for k in range(30, 34)]
+    rows += [(k, "http://divs.example/", "<div class=top>" + "".join(f"<p>Item {i}</p>" for i in range(9))
+              + f"</div><div class='text n{k}'><p>Story {k}</p></div>") for k in range(40, 48)]
+    rows += [(k, "http://frame.example/", f"<div>Read this: <section><p>Story {k}</p></section></div>") for k in range(50, 55)]
+    got = texts(spark, rows)
+    assert got == {k: "Only story" if 30 <= k < 34 else f"Story {k}" for k, _, _ in rows}
+
+
 def test_frames_with_the_words_of_asides_keep_their_article():
     def text(page):
-        return [t for _, _, t in s.blocks_of(page)]
+        return [b[-1] for b in s.blocks_of(page)]
 
     # Invented pages.
     story = "<p>The river rose in the night and the bridge was closed.</p>"
