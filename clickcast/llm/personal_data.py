@@ -7,7 +7,9 @@ forms that no pattern lists. It labels chains of neighbouring words that hold a
 digit or an at sign; all other words are outside by definition, so they part
 the chains and leave the best labelling of the whole text unchanged. The model
 is trained on a small labelled table and decoded by Viterbi, many chains at a
-time. What it adds must still have as many digits as its kind has.
+time. What it adds must still have as many digits as its kind has, or be a whole
+address: a name, one at sign and a dotted domain in any script, or a valid IPv6
+address.
 
 Spans are (kind, start, end) in code points, end exclusive. Pattern spans
 always stay; added ones never overlap them.
@@ -18,6 +20,7 @@ get equal spans; without labelled rows only the pattern spans are returned.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import zlib
 from collections.abc import Iterator
@@ -38,6 +41,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Words (between white space) with a digit or an at sign.
 SHAPED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 EDGE = re.compile(r"^[^\w+(]*|[^\w)]*$")
+#: Addresses in any script. Longer words than ``ADDRESS_LENGTH`` hold none.
+ANY_EMAIL = re.compile(r"[^\s@()<>\[\],;:\"]+@(?:[^\s@()<>\[\],;:\"/.]+\.)+[^\W\d_][^\s@()<>\[\],;:\"/.?!]+")
+COLONS = re.compile(r"(?<![\w:.])[0-9A-Fa-f:]*:[0-9A-Fa-f:]+(?![\w:])")
+ADDRESS_LENGTH = 400
 DIGITS = {"card": (13, 19), "phone": (9, 15)}
 FEATURES = 1 << 14
 #: Rows of the labelled table and steps of its training.
@@ -76,6 +83,22 @@ def right_digits(kind: str, text: str) -> bool:
     return low <= len(digits) <= high and (kind != "card" or luhn(digits))
 
 
+def address_in(word: str) -> Span | None:
+    """The e-mail or IPv6 address in a word, as a span of the word."""
+    if len(word) > ADDRESS_LENGTH:
+        return None
+    if word.count("@") == 1:
+        m = ANY_EMAIL.search(word)
+        return (0, *m.span()) if m else None
+    for m in COLONS.finditer(word) if word.count(":") > 1 else ():
+        try:
+            ipaddress.IPv6Address(m[0])
+        except ValueError:
+            continue
+        return 1, *m.span()
+    return None
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the usual written forms, by kind and start."""
     found = list(email_spans(text)) if "@" in text else []
@@ -102,7 +125,11 @@ def chains_of(text: str) -> list[list[tuple[int, int]]]:
 
 
 def shape(word: str) -> str:
-    """A word with its letters as a and its digits as d, runs as a length up to 20."""
+    """A word with its letters as a and its digits as d, runs as a length up to 20;
+    all addresses of a kind have one shape."""
+    address = address_in(word)
+    if address:
+        return KINDS[address[0]]
     parts = re.findall(r"[0-9]+|[^\W\d_]+|[\W\d_]", word[:200])
     return "".join(f"d{min(len(p), 20)}" if p[0].isdigit() else "a" if p[0].isalpha() else p for p in parts)
 
@@ -228,6 +255,16 @@ def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:
     return field
 
 
+def free(a: int, b: int, known: list[Span]) -> bool:
+    return not any(a < s[2] and s[1] < b for s in known)
+
+
+def other_addresses(text: str, known: list[Span]) -> list[Span]:
+    """Addresses that no known span touches."""
+    found = [(a, address_in(text[a:b])) for chain in chains_of(text) for a, b in chain]
+    return [(s[0], a + s[1], a + s[2]) for a, s in found if s and free(a + s[1], a + s[2], known)]
+
+
 def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[Span]]]:
     """A small labelled table from texts, labelled by pattern: what surrounds the
     first digit or at sign of a text. The hash of that part deals it to one of
@@ -235,8 +272,9 @@ def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[
     hash, so the table has at most that many rows whatever the number of texts.
 
     Each phone number also occurs without its plus sign and without its country
-    code, and each card number with other separators, under the same label, for the model to learn forms
-    that the patterns miss."""
+    code, each card number with other separators, and each IP address as one of
+    version 6, under the same label, for the model to learn forms that the patterns
+    miss. Addresses in such forms are labelled too."""
     at = F.regexp_instr(text, F.lit("[0-9@]"))
     part = F.substring(F.col(text), F.greatest(at - 100, F.lit(1)), F.lit(300))
     lines = docs.where(at > 0).select(part.alias("line")).select(F.xxhash64("line").alias("draw"), "line")
@@ -244,13 +282,16 @@ def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[
     rows = []
     for _, line in sorted(least for _, least in drawn.collect()):
         spans = pattern_spans(line)
-        rows.append((line, spans))
+        rows.append((line, spans + other_addresses(line, spans)))
         for kind, a, b in spans:
             if kind == 3:
                 code = re.match(r"[+][0-9]+[ .-]?", line[a:b]).end()
                 for cut in {1, code}:
                     if right_digits("phone", line[a + cut:b]):
                         rows.append((line[:a] + line[a + cut:], [(3, a, b - cut)]))
+            if kind == 1:
+                other = str(ipaddress.IPv6Address((0x20010DB8 << 96) + int.from_bytes(bytes(map(int, line[a:b].split("."))))))
+                rows.append((line[:a] + other + line[b:], [(1, a, a + len(other))]))
             if kind == 2:
                 digits = re.sub("[^0-9]", "", line[a:b])
                 other = ".".join(digits[k:k + 4] for k in range(0, len(digits), 4))
@@ -269,9 +310,10 @@ def added_spans(text: str, known: list[Span], chains: list[list[tuple[int, int]]
                 stop += 1
             if labels[at]:
                 a, b = chain[at][0], chain[stop - 1][1]
-                plain = not any(c.isalpha() for c in text[a:b])
-                if KINDS[kind] in DIGITS and plain and right_digits(KINDS[kind], text[a:b]) \
-                        and not any(a < s[2] and s[1] < b for s in known):
+                if KINDS[kind] not in DIGITS:
+                    found = [(a, address_in(text[a:b])) for a, b in chain[at:stop]]
+                    out += [(kind, a + s[1], a + s[2]) for a, s in found if s and s[0] == kind and free(a + s[1], a + s[2], known)]
+                elif not any(c.isalpha() for c in text[a:b]) and right_digits(KINDS[kind], text[a:b]) and free(a, b, known):
                     out.append((kind, a, b))
             at = stop
     return out

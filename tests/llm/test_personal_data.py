@@ -33,9 +33,10 @@ def test_patterns_equal_plain_search():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 200_000, "a" * 100_000 + "@@", "1" * 3000, "@" * 100_000, "+1" * 50_000, "." * 100_000):
+    for text in ("a" * 200_000, "a" * 100_000 + "@@", "1" * 3000, "@" * 100_000, "+1" * 50_000, "." * 100_000, "1:" * 50_000, "a:1@" + "b." * 190):
         p.pattern_spans(text)
-        p.chains_of(text)
+        for chain in p.chains_of(text):
+            p.chain_features(text, chain)
 
 
 def test_viterbi_equals_search_of_all_labellings():
@@ -72,6 +73,18 @@ def test_model_adds_unlisted_forms_and_leaves_clean_text(spark):
     assert all("[phone] there" in texts[k] and "555" not in texts[k] for k in range(150))
 
 
+def test_model_adds_addresses_in_other_forms(spark):
+    # Invented addresses.
+    rows = [(k, f"write to user{k}@mail.example.com or 10.0.{k}.7 at 12:30:{k % 50 + 10} today") for k in range(100)]
+    rows += [(k, f"host 10.1.{k - 100}.9 is up") for k in range(100, 190)]
+    odd = ["ask info@m\u00fcller.example now", "(\u043f\u043e\u0447\u0442\u0430@\u043f\u0440\u0438\u043c\u0435\u0440.\u0440\u0444)", "from 2001:db8::8a2e:370:7334, twice",
+           "at 12:30:45 @jo.smith a@b 00:1a:2b:3c:4d:5e"]
+    df = spark.createDataFrame(rows + [(200 + k, t) for k, t in enumerate(odd)], "doc_id long, text string")
+    found = p.find_personal_data(df, p.train(p.labelled_table(df)))
+    texts = {r.doc_id: r.text for r in p.masked(found.where("doc_id >= 200")).collect()}
+    assert [texts[200 + k] for k in range(4)] == ["ask [email] now", "([email])", "from [ip], twice", odd[3]]
+
+
 def test_documents_equal_plain_search(spark, sf_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     rows = p.personal_data(spark, sf_dir).collect()
