@@ -6,10 +6,10 @@ that the automaton accepts; text in the automaton's own language has long
 phrases, so it needs few. The language with the fewest phrases per character
 wins.
 
-The automata are fitted on a bounded sample: the documents with the smallest
-hashed ids of each label, ``SAMPLE_DOCUMENTS`` at most, and ``SAMPLE_CHARS``
-characters of them in all, shared between the languages. Only this size goes
-through the driver and to the executors. Every whole text is then parsed, in
+Every label has an automaton, fitted on a bounded sample of its own: its
+documents with the smallest hashed ids, ``SAMPLE_DOCUMENTS`` at most, and
+``SAMPLE_CHARS`` characters of them. Only these go through the driver; the
+automata, some megabytes for each language, go to the executors. Every whole text is then parsed, in
 lines of ``LINE`` characters (a phrase ends with its line), many lines and all
 languages side by side.
 
@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from clickcast.llm.blocks import column, map_blocks, remainder
 
 SAMPLE_DOCUMENTS = 60
-SAMPLE_CHARS = 80_000
+SAMPLE_CHARS = 16_000
 LINE = 512
 CODE_POINTS = 0x110000
-#: Letters with a class of their own; the others share one with letters of their script.
+#: Letters of each language with a class of their own; the others share one with letters of their script.
 OWN_LETTERS = 100
 SCRIPT_CLASSES = 60
 
@@ -71,37 +71,41 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def frequent(symbols: np.ndarray) -> np.ndarray:
+    """The most frequent letters of a text."""
+    seen, times = np.unique(symbols[symbols > 0], return_counts=True)
+    return seen[np.argsort(-times, kind="stable")][:OWN_LETTERS]
+
+
 class PhraseModel:
-    """Suffix automata of several languages in one transition table."""
+    """Suffix automata of several languages."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.letter = letter_table()
         texts = {k: self.symbols(samples[k]) for k in self.languages}
-        seen, times = np.unique(np.concatenate([np.empty(0, np.uint32), *texts.values()]), return_counts=True)
-        common = seen[np.argsort(-times[seen > 0], kind="stable") + np.count_nonzero(seen == 0)][:OWN_LETTERS]
+        common = np.unique(np.concatenate([np.empty(0, np.uint32), *map(frequent, texts.values())]))
         # Class 0 is anything but a letter.
-        self.classes = 1 + SCRIPT_CLASSES + len(common)
-        self.code = (1 + np.arange(CODE_POINTS) // 128 % SCRIPT_CLASSES).astype(np.uint16)
+        self.code = (1 + np.arange(CODE_POINTS) // 128 % SCRIPT_CLASSES).astype(np.int32)
         self.code[~self.letter] = 0
         self.code[common] = 1 + SCRIPT_CLASSES + np.arange(len(common))
-        tables, self.before, fresh = [], [], []
-        size = 0
+        #: For each language the column of each class, its transitions row by row, the
+        #: row before any phrase, and where a phrase leads that starts with a column.
+        self.automata: list[tuple[np.ndarray, np.ndarray, int, np.ndarray]] = []
         for name in self.languages:
-            moves = suffix_automaton(self.code[texts[name]].tolist())
-            # The last state is the one before any phrase; nothing leads on from it.
-            table = np.full((len(moves) + 1, self.classes), -1, np.int32)
+            codes = self.code[texts[name]]
+            # Classes that the sample lacks share column 0, from which nothing leads on.
+            own = np.unique(codes)
+            columns = np.zeros(1 + SCRIPT_CLASSES + len(common), np.int32)
+            columns[own] = 1 + np.arange(len(own))
+            moves = suffix_automaton(columns[codes].tolist())
+            width = len(own) + 1
+            # Nothing leads on from the last state either.
+            table = np.full((len(moves) + 1, width), -1, np.int32)
             for state, to in enumerate(moves):
-                table[state, list(to)] = [size + t for t in to.values()]
-            tables.append(table)
-            self.before.append(size + len(moves))
-            fresh.append(np.where(table[0] < 0, self.before[-1], table[0]))
-            size += len(table)
-        if not tables:
-            return
-        self.table = np.concatenate(tables)
-        # Where no phrase can go on, the next one starts with the same character.
-        self.fresh = np.stack(fresh)
+                table[state, list(to)] = [width * t for t in to.values()]
+            before = width * len(moves)
+            self.automata.append((columns, table.ravel(), before, np.where(table[0] < 0, before, table[0])))
 
     def symbols(self, text: str) -> np.ndarray:
         """Lower-cased letters, with each run of other characters as a single 0."""
@@ -114,7 +118,7 @@ class PhraseModel:
         symbols = [self.symbols(t) for t in texts]
         lengths = np.array([len(s) for s in symbols])
         letters = np.array([np.count_nonzero(s) for s in symbols])
-        flat = self.code[np.concatenate(symbols)].astype(np.int32)
+        flat = self.code[np.concatenate(symbols)]
         lines = -(-lengths // LINE)
         owner = np.repeat(np.arange(len(texts)), lines)
         first = np.cumsum(lines) - lines
@@ -124,15 +128,16 @@ class PhraseModel:
         order = np.argsort(-width, kind="stable")
         begin, width = begin[order], width[order]
         counts = np.zeros((len(self.languages), len(order)), np.int32)
-        moves = self.table.ravel()
-        for fresh, before, count in zip(self.fresh, self.before, counts):
+        for (columns, moves, before, fresh), count in zip(self.automata, counts):
+            own = columns[flat]
             state = np.full(len(order), before, np.int32)
             for step in range(int(width[0]) if len(width) else 0):
                 live = int(np.searchsorted(-width, -step, side="left"))
                 if live < len(state):
                     state = state[:live]
-                c = flat[begin[:live] + step]
-                state = moves[state.astype(np.int64) * self.classes + c]
+                c = own[begin[:live] + step]
+                state = moves[state + c]
+                # Where no phrase can go on, the next one starts with the same character.
                 stuck = np.flatnonzero(state < 0)
                 state[stuck] = fresh[c[stuck]]
                 count[stuck] += 1
@@ -154,21 +159,18 @@ class PhraseModel:
 
 
 def labelled_sample(labelled: DataFrame, doc_id: str, text: str, label: str) -> dict[str, str]:
-    """Bounded training text per label, from the documents with the smallest hashed ids."""
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    labels = known.groupBy(label).agg(F.count("*").alias("n")).orderBy(F.desc("n"), label)
-    names = [r[label] for r in labels.limit(SAMPLE_CHARS // 1000).collect()]
-    draw = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id))
-    drawn = known.where(F.col(label).isin(names)).select(doc_id, label).withColumn("draw", draw)
-    picked = {r[doc_id]: r[label] for r in drawn.where(F.col("draw") <= SAMPLE_DOCUMENTS).collect()}
-    share = SAMPLE_CHARS // max(1, len(names))
-    rows = known.where(F.col(doc_id).isin(list(picked))).select(
-        doc_id, F.substring(text, 1, share).alias("part"), F.xxhash64(doc_id).alias("draw")).collect()
+    """Bounded training text of every label, from its documents with the smallest hashed ids."""
+    known = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(label).alias("name")) \
+        .where("name IS NOT NULL AND text IS NOT NULL")
+    draw = F.row_number().over(Window.partitionBy("name").orderBy(F.xxhash64("id"), "id"))
+    drawn = known.select("id", "name").withColumn("draw", draw).where(F.col("draw") <= SAMPLE_DOCUMENTS)
+    # Twice an even share of each document, as some are short.
+    share = (2 * SAMPLE_CHARS / F.count("*").over(Window.partitionBy("name"))).cast("int")
+    rows = known.join(F.broadcast(drawn.withColumn("share", share)), ["id", "name"]) \
+        .select("name", "draw", F.substring("text", 1, F.col("share")).alias("part")).collect()
     samples: dict[str, str] = {}
-    each = max(1, share // SAMPLE_DOCUMENTS * 2)
-    for r in sorted(rows, key=lambda r: (r["draw"], r[doc_id])):
-        name = picked[r[doc_id]]
-        samples[name] = (samples.get(name, "") + " " + r["part"][:each])[:share]
+    for r in sorted(rows, key=lambda r: (r["draw"], r["part"])):
+        samples[r["name"]] = (samples.get(r["name"], "") + " " + r["part"])[:SAMPLE_CHARS]
     return samples
 
 

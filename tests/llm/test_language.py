@@ -47,6 +47,15 @@ def test_held_out_accuracy(spark, sf_dir):
     assert {r.doc_id for r in held} == folds
 
 
+def test_every_label_is_learned(spark):
+    rng = random.Random(5)
+    # Invented languages of six words each.
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for _ in range(100)]
+    rows = [(k, " ".join(rng.choices(words[k % 100], k=20)), f"l{k % 100}") for k in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language.identify(df, df.where("doc_id < 200")).collect())
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     # Invented two-language corpus.
