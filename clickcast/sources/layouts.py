@@ -9,7 +9,7 @@ the fields between the skipped ones and the label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions.columns import decimal_value, is_binary_label
@@ -17,16 +17,32 @@ from clickcast.session import fresh_path, written
 from clickcast.sources.feeds import feed_col
 
 
+LAYOUT_SCHEMA = "feed string, skip_fields int, label_from_end int, missing_marker string, fill_value double"
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """A file's path below ``folder``, as its name was written.
+
+    Spark gives paths as URIs. The folder's own path is cut off in that form, by its
+    length, before the rest is decoded."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = files.getFileStatus(place).getPath().toUri().getRawPath().rstrip("/")
+    raw = F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    # url_decode would read a plus sign as a space.
+    return F.url_decode(F.replace(F.substring(raw, len(root) + 2, 1 << 30), F.lit("+"), F.lit("%2B")))
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files below ``folder`` as (``file_name``, ``line_no``,
-    ``line``), with file names relative to it.
+    ``line``), with file names relative to it. Lines end at a line feed, with or
+    without a carriage return before it.
 
     Spark cuts large files into parts. Lines are numbered within their part, and
     the parts' line counts, one row each, give where a part starts."""
-    place = F.element_at(F.split(F.col("_metadata.file_path"), "/" + folder.rstrip("/").split("/")[-1] + "/"), -1)
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        place.alias("file_name"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("id"))
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder).select(
+        path_below(spark, folder).alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("id"))
     lines = written(lines, "text_lines")
     before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lines.groupBy("file_name", "part").agg(F.min("id").alias("first"), F.count("*").alias("n")) \

@@ -1,3 +1,9 @@
+import math
+
+from pyspark.ml.classification import DecisionTreeClassificationModel
+
+from clickcast.operators.sgd import LinearModel
+from clickcast.plans.partner_jobs import train_feeds
 from clickcast.sources import layouts
 from conftest import assert_same_rows
 
@@ -30,3 +36,41 @@ def test_folder_of_text_files_with_own_layout(spark, tmp_path):
     assert [r.reason for r in bad] == ["bad_label", "wrong_width", "bad_feature", "bad_label"]
     files = {r.file_name: tuple(r)[2:] for r in spark.read.parquet(str(tmp_path / "out" / "files")).collect()}
     assert files == {"shop/one.csv": (2, 3000, 4), "shop/empty.csv": (1, 0, 0)}
+
+
+def test_names_and_line_ends_of_text_files(spark, tmp_path):
+    folder = tmp_path / "my feeds+50% ü" / "my feeds+50% ü"
+    body = "h\r\none\rpart\r\n\n\u2028x\u0085\nlast\r\r\n"
+    names = ["a b/c%20+ä #?.csv", "shop/one.csv"]
+    for name in names:
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_bytes(body.encode())
+    rows = layouts.read_text_lines(spark, str(folder) + "/").orderBy("file_name", "line_no").collect()
+    lines = ["h", "one\rpart", "", "\u2028x\u0085", "last\r"]
+    assert [tuple(r) for r in rows] == [(name, k, x) for name in names for k, x in enumerate(lines, 1)]
+
+
+def test_training_on_feeds_of_different_widths(spark, tmp_path):
+    # made-up feeds: the label follows the first feature, and lines with a missing one are 0
+    def lines(width, marker, n):
+        for k in range(n):
+            x = [math.sin(k * (j + 1)) for j in range(width)]
+            yield f"id{k}," + ",".join(marker if k % 50 == 0 else f"{v:.4f}" for v in x) + f",{int(x[0] > 0 and k % 50 > 0)}"
+
+    for feed, width, marker, n in (("wide", 4, "-", 1200), ("narrow", 1, "", 900), ("none", 2, "-", 0)):
+        (tmp_path / "in" / feed).mkdir(parents=True)
+        head = ",".join(["id", *(f"f{j}" for j in range(width)), "y"])
+        (tmp_path / "in" / feed / "a.csv").write_text("\n".join([head, *lines(width, marker, n), "bad line"]) + "\n")
+    given = spark.createDataFrame([("wide", 1, 1, "-", -1.0), ("narrow", 1, 1, "", -1.0), ("none", 1, 1, "-", 0.0)], layouts.LAYOUT_SCHEMA)
+    out = str(tmp_path / "out")
+    found = {(r.feed, r.model, r.set): r for r in train_feeds(spark, str(tmp_path / "in"), given, out).collect()}
+    assert set(found) == {(f, m, s) for f in ("wide", "narrow") for m in ("tree", "sgd") for s in ("validation", "test")}
+    for (feed, model, part), r in found.items():
+        assert r.tp + r.fp + r.fn + r.tn == r.rows == found[feed, "tree", part].rows
+        assert r.auc_score > 0.95 and math.isclose(r.error, (r.fp + r.fn) / r.rows)
+    assert spark.read.parquet(f"{out}/quarantine").count() == 3
+    for feed, path in map(tuple, spark.read.parquet(f"{out}/feeds").collect()):
+        width = {"wide": 4, "narrow": 1}[feed]
+        assert spark.read.parquet(f"{path}/layout").first().feed == feed
+        assert DecisionTreeClassificationModel.load(f"{path}/tree").numFeatures == width
+        assert len(LinearModel.load(spark, f"{path}/sgd").scaler.means) == width
