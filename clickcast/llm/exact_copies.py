@@ -81,7 +81,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     looked_up = looked_up.select("id", "digest", found.alias("maybe_repeated"))
     alone = looked_up.where("NOT maybe_repeated").select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("n"))
     others = looked_up.where("maybe_repeated").select("id", "digest")
-    groups = others.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("n"))
+    # Written first, so that the join has shuffles of its own, which Spark may split for a large group.
+    groups = written(others.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("n")), "text-groups")
     every = alone.union(others.join(groups, "digest").select("id", "digest", "keep_id", "n"))
     return every.select(F.col("id").alias(doc_id), "keep_id", F.col("n").alias("group_size"),
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
