@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions.metrics import auc_hard_col, error_col
 from clickcast.session import work_root
 
 
@@ -146,13 +147,14 @@ def running_totals(counts: DataFrame, order: Column, value_cols: list[str],
     blocks = local.groupBy(*g, "_pid").agg(*[F.sum(v).alias(f"_blk_{v}") for v in value_cols])
     wb = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(*[F.col(c).alias(f"_o_{c}") for c in g], F.col("_pid").alias("_o_pid"),
-                            *[F.coalesce(F.sum(f"_blk_{v}").over(wb), F.lit(0)).alias(f"_off_{v}")
-                              for v in value_cols])
+                            F.count("_pid").over(wb).alias("_earlier"),
+                            *[F.sum(f"_blk_{v}").over(wb).alias(f"_off_{v}") for v in value_cols])
+    # Only a block's first group can go on from an earlier block: one row per block at most.
+    offsets = F.broadcast(offsets.where("_earlier > 0"))
     on = [local["_pid"] == offsets["_o_pid"]] + [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in g]
-    joined = local.join(F.broadcast(offsets) if not g else offsets,
-                        reduce(lambda a, b: a & b, on), "inner")
+    joined = local.join(offsets, reduce(lambda a, b: a & b, on), "left")
     return joined.select(*counts.columns,
-                         *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}_cum")
+                         *[(F.col(f"_loc_{v}") + F.coalesce(f"_off_{v}", F.lit(0))).alias(f"{v}_cum")
                            for v in value_cols])
 
 
@@ -173,6 +175,25 @@ def roc_points(df: DataFrame, score: str | Column, label: str | Column,
         (F.col("neg_cum") / F.lit(n_total)).alias("fpr"))
 
 
+def best_threshold(df: DataFrame, score: str, label: str) -> float | None:
+    """The score from which on predicting class 1 gives the highest balanced accuracy,
+    the highest such score on a tie; None without rows."""
+    points = roc_points(df, score, label).select("threshold", *[F.col(c).cast("decimal(19,0)").alias(c) for c in ("tp", "fp")])
+    totals = points.agg(F.max("tp").alias("p"), F.max("fp").alias("n")).first()
+    # Balanced accuracy grows with tp / p - fp / n; whole numbers keep ties exact.
+    best = points.orderBy(F.desc(F.col("tp") * F.lit(totals.n) - F.col("fp") * F.lit(totals.p)), F.desc("threshold"))
+    found = best.select("threshold").first()
+    return found and found.threshold
+
+
+def model_metrics(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group of scored rows (``label``, ``prediction``, ``probability``): confusion
+    counts, error, and the ROC areas of the prediction and of the probability."""
+    found = exact_auc(scored, "probability", "label", groups, prediction="prediction")
+    return found.select(*groups, "rows", "tp", "fp", "fn", "tn", error_col().alias("error"),
+                        auc_hard_col().alias("auc_hard"), F.col("auc").alias("auc_score"))
+
+
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000,
                relative_error: float = 0.0005) -> DataFrame:
     """ROC area with scores replaced by at most ``bins`` quantile bins.

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.columns import sigmoid, unit_hash
 from clickcast.operators.scaler import Scaler
-from clickcast.session import work_root
+from clickcast.session import materialize, work_root
 
 REG_PARAM = 0.01
 ROWS_PER_TASK = 500_000
@@ -233,3 +233,53 @@ def fit_lbfgs(df: DataFrame, scaler: Scaler, features: str = "features", label:
                             fitIntercept=False, standardization=False, maxIter=500, tol=1e-12)
     m = lr.fit(data)
     return LinearModel([float(x) for x in m.coefficients.toArray()], scaler, m.summary.totalIterations)
+
+
+def curvature(df: DataFrame, weights: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Rows, and sums over them of the log-loss, its gradient and its matrix of second
+    derivatives, at ``weights``. ``df`` has the features ``z0..`` and the label last."""
+    d = len(weights)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 + d + d * d)
+        for batch in batches:
+            *z, y = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            x = np.array(z).reshape(d, -1)
+            m = weights @ x
+            p = 0.5 + 0.5 * np.tanh(0.5 * m)
+            total += np.concatenate([[len(y), (np.logaddexp(0.0, m) - y * m).sum()], x @ (p - y), (x * (p * (1 - p)) @ x.T).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["k", "v"])
+
+    found = dict(map(tuple, df.mapInArrow(sums, "k long, v double").groupBy("k").agg(F.sum("v")).collect()))
+    total = np.array([found.get(k, 0.0) for k in range(2 + d + d * d)])
+    return int(total[0]), total[1], total[2:2 + d], total[2 + d:].reshape(d, d)
+
+
+def fit_newton(df: DataFrame, scaler: Scaler, features: str = "features", label: str = "label", reg: float = REG_PARAM,
+               fit_intercept: bool = False, gradient: float = 1e-10, max_steps: int = 50) -> LinearModel:
+    """The weights that minimise mean log-loss + reg/2 ||w||^2 on standardized rows, by
+    Newton steps of one pass each, until the gradient's norm is below ``gradient``.
+
+    An intercept is not penalized here, so the mean probability over the training rows
+    equals their share of class 1. A step that would raise the objective is halved."""
+    z = scaler.scaled_values(features) + [F.lit(1.0)] * fit_intercept
+    rows = materialize(df.select(*[v.alias(f"z{k}") for k, v in enumerate(z)], F.col(label).cast("double").alias("y")))
+    penalty = np.array([reg] * len(scaler.means) + [0.0] * fit_intercept)
+    weights, step, last, used = np.zeros(len(z)), np.zeros(len(z)), math.inf, 0
+    try:
+        while used < max_steps:
+            used += 1
+            n, loss, slope, bend = curvature(rows, weights)
+            value = loss / max(n, 1) + penalty @ weights ** 2 / 2
+            if value > last + 1e-12:
+                step = step / 2
+                weights = weights - step
+                continue
+            slope = slope / max(n, 1) + penalty * weights
+            if np.linalg.norm(slope) < gradient:
+                break
+            last, step = value, -np.linalg.lstsq(bend / max(n, 1) + np.diag(penalty), slope, rcond=None)[0]
+            weights = weights + step
+    finally:
+        rows.unpersist()
+    return LinearModel(weights.tolist(), scaler, used)

@@ -26,9 +26,10 @@ DEFAULT_PARAMS = {"impurity": "entropy", "max_depth": 10, "max_bins": 10}
 
 
 def vectorize(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
-    """Add the ``spark.ml`` vector column ``v`` and a double label ``y``."""
+    """Add the ``spark.ml`` vector column ``v`` and a double label ``y``, marked as one of
+    two classes, so that trainers neither look for the classes nor miss an absent one."""
     return df.withColumn("v", array_to_vector(F.col(features))).withColumn(
-        "y", F.col(label).cast("double"))
+        "y", F.col(label).cast("double").alias("y", metadata={"ml_attr": {"type": "binary"}}))
 
 
 def fit(train: DataFrame, impurity: str = "entropy", max_depth: int = 10, max_bins: int = 10,

@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.metrics import auc_hard_col, error_col
 from clickcast.operators import ranking, sgd, tree
 from clickcast.operators.scaler import fit_scaler
 from clickcast.operators.split import assign_splits
@@ -29,14 +28,6 @@ from clickcast.sources.layouts import LAYOUT_SCHEMA, ingest, read_text_lines
 KEY = ["file_name", "line_no"]
 
 
-def model_metrics(scored: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group of scored rows (``label``, ``prediction``, ``probability``): confusion
-    counts, error, and the ROC areas of the prediction and of the probability."""
-    found = ranking.exact_auc(scored, "probability", "label", groups, prediction="prediction")
-    return found.select(*groups, "rows", "tp", "fp", "fn", "tn", error_col().alias("error"),
-                        auc_hard_col().alias("auc_hard"), F.col("auc").alias("auc_score"))
-
-
 def train_feed(rows: DataFrame, layout: DataFrame, width: int, out: str) -> None:
     """Fit both models on the train split of one feed's ``rows`` and write below ``out``:
     ``tree``, ``sgd``, ``layout``, and the ``scored`` validation and test rows."""
@@ -83,7 +74,7 @@ def train_feeds(spark: SparkSession, folder: str, layouts: DataFrame, out: str |
               "probability double")
     paths = [f"{path}/scored" for _, path in places if exists(spark, f"{path}/scored")]
     found = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    model_metrics(found, ["feed", "model", "set"]).write.parquet(f"{out}/metrics")
+    ranking.model_metrics(found, ["feed", "model", "set"]).write.parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
 
