@@ -4,21 +4,19 @@ Training is ``DecisionTreeClassifier``: split candidates come from quantiles
 of a bounded sample, class statistics are aggregated per (node, feature,
 bin) on the executors and only those histograms reach the driver. A tree
 is read back as a node table from its saved Parquet form, which is what
-the rules text, the node report and the leaf-share scores are built from.
+the rules text, the node report and shallower trees are built from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.session import exists
+from clickcast.session import written
 
 TreeModel = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 TREE_SEED = 42
@@ -75,111 +73,67 @@ def score(model: TreeModel, df: DataFrame) -> DataFrame:
     return out.withColumn("probability", vector_to_array("probability")[1]).drop("rawPrediction")
 
 
-@dataclass
-class Node:
-    node_id: int
-    parent_id: int | None
-    depth: int
-    is_leaf: bool
-    feature_no: int | None
-    threshold: float | None
-    rows: int
-    positives: int
-    prediction: float
-    left: int
-    right: int
-
-
-def nodes(spark: SparkSession, model: DecisionTreeClassificationModel, path: str) -> list[Node]:
-    """The tree's nodes from its saved form at ``path`` (saved here if not
-    yet there). The node table has one row per node, bounded by the tree
-    size, so it is read to the driver like the model itself."""
-    if not exists(spark, path):
-        model.write().save(path)
-    data = spark.read.parquet(f"{path}/data")
-    shares = isinstance(model, DecisionTreeRegressionModel)
-    raw = {r["id"]: r for r in data.select(
-        "id", "prediction", "impurityStats", "rawCount", "leftChild", "rightChild",
-        F.col("split.featureIndex").alias("f"),
-        F.col("split.leftCategoriesOrThreshold").alias("t")).collect()}
-    parent = {}
-    for r in raw.values():
-        if r["leftChild"] >= 0:
-            parent[r["leftChild"]] = r["id"]
-            parent[r["rightChild"]] = r["id"]
-    root = next(i for i in raw if i not in parent)
-    depth = {root: 0}
-    order = [root]
-    for i in order:
-        r = raw[i]
-        if r["leftChild"] >= 0:
-            for c in (r["leftChild"], r["rightChild"]):
-                depth[c] = depth[i] + 1
-                order.append(c)
-    out = []
-    for i in order:
-        r = raw[i]
-        leaf = r["leftChild"] < 0
-        stats = list(r["impurityStats"])
-        out.append(Node(i, parent.get(i), depth[i], leaf,
-                        None if leaf else int(r["f"]) + 1,
-                        None if leaf else float(r["t"][0]),
-                        int(r["rawCount"]), int(round(stats[1])) if len(stats) > 1 else 0,
-                        float(r["prediction"] > 0.5) if shares else float(r["prediction"]), r["leftChild"], r["rightChild"]))
-    return out
-
-
-def nodes_frame(spark: SparkSession, node_list: list[Node]) -> DataFrame:
-    rows = [(n.node_id, n.parent_id, n.depth, n.is_leaf, n.feature_no, n.threshold,
-             n.rows, n.positives, n.prediction) for n in node_list]
-    return spark.createDataFrame(
-        rows, "node_id int, parent_id int, depth int, is_leaf boolean, feature_no int, "
-              "threshold double, rows bigint, positives bigint, prediction double")
-
-
-def rules(node_list: list[Node]) -> list[tuple[int, list[str], float]]:
-    """One rule per leaf: the ordered conditions on its root path."""
-    by_id = {n.node_id: n for n in node_list}
-    root = next(n for n in node_list if n.parent_id is None)
-    out = []
-    stack = [(root.node_id, [])]
-    while stack:
-        i, conds = stack.pop()
-        n = by_id[i]
-        if n.is_leaf:
-            out.append((i, conds, n.prediction))
-            continue
-        t = repr(n.threshold)
-        stack.append((n.right, conds + [f"feature {n.feature_no} > {t}"]))
-        stack.append((n.left, conds + [f"feature {n.feature_no} <= {t}"]))
-    return sorted(out, key=lambda r: r[0])
-
-
-def rules_frame(spark: SparkSession, node_list: list[Node]) -> DataFrame:
-    rows = [(i, c, len(c), p) for i, c, p in rules(node_list)]
-    return spark.createDataFrame(
-        rows, "leaf_id int, conditions array<string>, depth int, prediction double")
-
-
-def rules_text(node_list: list[Node]) -> str:
-    """The tree as nested if/else text."""
-    by_id = {n.node_id: n for n in node_list}
-    root = next(n for n in node_list if n.parent_id is None)
-    lines: list[str] = []
-
-    def walk(i: int, indent: int) -> None:
-        n = by_id[i]
-        pad = "  " * indent
-        if n.is_leaf:
-            lines.append(f"{pad}Predict: {n.prediction}")
-            return
-        lines.append(f"{pad}If (feature {n.feature_no} <= {n.threshold!r})")
-        walk(n.left, indent + 1)
-        lines.append(f"{pad}Else (feature {n.feature_no} > {n.threshold!r})")
-        walk(n.right, indent + 1)
-
-    walk(root.node_id, 0)
-    return "\n".join(lines) + "\n"
+def nodes(path: str, depth: int) -> DataFrame:
+    """The nodes of the tree saved at ``path``, whose depth is at most ``depth``: ``node_id``
+    (in preorder), ``rows`` and ``positives`` that reached it in training, ``prediction``
+    (their majority, 0 on a tie), ``feature_no`` and ``threshold`` (NULL for a leaf),
+    ``is_leaf``, and ``steps``, the way from the root: each step's node and what it
+    predicts, its feature and threshold, and whether the way goes ``right``.
+
+    The tree stays a table. Each round puts the way to a node's topmost known
+    forebear before its own, so a way of 2^k steps takes k joins."""
+    spark = SparkSession.getActiveSession()
+    stats = F.col("impurityStats")
+    positives = F.when(F.size(stats) > 1, F.round(stats[1])).otherwise(0).cast("long")
+    leaf = F.col("leftChild") < 0
+    saved = spark.read.parquet(f"{path}/data").select(
+        F.col("id").alias("node_id"), F.col("rawCount").cast("long").alias("rows"), positives.alias("positives"),
+        (2 * positives > F.col("rawCount")).cast("double").alias("prediction"), leaf.alias("is_leaf"), "leftChild", "rightChild",
+        F.when(~leaf, F.col("split.featureIndex") + 1).cast("int").alias("feature_no"),
+        F.when(~leaf, F.get("split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold"))
+    ways = F.array(*[F.struct(F.col(c).alias("child"), F.lit(right).alias("right"))
+                     for c, right in (("leftChild", False), ("rightChild", True))])
+    step = F.struct("node_id", "prediction", "feature_no", "threshold", F.col("w.right").alias("right"))
+    taken = saved.where("NOT is_leaf").withColumn("w", F.explode(ways)).select(
+        F.col("w.child").alias("node_id"), F.col("node_id").alias("top"), F.array(step).alias("steps"))
+    way = saved.select("node_id").join(taken, "node_id", "left")
+    for _ in range(depth.bit_length()):
+        way = written(way, "tree_ways")
+        above = way.select(F.col("node_id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("before"))
+        way = way.join(above, "top", "left").select(
+            "node_id", F.col("next").alias("top"), F.concat(F.coalesce("before", F.array()), "steps").alias("steps"))
+    own = saved.drop("leftChild", "rightChild").join(way.drop("top"), "node_id")
+    return written(own.withColumn("steps", F.coalesce("steps", F.array())), "tree_nodes")
+
+
+def condition(feature_no: Column, right: Column, threshold: Column) -> Column:
+    return F.concat(F.lit("feature "), feature_no, F.when(right, F.lit(" > ")).otherwise(F.lit(" <= ")), threshold)
+
+
+def node_report(found: DataFrame) -> DataFrame:
+    """The nodes with their depth and parent, without the ways to them."""
+    return found.select("node_id", F.get("steps", F.size("steps") - 1)["node_id"].alias("parent_id"),
+                        F.size("steps").alias("depth"), "is_leaf", "feature_no", "threshold", "rows", "positives", "prediction")
+
+
+def rules(found: DataFrame) -> DataFrame:
+    """One rule per leaf: the ordered conditions on its way from the root."""
+    return found.where("is_leaf").select(
+        F.col("node_id").alias("leaf_id"),
+        F.transform("steps", lambda s: condition(s.feature_no, s.right, s.threshold)).alias("conditions"),
+        F.size("steps").alias("depth"), "prediction")
+
+
+def rules_text(found: DataFrame) -> DataFrame:
+    """The tree as lines of nested if/else text (``value``). In preorder each node
+    follows the condition that leads to it."""
+    last = F.get("steps", F.size("steps") - 1)
+    into = F.concat(F.repeat(F.lit("  "), F.size("steps") - 1), F.when(last.right, F.lit("Else (")).otherwise(F.lit("If (")),
+                    condition(last.feature_no, last.right, last.threshold), F.lit(")"))
+    ends = F.concat(F.repeat(F.lit("  "), F.size("steps")), F.lit("Predict: "), F.col("prediction"))
+    lines = F.array(F.when(F.size("steps") > 0, into), F.when(F.col("is_leaf"), ends))
+    return found.select("node_id", F.posexplode(lines).alias("k", "value")).where("value IS NOT NULL") \
+        .orderBy("node_id", "k").select("value")
 
 
 def best_stump(rows: DataFrame, n_features: int, features: str = "features",

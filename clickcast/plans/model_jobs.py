@@ -133,8 +133,7 @@ def tree_job(spark: SparkSession, data_dir: str, kind: str = "click", mode: str
         metrics = set_metrics(spark, scored)
         _export(spark, scored, metrics, out)
         model.write().save(f"{out}/model")
-        node_list = tree.nodes(spark, model, f"{out}/model")
-        exports.write_text(spark, tree.rules_text(node_list), f"{out}/rules")
+        tree.rules_text(tree.nodes(f"{out}/model", model.depth)).write.text(f"{out}/rules")
         if mode == "grid":
             metrics = metrics.select(
                 "set", F.lit(params["impurity"]).alias("impurity"),

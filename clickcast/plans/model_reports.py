@@ -8,10 +8,14 @@ batch scoring, ``search_results``) from ``data_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.functions.metrics import auc_hard_col, confusion_aggs
 from clickcast.operators import merge, ranking, sgd, tree, tuning
 from clickcast.operators.scaler import Scaler, fit_scaler
 from clickcast.operators.split import assign_splits
@@ -159,6 +163,51 @@ def sgd_train(spark: SparkSession, data_dir: str, iterations: int = 25,
     return _full_batch(spark, data_dir, iterations, step).weights_frame(spark)
 
 
+SGD_STEPS_SQL = """
+BEGIN
+  DECLARE t INT = 0;
+  DECLARE finished BOOLEAN;
+  DECLARE w, g, new_w ARRAY<DOUBLE>;
+  DECLARE e DOUBLE;
+  DECLARE updates ARRAY<STRUCT<t: INT, w: ARRAY<DOUBLE>>> = array();
+  SET finished = NOT EXISTS (SELECT 1 FROM {rows});
+  SET w = array_repeat(0D, {features});
+  WHILE t < {iterations} AND NOT finished DO
+    SET t = t + 1;
+    SET e = {step} / sqrt(t);
+    -- mean over all rows of (sigmoid(w.x) - y) x
+    SET g = (SELECT array({means}) FROM (
+      SELECT x, 1 / (1 + exp(-aggregate(zip_with(w, x, (a, b) -> a * b), 0D, (s, v) -> s + v))) - y AS miss FROM {rows}));
+    SET new_w = zip_with(w, g, (a, b) -> a * (1 - {reg} * e) - e * b);
+    SET finished = t > 1
+      AND sqrt(aggregate(zip_with(new_w, w, (a, b) -> (a - b) * (a - b)), 0D, (s, v) -> s + v))
+          < {tolerance} * greatest(sqrt(aggregate(new_w, 0D, (s, v) -> s + v * v)), 1);
+    SET w = new_w;
+    SET updates = array_append(updates, named_struct('t', t, 'w', w));
+  END WHILE;
+  SELECT u.t, pos + 1 AS feature_no, weight
+  FROM (SELECT explode(updates) AS u) LATERAL VIEW posexplode(u.w) AS pos, weight;
+END
+"""
+
+
+def sgd_train_sql(spark: SparkSession, data_dir: str, iterations: int = 25, step: float = 10.0) -> DataFrame:
+    """The full-batch rule of ``sgd_train`` stated as a SQL script: the weights after
+    every update, to check the trainer and to read the rule in one place."""
+    scaled, scaler = _standardized(spark, data_dir)
+    rows = materialize(scaled.select(F.col("scaled").alias("x"), F.col("label").alias("y")))
+    view = f"standardized_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    width = len(scaler.names)
+    found = spark.sql(SGD_STEPS_SQL.format(
+        rows=view, features=width, iterations=iterations, step=f"{step}D", reg=f"{sgd.REG_PARAM}D", tolerance=f"{sgd.TOLERANCE}D",
+        means=", ".join(f"avg(miss * x[{k}])" for k in range(width))))
+    found = spark.createDataFrame(found.collect(), "t int, feature_no int, weight double")  # iterations times features
+    spark.catalog.dropTempView(view)
+    rows.unpersist()
+    return found
+
+
 def sgd_minibatch_train(spark: SparkSession, data_dir: str, iterations: int = 25,
                         step: float = 10.0, fraction: float = 0.5) -> DataFrame:
     """The same model trained on hashed mini-batches drawn at ``fraction``."""
@@ -274,7 +323,7 @@ def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node table of the default click tree."""
     model, path, rows = default_click_tree(spark, data_dir)
     rows.unpersist()
-    return tree.nodes_frame(spark, tree.nodes(spark, model, path))
+    return tree.node_report(tree.nodes(path, model.depth))
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +331,9 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     is written beside the saved model."""
     model, path, rows = default_click_tree(spark, data_dir)
     rows.unpersist()
-    node_list = tree.nodes(spark, model, path)
-    exports.write_text(spark, tree.rules_text(node_list), f"{path}-rules")
-    return tree.rules_frame(spark, node_list)
+    found = tree.nodes(path, model.depth)
+    tree.rules_text(found).write.text(f"{path}-rules")
+    return tree.rules(found)
 
 
 def tree_stump_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +427,43 @@ def grid_search_resume(spark: SparkSession, data_dir: str, state_dir: str | None
     return trials.drop("seconds")
 
 
+def tree_depth_family(spark: SparkSession, data_dir: str, impurity: str = "entropy", max_bins: int = 10,
+                      depths: tuple[int, ...] = tuple(tuning.TREE_GRID["max_depth"])) -> DataFrame:
+    """Validation results of every depth from one fit: the deepest tree, cut at each
+    depth, beside a separate fit for each, with the seconds that both ways take.
+
+    Validation rows are counted by leaf and label first; a leaf's way from the root
+    then says what a shallower tree predicts."""
+    rows = _click_split(spark, data_dir)
+    train, validation = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    try:
+        start = time.perf_counter()
+        deepest = tree.fit(train, impurity, max(depths), max_bins)
+        path = fresh_path(spark, "deepest_tree")
+        deepest.write().save(path)
+        reached = deepest.setLeafCol("leaf").transform(validation.select("v", "label")).groupBy("leaf", "label").count()
+        leaves = ranking.running_totals(tree.nodes(path, deepest.depth).where("is_leaf").withColumn("leaf", F.lit(1)),
+                                        F.col("node_id").asc(), ["leaf"]).withColumn("leaf", F.col("leaf_cum") - 1)
+        cut = F.array(*[F.struct(F.lit(d).alias("max_depth"), F.coalesce(F.get("steps", F.lit(d))["prediction"], "prediction")
+                                 .alias("prediction")) for d in depths])
+        cells = reached.join(leaves, "leaf").select("label", "count", F.explode(cut).alias("c"))
+        found = cells.groupBy("c.max_depth").agg(*[
+            F.coalesce(F.sum(F.when((F.col("c.prediction") == p) & (F.col("label") == y), F.col("count"))), F.lit(0)).alias(name)
+            for name, p, y in (("tp", 1, 1), ("fp", 1, 0), ("fn", 0, 1), ("tn", 0, 0))])
+        cells = {r.max_depth: (r.tp, r.fp, r.fn, r.tn, r.auc_hard) for r in found.withColumn("auc_hard", auc_hard_col()).collect()}
+        family_seconds = time.perf_counter() - start
+        out = []
+        for d in sorted(cells):
+            start = time.perf_counter()
+            alone = tree.fit(train, impurity, d, max_bins).transform(validation)
+            hard = alone.agg(*confusion_aggs("prediction", "label")).select(auc_hard_col()).first()[0]
+            out.append((d, *cells[d], hard, family_seconds, time.perf_counter() - start))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, "max_depth int, tp long, fp long, fn long, tn long, auc_hard double, "
+                                      "separate_auc_hard double, family_seconds double, separate_seconds double")
+
+
 # ------------------------------------------------------------ held-out report
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:

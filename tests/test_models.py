@@ -140,8 +140,12 @@ def test_logistic_score_uses_training_scaler(spark, sf_dir):
 
 def test_tree_nodes_and_rules_laws(spark, sf_dir):
     model, path, rows = mr.default_click_tree(spark, sf_dir)
-    nodes = tree.nodes(spark, model, path)
+    found = tree.nodes(path, model.depth)
+    nodes = tree.node_report(found).collect()
     by_id = {n.node_id: n for n in nodes}
+    children = {}
+    for n in sorted(nodes):
+        children.setdefault(n.parent_id, []).append(n)
     train_rows = rows.where("split = 'train'").count()
     root = [n for n in nodes if n.parent_id is None][0]
     assert root.rows == train_rows and root.depth == 0
@@ -149,15 +153,20 @@ def test_tree_nodes_and_rules_laws(spark, sf_dir):
     for n in nodes:
         assert n.depth <= 10
         if not n.is_leaf:
-            left, right = by_id[n.left], by_id[n.right]
+            left, right = children[n.node_id]
+            assert left.depth == right.depth == n.depth + 1
             assert left.rows + right.rows == n.rows
             assert left.positives + right.positives == n.positives
             thresholds.setdefault(n.feature_no, set()).add(n.threshold)
         else:
-            assert n.prediction == (1.0 if n.positives * 2 > n.rows else 0.0) or n.positives * 2 == n.rows
+            assert n.prediction == (1.0 if n.positives * 2 > n.rows else 0.0)
     assert all(len(v) <= 9 for v in thresholds.values())
     # every scoring line satisfies exactly one rule, and the rule's class is the prediction
-    rules = tree.rules(nodes)
+    rules = [(r.leaf_id, r.conditions, r.prediction) for r in tree.rules(found).collect()]
+    text = [r.value for r in tree.rules_text(found).collect()]
+    assert len(text) == len(nodes) - 1 + len(rules) and model.toDebugString.count("Predict") == len(rules)
+    shown = [x.strip().split()[0] for x in model.toDebugString.splitlines()[1:] if x.strip()]
+    assert [x.strip().split()[0] for x in text] == shown
     scored = tree.score(model, rows.where("split = 'score'")).select("features", "prediction").collect()
     for r in scored[:200]:
         hits = []
@@ -174,6 +183,24 @@ def test_tree_nodes_and_rules_laws(spark, sf_dir):
     rows.unpersist()
 
 
+def test_cut_trees_equal_separate_fits(spark, sf_dir):
+    out = mr.tree_depth_family(spark, sf_dir, depths=(1, 3, 12)).orderBy("max_depth").collect()
+    assert [r.max_depth for r in out] == [1, 3, 12]
+    assert all(r.auc_hard == pytest.approx(r.separate_auc_hard, abs=1e-12) for r in out)
+    assert len({r.tp + r.fp + r.fn + r.tn for r in out}) == 1
+
+
+def test_sql_training_equals_trainer(spark, sf_dir):
+    steps = mr.sgd_train_sql(spark, sf_dir).collect()
+    last = max(r.t for r in steps)
+    model = {r.feature_no: r for r in mr.sgd_train(spark, sf_dir).collect()}
+    assert last == model[1].iterations_run
+    assert all(r.weight == pytest.approx(model[r.feature_no].weight, abs=1e-9) for r in steps if r.t == last)
+    fewer = mr.sgd_train_sql(spark, sf_dir, iterations=2).collect()
+    assert {(r.t, r.feature_no): pytest.approx(r.weight, abs=1e-9) for r in fewer} == {
+        (r.t, r.feature_no): r.weight for r in steps if r.t <= 2}
+
+
 def test_best_trial_tie_break(spark):
     # a made-up trials table with a tie and a missing AUC
     trials = spark.createDataFrame([(1, "gini", 3, 3, 0.6), (2, "gini", 3, 5, 0.7), (3, "gini", 3, 10, 0.7),
