@@ -2,29 +2,31 @@
 
 The model gives each token a probability after the one or two tokens before it.
 A text's end is a token too, and also stands before the first word of a text.
-All words that the training texts lack count as one unknown word.
-
-Training: Spark counts the distinct words of all training texts, then, length
-by length, the n-grams of them whose two shorter parts were kept. An n-gram is
-kept in the trie if at least ``RAREST`` of all tokens start it; that bounds each
-level to ``1 / RAREST`` entries at every size of corpus, so the trie may go to
-every executor. Rarer words keep their own counts in the vocabulary table.
-Probabilities are interpolated with those of the shorter context (Witten-Bell).
-
-The trie has a level per length. The children of a node lie side by side, and a
-level keeps its word numbers and its child pointers as non-decreasing sequences
-in Elias-Fano code: the numbers of each family are raised by the last value of
-the family before, and a child is found by searching its family for its own
-number plus that amount. Probabilities and back-off weights are quantised to 16
-bits in fixed steps. All levels lie in one file that each task maps into memory.
-
-Documents are first written as blocks of word numbers with a list of distinct
-words, so that later passes neither split nor move their texts; word counts
-return only to the blocks that hold the word.
+All words that the training texts lack count as one unknown word. Words, pairs and
+triples of tokens are learned if they occur ``LEAST`` times, however large the
+corpus is; rarer words keep their own counts. Probabilities are interpolated with
+those of the shorter context (Witten-Bell).
+
+The trie is kept in parts by context, since it grows with the corpus. A token's part
+follows from the word before it, so a part can count, smooth and look up all that its
+tokens need. A frequent word's tokens spread over several parts by the word before
+that; its pairs are then counted apart and given to each of them. No part has much
+more than ``PART_TOKENS`` tokens.
+
+Within a part, each word has two families of children: the words that follow it, and
+those that come before it, which have the words that follow both as children. A level
+keeps its word numbers and its child pointers as non-decreasing sequences in
+Elias-Fano code: the numbers of each family are raised by the last value of the family
+before, and a child is found by searching its family for its own number plus that
+amount. Probabilities and back-off weights are quantised to 16 bits in fixed steps. All
+levels lie in one file that the task maps into memory.
+
+Documents are first written as blocks of word numbers with a list of distinct words,
+so that later passes neither split nor move their texts.
 
 Defined results: a null text is the empty text, which has one token, its end;
 equal texts have equal scores; without training texts all words are unknown
-and certain, with score 0.
+and certain, with score 0; other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -34,54 +36,62 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.llm.blocks import column, remainder, text_blocks
 from clickcast.llm.elias_fano import EliasFano
+from clickcast.operators.ranking import running_totals
 from clickcast.session import written
 
-ORDER = 3
-RAREST = 2.0 ** -18
-#: Bits of a word number in a packed n-gram.
-WORD_BITS = 20
+LEAST = 2
+PART_TOKENS = 1_500_000
 #: Bytes of text in a block. Larger ones list fewer words twice, but need more memory.
 BLOCK_BYTES = 6_000_000
-#: Distinct n-grams that a task holds before it passes their counts on.
-HELD_GRAMS = 1_000_000
 #: Quantisation step of log10 probabilities: 1/2048, so 16 bits reach down to -32.
 STEP = 2048
+LOW = (1 << 32) - 1
 
 
-def quantised(log: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(-log * STEP), 65535).astype(np.uint16)
+def quantised(share: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-np.log10(np.maximum(share, 1e-300)) * STEP), 65535).astype(np.uint16)
+
+
+def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    if counts is None:
+        return np.unique(keys, return_counts=True)
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
 
 
 class Level:
-    """Word numbers, child pointers and values of the n-grams of one length."""
+    """Children (``words``) of numbered parents, in order, with a value for each."""
 
-    def __init__(self, keys: np.ndarray, parents: np.ndarray, families: int, log_p: np.ndarray, log_b: np.ndarray):
-        word = keys & ((1 << WORD_BITS) - 1)
+    def __init__(self, parents: np.ndarray, words: np.ndarray, families: int, share: np.ndarray):
         first = np.searchsorted(parents, np.arange(families + 1))
         last = np.zeros(families, np.int64)
         full = first[1:] > first[:-1]
-        last[full] = word[first[1:][full] - 1]
+        last[full] = words[first[1:][full] - 1]
         base = np.append(0, np.cumsum(last))
-        self.words = EliasFano(word + base[parents])
+        self.words = EliasFano(words + base[parents])
         self.first = EliasFano(first)
-        self.log_p, self.log_b = quantised(log_p), quantised(log_b)
+        self.log = quantised(share)
 
     def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Number of the child of each parent with this word, -1 if there is none."""
-        low, stop = self.first[parent], self.first[parent + 1]
+        """Number of the child of each parent (-1: none) with this word, -1 if there is none."""
+        keys, back = np.unique((parent + 1) << 32 | word, return_inverse=True)
+        parent, word = (keys >> 32) - 1, keys & LOW
+        out = np.full(len(keys), -1, np.int64)
+        if not self.words.size:
+            return out[back]
+        asked = np.flatnonzero(parent >= 0)
+        low, stop = self.first[parent[asked]], self.first[parent[asked] + 1]
         # The family before ends with the amount that this one was raised by.
-        base = np.zeros(len(parent), np.int64)
+        base = np.zeros(len(asked), np.int64)
         base[low > 0] = self.words[low[low > 0] - 1]
-        want, high = word + base, stop
-        out = np.full(len(parent), -1, np.int64)
+        want, high = word[asked] + base, stop.copy()
         open_ = np.flatnonzero(low < high)
-        low, high = low.copy(), high.copy()
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
             less = self.words[middle] < want[open_]
@@ -90,43 +100,60 @@ class Level:
             open_ = open_[low[open_] < high[open_]]
         some = np.flatnonzero(low < stop)
         hit = some[self.words[low[some]] == want[some]]
-        out[hit] = low[hit]
-        return out
+        out[asked[hit]] = low[hit]
+        return out[back]
+
+
+def smoothed(parents: np.ndarray, counts: np.ndarray, times: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Witten-Bell: probability of each child, and what each parent leaves to the shorter
+    context. ``times``: how often the parent occurs; ``shorter``: the children's
+    probabilities in the shorter context."""
+    seen = np.bincount(parents, weights=counts, minlength=len(times))
+    whole = np.maximum(times + np.bincount(parents, minlength=len(times)), 1)
+    rest = 1 - seen / whole
+    return counts / whole[parents] + rest[parents] * shorter, rest
 
 
 class Trie:
-    """Back-off model over packed n-grams, built from their counts."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], tokens: int, distinct: int):
-        """``counts``: for each length the sorted n-grams and how often they occur;
-        ``tokens`` and ``distinct``: of the training texts, rare words included."""
-        self.distinct = distinct
-        self.total = max(tokens + distinct, 1)
-        self.levels: list[Level] = []
-        shares: list[np.ndarray] = []
-        for n, (keys, count) in enumerate(counts):
-            if n:
-                context, times = counts[n - 1]
-                parents = np.searchsorted(context, keys >> WORD_BITS)
-                seen = np.bincount(parents, weights=count, minlength=len(context))
-                kinds = np.bincount(parents, minlength=len(context))
-                whole = np.maximum(np.maximum(seen, times) + kinds, 1)
-                rest = 1 - seen / whole
-                shorter = shares[-1][np.searchsorted(context, keys & ((1 << WORD_BITS * n) - 1))]
-                shares.append(count / whole[parents] + rest[parents] * shorter)
-                self.levels[-1].log_b = quantised(np.log10(np.maximum(rest, 1e-300)))
-            else:
-                parents = np.zeros(len(keys), np.int64)
-                shares.append(count / self.total)
-            families = len(counts[n - 1][0]) if n else 1
-            self.levels.append(Level(keys, parents, families, np.log10(shares[-1]), np.zeros(len(keys))))
+    """One part of the model, from its training tokens: numbers of the word two before
+    (``a``, 0: unknown), the word before (``b``) and the token (``c``, 0: unknown), with the
+    quantised probability of ``c`` by itself. ``pairs`` are counts of (b, c) that other
+    parts share, as ``b << 32 | c``, with the same probability."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, c: np.ndarray, alone: np.ndarray,
+                 pairs: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
+        if pairs is None:
+            pairs = (np.empty(0, np.int64),) * 3
+        own = ~np.isin(b, np.unique(pairs[0] >> 32))
+        keys, counts = counted(np.append(b[own] << 32 | c[own], pairs[0]),
+                               np.append(np.ones(own.sum(), np.int64), pairs[1]))
+        before, parents = np.unique(keys >> 32, return_inverse=True)
+        times = np.bincount(parents, weights=counts, minlength=len(before))
+        good = (counts >= LEAST) & (keys & LOW > 0)
+        keys, counts, parents = keys[good], counts[good], parents[good]
+        known, at = np.unique(np.append(c, pairs[0] & LOW), return_index=True)
+        word_share = 10 ** (np.append(alone, pairs[2])[at] / -STEP)
+        share, rest = smoothed(parents, counts, times, word_share[np.searchsorted(known, keys & LOW)] if len(keys) else np.empty(0))
+        self.roots = Level(np.zeros(len(before), np.int64), before, 1, rest)
+        self.after = Level(parents, keys & LOW, len(before), share)
+
+        two = a > 0
+        context, times = counted(np.searchsorted(before, b[two]) << 32 | a[two])
+        triples, count = counted(np.searchsorted(context, np.searchsorted(before, b[two]) << 32 | a[two]) << 32 | c[two])
+        good = (count >= LEAST) & (triples & LOW > 0)
+        triples, count = triples[good], count[good]
+        used, parents = np.unique(triples >> 32, return_inverse=True)
+        context, times = context[used], times[used]
+        pair = before[context >> 32][parents] << 32 | triples & LOW
+        longer, rest = smoothed(parents, count, times, share[np.searchsorted(keys, pair)] if len(pair) else np.empty(0))
+        self.behind = Level(context >> 32, context & LOW, len(before), rest)
+        self.both = Level(parents, triples & LOW, len(context), longer)
 
     def mapped(self) -> Trie:
         """This trie with its arrays in a file mapped into memory; the file has
         no name any more, so it goes when the task ends."""
-        places = [(holder, name) for level in self.levels for holder, names in (
-            (level.words, ("low", "high", "before")), (level.first, ("low", "high", "before")),
-            (level, ("log_p", "log_b"))) for name in names]
+        places = [(holder, name) for level in (self.roots, self.after, self.behind, self.both) for holder, names in (
+            (level.words, ("low", "high", "before")), (level.first, ("low", "high", "before")), (level, ("log",))) for name in names]
         with tempfile.TemporaryFile() as file:
             starts = []
             for holder, name in places:
@@ -135,32 +162,23 @@ class Trie:
                 file.write(data + bytes(-len(data) % 8))
             size = file.tell()
             file.flush()
-            whole = np.memmap(file, np.uint8, "r", shape=(size,)) if size else np.empty(0, np.uint8)
+            whole = np.memmap(file, np.uint8, "r", shape=(size,))
         for (holder, name), start in zip(places, starts):
             old = getattr(holder, name)
             setattr(holder, name, whole[start:start + old.nbytes].view(old.dtype))
         return self
 
-    def score(self, words: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after those before it.
-
-        ``words`` are word numbers of the trie (-1: none), ``counts`` the training
-        counts of the tokens, ``first`` marks tokens that nothing precedes."""
-        out = np.log10(np.where(counts > 0, counts, max(self.distinct, 1)) / self.total)
-        node = words
-        for n, level in enumerate(self.levels[1:], 1):
-            context = np.append(-1, node[:-1])
-            context[first] = -1
-            asked = np.flatnonzero((context >= 0) & (words >= 0))
-            pairs, at = np.unique(context[asked] << WORD_BITS | words[asked], return_inverse=True)
-            found = level.find(pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1))
-            node = np.full(len(words), -1, np.int64)
-            node[asked] = found[at]
-            known = np.flatnonzero(context >= 0)
-            out[known] -= self.levels[n - 1].log_b[context[known]] / STEP
-            hit = np.flatnonzero(node >= 0)
-            out[hit] = level.log_p[node[hit]] / -STEP
-        return out
+    def score(self, a: np.ndarray, b: np.ndarray, c: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """log10 probability of each token ``c`` after ``a`` and ``b``."""
+        out = alone.astype(np.int64)
+        word = np.where(c > 0, c, LOW)  # no child has that number
+        root = self.roots.find(np.zeros(len(b), np.int64), b)
+        behind = self.behind.find(root, np.where(a > 0, a, LOW))
+        for parent, weight, children in ((root, self.roots.log, self.after), (behind, self.behind.log, self.both)):
+            out[parent >= 0] += weight[parent[parent >= 0]]
+            hit = children.find(parent, word)
+            out[hit >= 0] = children.log[hit[hit >= 0]]
+        return out / -STEP
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -173,10 +191,15 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
+def one(values: pa.Array) -> pa.Array:
+    """A column whose only row is this list."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
     """Documents as word numbers: one row per block of texts with its distinct
     ``words``, how often each occurs in ``training`` texts (``counts``), and for
-    each document its id, whether it is a training text (``used``), and its
+    each document its ``row``, its id, whether it is a training text (``used``), and its
     numbers (``packed``). Each text starts and ends with the empty word; the first is no token."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", BLOCK_BYTES):
@@ -192,18 +215,15 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
             trained = np.repeat(used.to_numpy(zero_copy_only=False), np.diff(ends))
             trained[ends[:-1]] = False
             counts = np.bincount(flat[trained], minlength=len(index))
-
-            def one(values: pa.Array) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
             yield pa.RecordBatch.from_arrays(
                 [one(pa.array(list(index), pa.binary()).cast(pa.string())), one(pa.array(counts, pa.int64())),
-                 one(column(batch, "doc_id")), one(used), pa.array([packed(flat)], pa.binary()), one(pa.array(ends, pa.int32()))],
-                names=["words", "counts", "ids", "used", "numbers", "ends"])
+                 one(column(batch, "row")), one(column(batch, "doc_id")), one(used), pa.array([packed(flat)], pa.binary()),
+                 one(pa.array(ends, pa.int32()))], names=["words", "counts", "rows", "ids", "used", "numbers", "ends"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), training.alias("training"))
-    made = rows.mapInArrow(number, "words array<string>, counts array<long>, ids array<long>, used array<boolean>, "
-                                   "numbers binary, ends array<int>")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
+                        F.col(text).alias("text"), training.alias("training"))
+    made = texts.mapInArrow(number, "words array<string>, counts array<long>, rows array<long>, ids array<long>, "
+                                    "used array<boolean>, numbers binary, ends array<int>")
     return written(made.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
@@ -212,71 +232,50 @@ def cells(batch: pa.RecordBatch, row: int, *names: str) -> list[pa.Array]:
     return [column(batch, n).slice(row, 1).flatten() for n in names]
 
 
-def numbers_of(batch: pa.RecordBatch, row: int, ends: pa.Array) -> np.ndarray:
-    return unpacked(column(batch, "numbers")[row].as_py(), ends[-1].as_py())
-
-
-def gram_counts(blocks: DataFrame, index: Broadcast, shorter: np.ndarray, n: int) -> DataFrame:
-    """Counts (``gram``, ``count``) of the packed n-grams in training texts whose
-    first and last n-1 words are among the sorted ``shorter`` ones."""
-    kept = blocks.sparkSession.sparkContext.broadcast(shorter)
-
-    def known(grams: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(kept.value, grams), len(kept.value) - 1)
-        return kept.value[at] == grams
-
-    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return keys, np.bincount(at, weights=np.concatenate([c for _, c in held]), minlength=len(keys)).astype(np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for batch in batches:
-            for k in range(batch.num_rows):
-                words, used, ends = cells(batch, k, "words", "used", "ends")
-                own = np.array([index.value.get(w, -1) for w in words.to_pylist()], np.int64)
-                symbols = own[numbers_of(batch, k, ends)]
-                sizes = np.diff(ends.to_numpy())
-                place = np.arange(len(symbols)) - np.repeat(ends.to_numpy()[:-1], sizes)
-                good = np.repeat(used.to_numpy(zero_copy_only=False), sizes) & (place >= n - 1)
-                gram = np.zeros(len(symbols), np.int64)
-                for back in range(n):
-                    moved = np.append(np.full(back, -1), symbols[:len(symbols) - back])
-                    good &= moved >= 0
-                    gram |= np.maximum(moved, 0) << WORD_BITS * back
-                gram = gram[good]
-                gram = gram[known(gram >> WORD_BITS)] if len(kept.value) else gram[:0]
-                gram = gram[known(gram & ((1 << WORD_BITS * (n - 1)) - 1))] if len(gram) else gram
-                held.append(np.unique(gram, return_counts=True))
-                if sum(len(keys) for keys, _ in held) > HELD_GRAMS:
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, added(held))], names=["gram", "count"])
-                    held = held[:1]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, added(held))], names=["gram", "count"])
-
-    parts = blocks.select("words", "used", "numbers", "ends").mapInArrow(count, "gram long, count long")
-    return parts.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def word_places(blocks: DataFrame, least: int) -> DataFrame:
-    """Where each word is listed (``block``, ``number``), with its ``total`` count
-    in training texts. ``word`` is only given where it occurs ``least`` times;
-    ``first`` marks one place of each word."""
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
-    one = Window.partitionBy("w.words")
-    total = F.sum("w.counts").over(one)
-    first = F.row_number().over(one.orderBy("block")) == 1
-    placed = listed.select("block", "number", F.col("w.words").alias("word"), total.alias("total"), first.alias("first"))
-    return written(placed.withColumn("word", F.when(F.col("total") >= least, F.col("word"))), "word-places")
-
-
-def train(blocks: DataFrame, words: pa.Table, tokens: int, distinct: int, least: int, order: int = ORDER) -> Trie:
-    """The trie of the n-grams of ``words`` that occur ``least`` times."""
-    index = blocks.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(words.column("word").to_pylist())})
-    counts = [(np.arange(words.num_rows), words.column("total").to_numpy())]
-    for n in range(2, order + 1):
-        grams = gram_counts(blocks, index, counts[-1][0], n).where(F.col("count") >= least).toArrow().sort_by("gram")
-        counts.append((grams.column("gram").to_numpy(), grams.column("count").to_numpy()))
-    return Trie(counts, tokens, distinct)
+def with_totals(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """``blocks`` with ``totals`` in place of their words: for each word its number in the
+    block, its count in all training texts, and its ``symbol``, a number by falling count
+    (0 below ``LEAST``). Also how many words the training texts have."""
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")) \
+        .select("block", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+    totals = written(listed.groupBy("word").agg(F.sum("count").alias("total")), "word-totals")
+    often = totals.where(F.col("total") >= LEAST).withColumn("symbol", F.lit(1))
+    ranked = running_totals(often, F.struct((-F.col("total")).alias("least"), "word").asc(), ["symbol"])
+    known = written(totals.where(F.col("total") < LEAST).withColumn("symbol", F.lit(0)).union(
+        ranked.select("word", "total", F.col("symbol_cum").cast("int"))), "word-symbols")
+    back = listed.select("block", "number", "word").join(known, "word").groupBy("block").agg(
+        F.collect_list(F.struct("number", "total", "symbol")).alias("totals"))
+    return written(blocks.drop("words", "counts").join(back, "block"), "numbered-blocks"), totals.where("total > 0").count()
+
+
+class Tokens:
+    """The tokens of one block in order, with their contexts and parts."""
+
+    def __init__(self, batch: pa.RecordBatch, k: int, tokens: int, distinct: int, parts: int, all_tokens: int):
+        self.rows, self.ids, used, ends, totals = cells(batch, k, "rows", "ids", "used", "ends", "totals")
+        number = totals.field(0).to_numpy()
+        total, symbol = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
+        total[number], symbol[number] = totals.field(1).to_numpy(), totals.field(2).to_numpy()
+        flat, edges = unpacked(column(batch, "numbers")[k].as_py(), ends[-1].as_py()), ends.to_numpy()
+        sizes = np.diff(edges) - 1
+        first = np.zeros(len(flat), bool)
+        first[edges[:-1]] = True
+        at = np.flatnonzero(~first)
+        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.sizes, self.used = sizes, used.to_numpy(zero_copy_only=False)
+        self.count = total[flat[at]]
+        self.base = np.log10((self.count + 1) / (tokens + distinct + 1))
+        self.c, self.b = symbol[flat[at]], symbol[flat[at - 1]]
+        self.a = np.where(first[at - 1], 0, symbol[flat[at - 2]])
+        self.alone = quantised(np.where(self.count > 0, self.count, max(distinct, 1)) / max(tokens + distinct, 1)).astype(np.int64)
+        # A word with over a quarter of a part's share of the tokens has several parts.
+        self.spread = np.minimum(1 + total[flat[at - 1]] * 4 * parts // max(all_tokens, 1), parts)
+        self.home = self.b * 2654435761 % (1 << 32) % parts
+        self.part = (self.home + (self.a * 40503 + 7) % 65521 % self.spread) % parts
+
+
+QUERY = ("part int, rows array<long>, ids array<long>, sizes array<long>, used array<boolean>, numbers binary, "
+         "known array<long>, base array<double>, score array<double>, shared array<struct<pair: long, count: long, alone: long>>")
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -284,40 +283,102 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     in training texts), ``train_tokens``, ``base_score`` (by smoothed word counts
     alone) and ``score``, the model's log10 probability of the text."""
     blocks = word_blocks(docs, doc_id, text, training)
-    tokens = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    least = max(2, int(np.ceil(tokens * RAREST)))
-    places = word_places(blocks, least)
-    distinct = places.where("first AND total > 0").count()
-    # At most 1 / RAREST words.
-    words = places.where("first AND word IS NOT NULL").select("word", "total").toArrow().sort_by("word")
-    trie = docs.sparkSession.sparkContext.broadcast(train(blocks, words, tokens, distinct, least))
-    symbols = written(docs.sparkSession.createDataFrame(
-        pa.table({"word": words.column("word"), "symbol": pa.array(np.arange(words.num_rows, dtype=np.int32))})), "trie-words")
-    back = places.join(symbols, "word", "left").groupBy("block").agg(
-        F.collect_list(F.struct("number", "total", F.coalesce("symbol", F.lit(-1)).alias("symbol"))).alias("totals"))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie_file = trie.value.mapped()
+    found = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)),
+                       F.sum(F.element_at("ends", -1))).first()
+    tokens, all_tokens = found[0] or 0, found[1] or 0
+    blocks, distinct = with_totals(blocks)
+    parts = all_tokens // PART_TOKENS + 1
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    names = ["part", "rows", "ids", "sizes", "used", "numbers", "known", "base", "score", "shared"]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block: a row with what it knows of its documents itself (part -1 or
+        less), and one for each part with the tokens that the part has to score."""
+        nothing = [pa.nulls(1, t) for t in (pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))]
         for batch in batches:
             for k in range(batch.num_rows):
-                ids, ends, totals = cells(batch, k, "ids", "ends", "totals")
-                number = totals.field(0).to_numpy()
-                total, symbol = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
-                total[number], symbol[number] = totals.field(1).to_numpy(), totals.field(2).to_numpy()
-                flat, starts = numbers_of(batch, k, ends), ends.to_numpy()[:-1]
-                count = total[flat]
-                first = np.zeros(len(flat), bool)
-                first[starts] = True
-                base = np.log10((count + 1) / (tokens + trie_file.distinct + 1))
-                own = trie_file.score(symbol[flat], count, first)
-                sums = [np.add.reduceat(np.where(first, 0, v), starts) for v in ((count > 0).astype(np.int64), base, own)]
+                t = Tokens(batch, k, tokens, distinct, parts, all_tokens)
+                n = len(t.sizes)
+                own = np.where(t.b == 0, t.alone / -STEP, 0)
+                known, base, score = (np.bincount(t.doc, weights=x, minlength=n) for x in (t.count > 0, t.base, own))
+                none = pa.nulls(1, shared_type)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.diff(ends.to_numpy()).astype(np.int64) - 1), *map(pa.array, sums)],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    joined = blocks.drop("words", "counts").join(back, "block").select("ids", "numbers", "ends", "totals")
-    out = joined.mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return out.select(F.col("doc_id").alias(doc_id), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                    [pa.array([-1 - column(batch, "block")[k].as_py() % parts], pa.int32()), one(t.rows), one(t.ids),
+                     one(pa.array(t.sizes.astype(np.int64))), one(pa.array(t.used)), nothing[0], one(pa.array(known.astype(np.int64))), one(pa.array(base)), one(pa.array(score)), none], names=names)
+                order = np.flatnonzero(t.b > 0)
+                order = order[np.argsort(t.part[order], kind="stable")]
+                cuts = np.searchsorted(t.part[order], np.arange(parts + 1))
+                for part in np.flatnonzero(cuts[1:] > cuts[:-1]):
+                    some = order[cuts[part]:cuts[part + 1]]
+                    docs, sizes = np.unique(t.doc[some], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int32()), one(t.rows.take(pa.array(docs))), pa.nulls(1, pa.list_(pa.int64())),
+                         one(pa.array(sizes)), one(pa.array(t.used[docs])),
+                         pa.array([packed(np.concatenate([x[some] for x in (t.a, t.b, t.c, t.alone)]))], pa.binary()),
+                         *nothing[1:], none], names=names)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the pairs whose first word has several parts."""
+        for batch in batches:
+            for k in range(batch.num_rows):
+                t = Tokens(batch, k, tokens, distinct, parts, all_tokens)
+                some = np.flatnonzero((t.spread > 1) & t.used[t.doc] & (t.b > 0))
+                keys, at, counts = np.unique(t.b[some] << 32 | t.c[some], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    keys, counts, t.alone[some][at], t.home[some][at], t.spread[some][at])], names=["pair", "count", "alone", "home", "spread"])
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums per document from each part, whose rows follow each other."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                part = row.column(0)[0].as_py()
+                if part < 0:
+                    rows, ids, sizes, known, base, score = cells(row, 0, "rows", "ids", "sizes", "known", "base", "score")
+                    yield pa.RecordBatch.from_arrays([rows, ids, sizes, known, base, score], names=["row", "id", *sums])
+                    continue
+                if held and held[0].column(0)[0].as_py() != part:
+                    yield from scored(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield from scored(held)
+
+    def scored(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, used, numbers, shared = [], [], [], None
+        for row in held:
+            if column(row, "numbers")[0].is_valid:
+                own, sizes, trained = cells(row, 0, "rows", "sizes", "used")
+                sizes = sizes.to_numpy()
+                numbers.append(unpacked(column(row, "numbers")[0].as_py(), 4 * int(sizes.sum())).reshape(4, -1))
+                rows.append(np.repeat(own.to_numpy(), sizes))
+                used.append(np.repeat(trained.to_numpy(zero_copy_only=False), sizes))
+            else:
+                given = cells(row, 0, "shared")[0]
+                shared = tuple(given.field(i).to_numpy() for i in range(3))
+        if not rows:
+            return
+        row, trained = np.concatenate(rows), np.concatenate(used)
+        values = np.concatenate(numbers, axis=1).astype(np.int64)
+        trie = Trie(*values[:, trained], shared).mapped()
+        documents, at = np.unique(row, return_inverse=True)
+        score = np.bincount(at, weights=trie.score(*values))
+        zero = pa.array(np.zeros(len(documents), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(documents), pa.nulls(len(documents), pa.int64()), zero, zero,
+                                          pa.array(np.zeros(len(documents))), pa.array(score)], names=["row", "id", *sums])
+
+    shared_type = pa.list_(pa.struct([("pair", pa.int64()), ("count", pa.int64()), ("alone", pa.int64())]))
+    often = blocks.mapInArrow(pairs, "pair long, count long, alone long, home long, spread long").groupBy("pair").agg(
+        F.sum("count").alias("count"), *[F.max(c).alias(c) for c in ("alone", "home", "spread")])
+    places = F.transform(F.sequence(F.lit(0).cast("long"), F.col("spread") - 1), lambda i: (F.col("home") + i) % parts)
+    often = often.withColumn("part", F.explode(places)).groupBy(F.col("part").cast("int")).agg(
+        F.collect_list(F.struct("pair", "count", "alone")).alias("shared"))
+    queries = blocks.mapInArrow(asked, QUERY).unionByName(often, allowMissingColumns=True)
+    dealt = queries.repartition("part").sortWithinPartitions("part")
+    answers = dealt.mapInArrow(answered, "row long, id long, n_tokens long, n_known long, base_score double, score double")
+    out = answers.groupBy("row").agg(F.max("id").alias("id"), *[F.sum(c).alias(c) for c in sums])
+    return out.select(F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                       "base_score", "score")
 
 

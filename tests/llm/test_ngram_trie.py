@@ -16,34 +16,48 @@ def test_elias_fano_returns_each_value(values):
     assert code[np.arange(len(values))].tolist() == values
 
 
-def test_probabilities_sum_to_one_and_equal_plain_formula():
-    rng = random.Random(3)
-    words = [0, *rng.choices(range(12), [40, 20, 9, 5, 4, 3, 2, 2, 1, 1, 1, 1], k=1500)]
-    grams = [Counter(tuple(words[i:i + n]) for i in range(1 if n == 1 else 0, len(words) - n + 1)) for n in (1, 2, 3)]
-    levels = []
-    for n in range(3):  # keep what occurs twice, as far as its parts are kept
-        grams[n] = {g: c for g, c in grams[n].items() if c > 1 and (not n or g[1:] in grams[n - 1] and g[:-1] in grams[n - 1])}
-        pairs = sorted((sum(w << t.WORD_BITS * (n - k) for k, w in enumerate(g)), c) for g, c in grams[n].items())
-        levels.append((np.array([g for g, _ in pairs]), np.array([c for _, c in pairs])))
-    rare, distinct = 7, 12 + 5  # five more words that are not in the trie
-    trie = t.Trie(levels, 1500 + rare, distinct).mapped()
-    total = 1500 + rare + distinct
+def plain_model(texts):
+    """Probability of a token after the two before it, straight from counts of the texts."""
+    grams = [Counter(), Counter(), Counter()]
+    for words in texts:
+        for i in range(1, len(words)):
+            for n in range(3):
+                if i - n >= 0:
+                    grams[n][tuple(words[i - n:i + 1])] += 1
+    total = sum(grams[0].values()) + len(grams[0])
+    often = [{g: c for g, c in x.items() if c > 1 and all(grams[0][w,] > 1 for w in g)} for x in grams]
 
-    def plain(gram):
+    def p(gram):
         if len(gram) == 1:
-            return grams[0][gram] / total
-        nodes = {g: c for g, c in grams[len(gram) - 1].items() if g[:-1] == gram[:-1]}
-        if gram[:-1] not in grams[len(gram) - 2]:
-            return plain(gram[1:])
-        whole = max(sum(nodes.values()), grams[len(gram) - 2][gram[:-1]]) + len(nodes)
-        return nodes.get(gram, 0) / whole + (1 - sum(nodes.values()) / whole) * plain(gram[1:])
+            return (grams[0][gram] or max(len(grams[0]), 1)) / total
+        n, context = len(gram) - 1, gram[:-1]
+        nodes = [c for g, c in often[n].items() if g[:-1] == context]
+        times = sum(c for g, c in grams[n].items() if g[:-1] == context)
+        if any(grams[0][w,] < 2 for w in context) or not times:
+            return p(gram[1:])
+        whole = times + len(nodes)
+        return often[n].get(gram, 0) / whole + (1 - sum(nodes) / whole) * p(gram[1:])
+
+    return p
+
 
-    for a in range(12):
-        for b in (0, 1, 5, 11):
-            after = [trie.score(np.array([a, b, c]), np.array([1, 1, grams[0][(c,)]]), np.array([True, False, False]))[2] for c in range(12)]
-            assert np.allclose(after, [math.log10(plain((a, b, c))) for c in range(12)], atol=2e-3)
-            outside = [trie.score(np.array([a, b, -1]), np.array([1, 1, n]), np.array([True, False, False]))[2] for n in (rare, 0)]
-            assert abs((10.0 ** np.array(after + outside)).sum() - 1) < 5e-3
+@pytest.mark.parametrize("part_tokens", [t.PART_TOKENS, 60])
+def test_scores_equal_plain_model(spark, monkeypatch, part_tokens):
+    monkeypatch.setattr(t, "PART_TOKENS", part_tokens)
+    rng = random.Random(3)
+    texts = {k: " ".join(rng.choices("abcdefghijkl", [40, 20, 9, 5, 4, 3, 2, 2, 1, 1, 1, 1], k=rng.randint(0, 40))) for k in range(60)}
+    texts |= {60: "once a b", 61: "never a b a never", 62: "b " * 50}
+    df = spark.createDataFrame([(k, x, 0) for k, x in texts.items()], "doc_id long, text string, block int").repartition(3)
+    held_out = F.col("doc_id") % 5 == 1
+    got = {r.doc_id: r for r in t.score_texts(df, ~held_out).collect()}
+    split = {k: ["", *x.split(), ""] for k, x in texts.items()}
+    p = plain_model([words for k, words in split.items() if k % 5 != 1])
+    for k, words in split.items():
+        want = sum(math.log10(p(tuple(words[max(i - 2, 0):i + 1]))) for i in range(1, len(words)))
+        assert got[k].score == pytest.approx(want, abs=4e-4 * len(words))
+    known = sorted({w for k, words in split.items() if k % 5 != 1 for w in words})
+    for context in (("a", "b"), ("", "c"), ("l", "a"), ("once", "a")):
+        assert sum(p((*context, w)) for w in known) + p((*context, "new")) == pytest.approx(1)
 
 
 def test_scores_equal_plain_counts(spark):
@@ -62,6 +76,7 @@ def test_scores_equal_plain_counts(spark):
     assert t.score_texts(df, F.lit(False)).where("n_known > 0").count() == 0
 
 
-def test_model_beats_word_counts_on_held_out_documents(spark, sf_dir):
-    rows = t.document_scores(spark, sf_dir).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_model_beats_word_counts_on_held_out_documents(spark, sf_dir, size):
+    rows = t.document_scores(spark, sf_dir.replace("sf0.01", size)).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert rows[2] > 100 and rows[0] > 0.8 * rows[1]
