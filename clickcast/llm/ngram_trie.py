@@ -232,30 +232,51 @@ def cells(batch: pa.RecordBatch, row: int, *names: str) -> list[pa.Array]:
     return [column(batch, n).slice(row, 1).flatten() for n in names]
 
 
-def with_totals(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """``blocks`` with ``totals`` in place of their words: for each word its number in the
-    block, its count in all training texts, and its ``symbol``, a number by falling count
-    (0 below ``LEAST``). Also how many words the training texts have."""
+class WordCounts:
+    """Training counts of words from their symbols. Symbols from 1 are ranks by falling
+    count, so only the last symbol of each count is kept; that makes less than
+    sqrt(2 * tokens) numbers. A word below ``LEAST`` has its negative count as symbol."""
+
+    def __init__(self, words_by_count: dict[int, int], tokens: int):
+        self.tokens, self.distinct = tokens, sum(n for count, n in words_by_count.items() if count)
+        self.values = np.array(sorted((c for c in words_by_count if c >= LEAST), reverse=True), np.int64)
+        self.last = np.cumsum([words_by_count[c] for c in self.values.tolist()], dtype=np.int64)
+
+    def of(self, symbol: np.ndarray) -> np.ndarray:
+        out = np.maximum(-symbol, 0)
+        often = symbol > 0
+        out[often] = self.values[np.searchsorted(self.last, symbol[often])]
+        return out
+
+    def alone(self, symbol: np.ndarray) -> np.ndarray:
+        """Quantised probability of each word without a context."""
+        count = self.of(symbol)
+        return quantised(np.where(count > 0, count, max(self.distinct, 1)) / max(self.tokens + self.distinct, 1)).astype(np.int64)
+
+
+def with_symbols(blocks: DataFrame, tokens: int) -> tuple[DataFrame, WordCounts]:
+    """``blocks`` with ``symbols`` in place of their words: for each word its number in
+    the block and its symbol in all texts."""
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")) \
         .select("block", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     totals = written(listed.groupBy("word").agg(F.sum("count").alias("total")), "word-totals")
     often = totals.where(F.col("total") >= LEAST).withColumn("symbol", F.lit(1))
     ranked = running_totals(often, F.struct((-F.col("total")).alias("least"), "word").asc(), ["symbol"])
-    known = written(totals.where(F.col("total") < LEAST).withColumn("symbol", F.lit(0)).union(
-        ranked.select("word", "total", F.col("symbol_cum").cast("int"))), "word-symbols")
+    known = written(totals.where(F.col("total") < LEAST).select("word", (-F.col("total")).cast("int").alias("symbol")).union(
+        ranked.select("word", F.col("symbol_cum").cast("int"))), "word-symbols")
     back = listed.select("block", "number", "word").join(known, "word").groupBy("block").agg(
-        F.collect_list(F.struct("number", "total", "symbol")).alias("totals"))
-    return written(blocks.drop("words", "counts").join(back, "block"), "numbered-blocks"), totals.where("total > 0").count()
+        F.collect_list(F.struct("number", "symbol")).alias("symbols"))
+    by_count = dict(map(tuple, totals.groupBy("total").count().collect()))
+    return blocks.drop("words", "counts").join(back, "block"), WordCounts(by_count, tokens)
 
 
 class Tokens:
     """The tokens of one block in order, with their contexts and parts."""
 
-    def __init__(self, batch: pa.RecordBatch, k: int, tokens: int, distinct: int, parts: int, all_tokens: int):
-        self.rows, self.ids, used, ends, totals = cells(batch, k, "rows", "ids", "used", "ends", "totals")
-        number = totals.field(0).to_numpy()
-        total, symbol = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
-        total[number], symbol[number] = totals.field(1).to_numpy(), totals.field(2).to_numpy()
+    def __init__(self, batch: pa.RecordBatch, k: int, words: WordCounts, parts: int, all_tokens: int):
+        self.rows, self.ids, used, ends, symbols = cells(batch, k, "rows", "ids", "used", "ends", "symbols")
+        symbol = np.empty(len(symbols), np.int64)
+        symbol[symbols.field(0).to_numpy()] = symbols.field(1).to_numpy()
         flat, edges = unpacked(column(batch, "numbers")[k].as_py(), ends[-1].as_py()), ends.to_numpy()
         sizes = np.diff(edges) - 1
         first = np.zeros(len(flat), bool)
@@ -263,19 +284,18 @@ class Tokens:
         at = np.flatnonzero(~first)
         self.doc = np.repeat(np.arange(len(sizes)), sizes)
         self.sizes, self.used = sizes, used.to_numpy(zero_copy_only=False)
-        self.count = total[flat[at]]
-        self.base = np.log10((self.count + 1) / (tokens + distinct + 1))
-        self.c, self.b = symbol[flat[at]], symbol[flat[at - 1]]
-        self.a = np.where(first[at - 1], 0, symbol[flat[at - 2]])
-        self.alone = quantised(np.where(self.count > 0, self.count, max(distinct, 1)) / max(tokens + distinct, 1)).astype(np.int64)
+        self.c, self.b = symbol[flat[at]], np.maximum(symbol[flat[at - 1]], 0)
+        self.a = np.where(first[at - 1], 0, np.maximum(symbol[flat[at - 2]], 0))
+        self.count = words.of(symbol)[flat[at]]
         # A word with over a quarter of a part's share of the tokens has several parts.
-        self.spread = np.minimum(1 + total[flat[at - 1]] * 4 * parts // max(all_tokens, 1), parts)
+        self.spread = np.minimum(1 + words.of(symbol)[flat[at - 1]] * 4 * parts // max(all_tokens, 1), parts)
         self.home = self.b * 2654435761 % (1 << 32) % parts
         self.part = (self.home + (self.a * 40503 + 7) % 65521 % self.spread) % parts
 
 
-QUERY = ("part int, rows array<long>, ids array<long>, sizes array<long>, used array<boolean>, numbers binary, "
-         "known array<long>, base array<double>, score array<double>, shared array<struct<pair: long, count: long, alone: long>>")
+#: Rows that go to the parts. Part -1 or less: what a block knows of its documents itself.
+QUERY = ("part int, rows array<long>, ids array<long>, sizes array<long>, known array<long>, base array<double>, "
+         "score array<double>, first long, docs int, tokens int, numbers binary, shared array<struct<pair: long, count: long>>")
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -286,46 +306,48 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     found = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)),
                        F.sum(F.element_at("ends", -1))).first()
     tokens, all_tokens = found[0] or 0, found[1] or 0
-    blocks, distinct = with_totals(blocks)
+    blocks, words = with_symbols(blocks, tokens)
     parts = all_tokens // PART_TOKENS + 1
     sums = ["n_tokens", "n_known", "base_score", "score"]
-    names = ["part", "rows", "ids", "sizes", "used", "numbers", "known", "base", "score", "shared"]
+    names = ["part", "rows", "ids", "sizes", "known", "base", "score", "first", "docs", "tokens", "numbers", "shared"]
+    lists = [pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+    pair = pa.list_(pa.struct([("pair", pa.int64()), ("count", pa.int64())]))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block: a row with what it knows of its documents itself (part -1 or
-        less), and one for each part with the tokens that the part has to score."""
-        nothing = [pa.nulls(1, t) for t in (pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()))]
+        """For each block what it knows itself, and for each part the tokens to score there."""
         for batch in batches:
             for k in range(batch.num_rows):
-                t = Tokens(batch, k, tokens, distinct, parts, all_tokens)
+                t = Tokens(batch, k, words, parts, all_tokens)
                 n = len(t.sizes)
-                own = np.where(t.b == 0, t.alone / -STEP, 0)
-                known, base, score = (np.bincount(t.doc, weights=x, minlength=n) for x in (t.count > 0, t.base, own))
-                none = pa.nulls(1, shared_type)
+                base = np.log10((t.count + 1) / (tokens + words.distinct + 1))
+                own = np.where(t.b == 0, words.alone(t.c) / -STEP, 0)
+                known, base, score = (np.bincount(t.doc, weights=x, minlength=n) for x in (t.count > 0, base, own))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([-1 - column(batch, "block")[k].as_py() % parts], pa.int32()), one(t.rows), one(t.ids),
-                     one(pa.array(t.sizes.astype(np.int64))), one(pa.array(t.used)), nothing[0], one(pa.array(known.astype(np.int64))), one(pa.array(base)), one(pa.array(score)), none], names=names)
+                     *(one(pa.array(x)) for x in (t.sizes.astype(np.int64), known.astype(np.int64), base, score)),
+                     *(pa.nulls(1, x) for x in (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pair))], names=names)
                 order = np.flatnonzero(t.b > 0)
                 order = order[np.argsort(t.part[order], kind="stable")]
                 cuts = np.searchsorted(t.part[order], np.arange(parts + 1))
                 for part in np.flatnonzero(cuts[1:] > cuts[:-1]):
                     some = order[cuts[part]:cuts[part + 1]]
                     docs, sizes = np.unique(t.doc[some], return_counts=True)
+                    # The rows of a block have consecutive numbers.
+                    data = packed(np.concatenate([np.diff(docs, prepend=0), 2 * sizes + t.used[docs], t.a[some], t.b[some], t.c[some]]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([part], pa.int32()), one(t.rows.take(pa.array(docs))), pa.nulls(1, pa.list_(pa.int64())),
-                         one(pa.array(sizes)), one(pa.array(t.used[docs])),
-                         pa.array([packed(np.concatenate([x[some] for x in (t.a, t.b, t.c, t.alone)]))], pa.binary()),
-                         *nothing[1:], none], names=names)
+                        [pa.array([part], pa.int32()), *(pa.nulls(1, x) for x in lists), t.rows[:1],
+                         *(pa.array([x], pa.int32()) for x in (len(docs), len(some))), pa.array([data], pa.binary()), pa.nulls(1, pair)],
+                        names=names)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of the pairs whose first word has several parts."""
         for batch in batches:
             for k in range(batch.num_rows):
-                t = Tokens(batch, k, tokens, distinct, parts, all_tokens)
+                t = Tokens(batch, k, words, parts, all_tokens)
                 some = np.flatnonzero((t.spread > 1) & t.used[t.doc] & (t.b > 0))
-                keys, at, counts = np.unique(t.b[some] << 32 | t.c[some], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    keys, counts, t.alone[some][at], t.home[some][at], t.spread[some][at])], names=["pair", "count", "alone", "home", "spread"])
+                keys, at, counts = np.unique(t.b[some] << 32 | np.maximum(t.c[some], 0), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, counts, t.home[some][at], t.spread[some][at])],
+                                                 names=["pair", "count", "home", "spread"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums per document from each part, whose rows follow each other."""
@@ -349,18 +371,21 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         rows, used, numbers, shared = [], [], [], None
         for row in held:
             if column(row, "numbers")[0].is_valid:
-                own, sizes, trained = cells(row, 0, "rows", "sizes", "used")
-                sizes = sizes.to_numpy()
-                numbers.append(unpacked(column(row, "numbers")[0].as_py(), 4 * int(sizes.sum())).reshape(4, -1))
-                rows.append(np.repeat(own.to_numpy(), sizes))
-                used.append(np.repeat(trained.to_numpy(zero_copy_only=False), sizes))
+                first, docs, n = (column(row, c)[0].as_py() for c in ("first", "docs", "tokens"))
+                data = unpacked(column(row, "numbers")[0].as_py(), 2 * docs + 3 * n)
+                sizes = data[docs:2 * docs]
+                rows.append(np.repeat(first + np.cumsum(data[:docs], dtype=np.int64), sizes >> 1))
+                used.append(np.repeat(sizes & 1 == 1, sizes >> 1))
+                numbers.append(data[2 * docs:].reshape(3, n))
             else:
                 given = cells(row, 0, "shared")[0]
-                shared = tuple(given.field(i).to_numpy() for i in range(3))
+                keys, counts = given.field(0).to_numpy(), given.field(1).to_numpy()
+                shared = keys, counts, words.alone(keys & LOW)
         if not rows:
             return
         row, trained = np.concatenate(rows), np.concatenate(used)
-        values = np.concatenate(numbers, axis=1).astype(np.int64)
+        a, b, c = np.concatenate(numbers, axis=1).astype(np.int64)
+        values = np.array([a, b, np.maximum(c, 0), words.alone(c)])
         trie = Trie(*values[:, trained], shared).mapped()
         documents, at = np.unique(row, return_inverse=True)
         score = np.bincount(at, weights=trie.score(*values))
@@ -368,12 +393,11 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         yield pa.RecordBatch.from_arrays([pa.array(documents), pa.nulls(len(documents), pa.int64()), zero, zero,
                                           pa.array(np.zeros(len(documents))), pa.array(score)], names=["row", "id", *sums])
 
-    shared_type = pa.list_(pa.struct([("pair", pa.int64()), ("count", pa.int64()), ("alone", pa.int64())]))
-    often = blocks.mapInArrow(pairs, "pair long, count long, alone long, home long, spread long").groupBy("pair").agg(
-        F.sum("count").alias("count"), *[F.max(c).alias(c) for c in ("alone", "home", "spread")])
+    often = blocks.mapInArrow(pairs, "pair long, count long, home long, spread long").groupBy("pair").agg(
+        F.sum("count").alias("count"), *[F.max(c).alias(c) for c in ("home", "spread")])
     places = F.transform(F.sequence(F.lit(0).cast("long"), F.col("spread") - 1), lambda i: (F.col("home") + i) % parts)
     often = often.withColumn("part", F.explode(places)).groupBy(F.col("part").cast("int")).agg(
-        F.collect_list(F.struct("pair", "count", "alone")).alias("shared"))
+        F.collect_list(F.struct("pair", "count")).alias("shared"))
     queries = blocks.mapInArrow(asked, QUERY).unionByName(often, allowMissingColumns=True)
     dealt = queries.repartition("part").sortWithinPartitions("part")
     answers = dealt.mapInArrow(answered, "row long, id long, n_tokens long, n_known long, base_score double, score double")
