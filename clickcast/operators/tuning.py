@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree
-from clickcast.session import committed
+from clickcast.session import committed, exists
 
 # Grid axes, first axis outermost: trial ids follow this order.
 TREE_GRID = {
@@ -165,7 +165,11 @@ def tree_grid(spark: SparkSession, train: DataFrame, validation: DataFrame,
         list(pool.map(work, todo))
     table = spark.createDataFrame([t.row() for t in trials if t.seconds is not None], TRIAL_SCHEMA)
     if lead["trial"] is not None and lead["model"] is None:
-        lead["model"] = tree.load(f"{folder(lead['trial'])}-model")
+        t = lead["trial"]
+        saved = f"{folder(t)}-model"
+        # In an earlier, larger grid the trial may not have led, so that its model wasn't saved.
+        lead["model"] = tree.load(saved) if exists(spark, saved) else tree.fit_full_leaves(
+            train, t.impurity, t.max_depth, t.max_bins, seed)
     return table, lead["model"], lead["trial"]
 
 

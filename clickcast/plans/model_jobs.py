@@ -45,11 +45,12 @@ class FeedData:
 
 def feed_data(spark: SparkSession, data_dir: str, kind: str, seed: int = SPLIT_SEED) -> FeedData:
     """Parsed lines of ``<kind>_train`` and ``<kind>_score``, parsed once and
-    checkpointed; valid training lines get a train/validation/test split,
+    checkpointed, with the text of bad lines only; valid training lines get a train/validation/test split,
     scoring lines the set ``score``. Release with ``parsed.unpersist()``."""
     train_feed, score_feed = f"{kind}_train", f"{kind}_score"
     lines = lines_of_feeds(table(spark, data_dir, "landed_lines"), [train_feed, score_feed])
-    parsed = materialize(parse_feed_lines(lines))
+    bad_text = F.when(~F.col("valid"), F.col("line"))
+    parsed = materialize(parse_feed_lines(lines).withColumn("line", bad_text))
     valid = valid_rows(parsed)
     train = assign_splits(valid.where(F.col("feed") == train_feed), KEY, seed=seed)
     score = valid.where(F.col("feed") == score_feed).withColumn("split", F.lit("score"))

@@ -87,3 +87,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of queries that are over. It does so when the
+    objects of those queries are collected on the driver, which can otherwise take half an hour."""
+    spark.sparkContext._jvm.System.gc()
