@@ -18,11 +18,14 @@ from clickcast.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents in no recognisable language: those without any letter.
+    """Give documents without a language label the predicted one, and drop those in no
+    recognisable language: texts without any letter.
 
     Without labelled documents no language is known, and all texts with a letter stay."""
     found = language.identify(docs, docs.where(remainder("doc_id", 4) != 2))
-    return found.where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    known = F.col("lang_pred") != "und"
+    named = found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred"))))
+    return named.where(known | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
