@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from clickcast.llm.blocks import column, remainder, text_blocks
 from clickcast.llm.elias_fano import EliasFano
 from clickcast.operators.ranking import running_totals
-from clickcast.session import written
+from clickcast.session import release_shuffles, written
 
 LEAST = 2
 PART_TOKENS = 1_500_000
@@ -260,12 +260,15 @@ def with_symbols(blocks: DataFrame, tokens: int) -> tuple[DataFrame, WordCounts]
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")) \
         .select("block", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     totals = written(listed.groupBy("word").agg(F.sum("count").alias("total")), "word-totals")
+    release_shuffles(blocks.sparkSession)
     often = totals.where(F.col("total") >= LEAST).withColumn("symbol", F.lit(1))
     ranked = running_totals(often, F.struct((-F.col("total")).alias("least"), "word").asc(), ["symbol"])
     known = written(totals.where(F.col("total") < LEAST).select("word", (-F.col("total")).cast("int").alias("symbol")).union(
         ranked.select("word", F.col("symbol_cum").cast("int"))), "word-symbols")
     back = listed.select("block", "number", "word").join(known, "word").groupBy("block").agg(
         F.collect_list(F.struct("number", "symbol")).alias("symbols"))
+    back = written(back, "block-symbols")
+    release_shuffles(blocks.sparkSession)
     by_count = dict(map(tuple, totals.groupBy("total").count().collect()))
     return blocks.drop("words", "counts").join(back, "block"), WordCounts(by_count, tokens)
 

@@ -20,6 +20,7 @@ get equal spans; without labelled rows only the pattern spans are returned.
 
 from __future__ import annotations
 
+import contextlib
 import ipaddress
 import re
 import zlib
@@ -41,10 +42,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Words (between white space) with a digit or an at sign.
 SHAPED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 EDGE = re.compile(r"^[^\w+(]*|[^\w)]*$")
-#: Addresses in any script. Longer words than ``ADDRESS_LENGTH`` hold none.
-ANY_EMAIL = re.compile(r"[^\s@()<>\[\],;:\"]+@(?:[^\s@()<>\[\],;:\"/.]+\.)+[^\W\d_][^\s@()<>\[\],;:\"/.?!]+")
+#: Addresses in any script. A name starts where the word or one of its parts does.
+ANY_EMAIL = re.compile(r"(?<![^\s()<>\[\],;:\"])[^\s@()<>\[\],;:\"]++@(?:[^\s@()<>\[\],;:\"/.]+\.)+[^\W\d_][^\s@()<>\[\],;:\"/.?!]+")
 COLONS = re.compile(r"(?<![\w:.])[0-9A-Fa-f:]*:[0-9A-Fa-f:]+(?![\w:])")
-ADDRESS_LENGTH = 400
 DIGITS = {"card": (13, 19), "phone": (9, 15)}
 FEATURES = 1 << 14
 #: Rows of the labelled table and steps of its training.
@@ -83,20 +83,14 @@ def right_digits(kind: str, text: str) -> bool:
     return low <= len(digits) <= high and (kind != "card" or luhn(digits))
 
 
-def address_in(word: str) -> Span | None:
-    """The e-mail or IPv6 address in a word, as a span of the word."""
-    if len(word) > ADDRESS_LENGTH:
-        return None
-    if word.count("@") == 1:
-        m = ANY_EMAIL.search(word)
-        return (0, *m.span()) if m else None
+def addresses_in(word: str) -> list[Span]:
+    """The e-mail and IPv6 addresses in a word, as spans of the word."""
+    found = [(0, *m.span()) for m in ANY_EMAIL.finditer(word)] if "@" in word else []
     for m in COLONS.finditer(word) if word.count(":") > 1 else ():
-        try:
+        with contextlib.suppress(ValueError):
             ipaddress.IPv6Address(m[0])
-        except ValueError:
-            continue
-        return 1, *m.span()
-    return None
+            found.append((1, *m.span()))
+    return found
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -127,9 +121,9 @@ def chains_of(text: str) -> list[list[tuple[int, int]]]:
 def shape(word: str) -> str:
     """A word with its letters as a and its digits as d, runs as a length up to 20;
     all addresses of a kind have one shape."""
-    address = address_in(word)
-    if address:
-        return KINDS[address[0]]
+    addresses = addresses_in(word)
+    if addresses:
+        return KINDS[addresses[0][0]]
     parts = re.findall(r"[0-9]+|[^\W\d_]+|[\W\d_]", word[:200])
     return "".join(f"d{min(len(p), 20)}" if p[0].isdigit() else "a" if p[0].isalpha() else p for p in parts)
 
@@ -261,8 +255,8 @@ def free(a: int, b: int, known: list[Span]) -> bool:
 
 def other_addresses(text: str, known: list[Span]) -> list[Span]:
     """Addresses that no known span touches."""
-    found = [(a, address_in(text[a:b])) for chain in chains_of(text) for a, b in chain]
-    return [(s[0], a + s[1], a + s[2]) for a, s in found if s and free(a + s[1], a + s[2], known)]
+    found = [(a, s) for chain in chains_of(text) for a, b in chain for s in addresses_in(text[a:b])]
+    return [(s[0], a + s[1], a + s[2]) for a, s in found if free(a + s[1], a + s[2], known)]
 
 
 def labelled_table(docs: DataFrame, text: str = "text") -> list[tuple[str, list[Span]]]:
@@ -311,8 +305,8 @@ def added_spans(text: str, known: list[Span], chains: list[list[tuple[int, int]]
             if labels[at]:
                 a, b = chain[at][0], chain[stop - 1][1]
                 if KINDS[kind] not in DIGITS:
-                    found = [(a, address_in(text[a:b])) for a, b in chain[at:stop]]
-                    out += [(kind, a + s[1], a + s[2]) for a, s in found if s and s[0] == kind and free(a + s[1], a + s[2], known)]
+                    found = [(a, s) for a, b in chain[at:stop] for s in addresses_in(text[a:b])]
+                    out += [(s[0], a + s[1], a + s[2]) for a, s in found if free(a + s[1], a + s[2], known)]
                 elif not any(c.isalpha() for c in text[a:b]) and right_digits(KINDS[kind], text[a:b]) and free(a, b, known):
                     out.append((kind, a, b))
             at = stop

@@ -29,3 +29,12 @@ def test_texts_without_a_language_label_are_kept(spark):
     texts = ["plain words", "\u6f22\u5b57", "12 a", "123 ...", "", None]
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
+
+
+def test_documents_without_a_label_get_the_predicted_language(spark):
+    words = {"en": "the house and this water with that light", "de": "das haus und dieses wasser mit jenem licht"}
+    rows = [(k, " ".join(words[x].split()[(k + j) % 8] for j in range(12)), x) for k in range(60) for x in [("en", "de")[k % 2]]]
+    rows += [(100, "und das wasser mit dem licht", None), (101, "and the water with this light", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {k: x for k, _, x in rows} | {100: "de", 101: "en"}

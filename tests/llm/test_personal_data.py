@@ -85,19 +85,27 @@ def test_model_adds_addresses_in_other_forms(spark):
     assert [texts[200 + k] for k in range(4)] == ["ask [email] now", "([email])", "from [ip], twice", odd[3]]
 
 
+def test_every_address_of_a_long_word_is_found():
+    # Invented addresses.
+    one, two = "info@m\u00fcller.example", "anna@m\u00fcller.example"
+    for word in (f"{one},{two}", f"[{one};{two}]", "x" * 500 + f",{one}" + ",y" * 500 + f",{two},z", f'{{"a":"{one}","b":"{two}"}}'):
+        assert [word[a:b] for _, a, b in p.addresses_in(word)] == [one, two]
+    assert p.addresses_in("a@b@c.example") == p.addresses_in("@" * 50_000) == p.addresses_in("a." * 50_000) == []
+    assert p.addresses_in("x@" + "a." * 50_000) == []
+
+
 def test_documents_equal_plain_search(spark, sf_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     rows = p.personal_data(spark, sf_dir).collect()
     assert len(rows) == len(texts)
-    more = []
     for r in rows:
         spans = plain_spans(texts[r.doc_id])
         listed = [f"{p.KINDS[k]}:{a}:{b}" for k, a, b in spans]
         assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == n for k, _, _ in spans) for n in range(4)]
         assert set(listed) <= set(r.spans.split(",")) | {""}
-        more += [texts[r.doc_id][int(s.split(":")[1]):int(s.split(":")[2])] for s in set(r.spans.split(",")) - {*listed, ""}]
-    assert not more, more
+        more = [s.split(":") for s in set(r.spans.split(",")) - {*listed, ""}]
+        assert all(int(a) >= end or int(b) <= start for _, a, b in more for _, start, end in spans)
 
 
 def test_empty_table(spark):
