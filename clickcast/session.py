@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +95,18 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of queries that are over. It does so when the
     objects of those queries are collected on the driver, which can otherwise take half an hour."""
     spark.sparkContext._jvm.System.gc()
+
+
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table in the shared work folder that is only needed inside the
+    ``with`` block; what this function wrote is removed after it."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        release_shuffles(spark)
