@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from clickcast.llm.blocks import column, remainder, text_blocks
 from clickcast.llm.elias_fano import EliasFano
 from clickcast.operators.ranking import running_totals
-from clickcast.session import release_shuffles, written
+from clickcast.session import passing_table, release_shuffles, written
 
 LEAST = 2
 PART_TOKENS = 1_500_000
@@ -224,7 +224,7 @@ def word_blocks(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
                         F.col(text).alias("text"), training.alias("training"))
     made = texts.mapInArrow(number, "words array<string>, counts array<long>, rows array<long>, ids array<long>, "
                                     "used array<boolean>, numbers binary, ends array<int>")
-    return written(made.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    return made.withColumn("block", F.monotonically_increasing_id())
 
 
 def cells(batch: pa.RecordBatch, row: int, *names: str) -> list[pa.Array]:
@@ -267,10 +267,10 @@ def with_symbols(blocks: DataFrame, tokens: int) -> tuple[DataFrame, WordCounts]
         ranked.select("word", F.col("symbol_cum").cast("int"))), "word-symbols")
     back = listed.select("block", "number", "word").join(known, "word").groupBy("block").agg(
         F.collect_list(F.struct("number", "symbol")).alias("symbols"))
-    back = written(back, "block-symbols")
-    release_shuffles(blocks.sparkSession)
     by_count = dict(map(tuple, totals.groupBy("total").count().collect()))
-    return blocks.drop("words", "counts").join(back, "block"), WordCounts(by_count, tokens)
+    with passing_table(back, "block-symbols") as back:
+        release_shuffles(blocks.sparkSession)
+        return written(blocks.drop("words", "counts").join(back, "block"), "numbered-blocks"), WordCounts(by_count, tokens)
 
 
 class Tokens:
@@ -305,11 +305,11 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """One row per document: its id, ``n_tokens``, ``n_known`` (tokens that occur
     in training texts), ``train_tokens``, ``base_score`` (by smoothed word counts
     alone) and ``score``, the model's log10 probability of the text."""
-    blocks = word_blocks(docs, doc_id, text, training)
-    found = blocks.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)),
-                       F.sum(F.element_at("ends", -1))).first()
-    tokens, all_tokens = found[0] or 0, found[1] or 0
-    blocks, words = with_symbols(blocks, tokens)
+    with passing_table(word_blocks(docs, doc_id, text, training), "word-blocks") as listed:
+        found = listed.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)),
+                           F.sum(F.element_at("ends", -1))).first()
+        tokens, all_tokens = found[0] or 0, found[1] or 0
+        blocks, words = with_symbols(listed, tokens)
     parts = all_tokens // PART_TOKENS + 1
     sums = ["n_tokens", "n_known", "base_score", "score"]
     names = ["part", "rows", "ids", "sizes", "known", "base", "score", "first", "docs", "tokens", "numbers", "shared"]
