@@ -290,8 +290,8 @@ class Tokens:
         self.c, self.b = symbol[flat[at]], np.maximum(symbol[flat[at - 1]], 0)
         self.a = np.where(first[at - 1], 0, np.maximum(symbol[flat[at - 2]], 0))
         self.count = words.of(symbol)[flat[at]]
-        # A word with over a quarter of a part's share of the tokens has several parts.
-        self.spread = np.minimum(1 + words.of(symbol)[flat[at - 1]] * 4 * parts // max(all_tokens, 1), parts)
+        # A word with more tokens than a part has on average has several parts.
+        self.spread = np.minimum(1 + words.of(symbol)[flat[at - 1]] * parts // max(all_tokens, 1), parts)
         self.home = self.b * 2654435761 % (1 << 32) % parts
         self.part = (self.home + (self.a * 40503 + 7) % 65521 % self.spread) % parts
 
