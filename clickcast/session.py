@@ -98,12 +98,16 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 @contextmanager
-def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def passing_table(df: DataFrame, name: str, by: str | None = None) -> Iterator[DataFrame]:
     """``df`` as a table in the shared work folder that is only needed inside the
-    ``with`` block; what this function wrote is removed after it."""
+    ``with`` block; what this function wrote is removed after it. With ``by``, each
+    value of that column has a folder of its own."""
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    if by:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    else:
+        df.write.parquet(path)
     try:
         yield spark.read.parquet(path)
     finally:
