@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.operators import ranking, sgd, tree
-from clickcast.session import committed, exists
+from clickcast.session import committed, exists, release_shuffles
 
 # Grid axes, first axis outermost: trial ids follow this order.
 TREE_GRID = {
@@ -44,6 +44,10 @@ SGD_SWEEPS = [
     ("step", [10.0, 50.0, 100.0, 200.0], {"iterations": 100, "fraction": 1.0}),
     ("fraction", [0.5, 0.8, 1.0], {"iterations": 100, "step": 100.0}),
 ]
+# Linear models whose validation scores are ranked together. An exact ROC area sorts
+# the rows once per model, so this bounds how many copies of the scores lie on disk:
+# with a tenth of the rows in validation, about as many scores as there are rows.
+MODELS_AT_ONCE = 12
 SGD_DEFAULT = {"iterations": 25, "step": 10.0, "fraction": 0.5}
 
 TRIAL_SCHEMA = ("trial_id int, impurity string, max_depth int, max_bins int, "
@@ -213,14 +217,19 @@ def linear_summaries(validation: DataFrame, scaler, weight_sets: list[list[float
 
 def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[float]],
                       label: str = "label") -> list[tuple]:
-    """``(auc_hard, auc_score)`` of several linear models on the same rows in
-    one pass: rows are paired with every model id, the weights come from a
-    small broadcast table joined on that id, and one grouped summary gives
-    every model's confusion cells and exact ROC area (of the margin, which
-    orders rows exactly as the probability does). Equal models, such as those
+    """``(auc_hard, auc_score)`` of several linear models on the same rows,
+    ``MODELS_AT_ONCE`` in a pass: rows are paired with the pass's model ids, the
+    weights come from a small broadcast table joined on that id, and one grouped
+    summary gives every model's confusion cells and exact ROC area (of the margin,
+    which orders rows exactly as the probability does). Equal models, such as those
     that stopped early at the same point, are evaluated once."""
     distinct = list(dict.fromkeys(map(tuple, weight_sets)))
-    found = dict(zip(distinct, linear_summaries(validation, scaler, distinct, label)))
+    found = {}
+    for i in range(0, len(distinct), MODELS_AT_ONCE):
+        if i:
+            release_shuffles(validation.sparkSession)
+        some = distinct[i:i + MODELS_AT_ONCE]
+        found.update(zip(some, linear_summaries(validation, scaler, some, label)))
     out = []
     for a in (found[tuple(w)] for w in weight_sets):
         if a is None:
@@ -236,10 +245,10 @@ def linear_validation(validation: DataFrame, scaler, weight_sets: list[list[floa
 def sgd_trials(prepared_train: DataFrame, validation: DataFrame, scaler, settings: list[dict],
                seed: int = sgd.SAMPLE_SEED):
     """Run SGD for a list of settings, sharing one trajectory among settings
-    that differ only in iteration count, and measure validation AUCs of all
-    settings in one pass. Returns one dict per setting with its model; its
+    that differ only in iteration count, and measure the validation AUCs of
+    all settings. Returns one dict per setting with its model; its
     seconds run from the start of training to the setting's last iteration,
-    plus the validation pass."""
+    plus the validation of all settings."""
     groups = {}
     for s in settings:
         groups.setdefault((float(s["step"]), float(s["fraction"])), []).append(s)

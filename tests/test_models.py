@@ -287,3 +287,13 @@ def test_tree_grid_order_and_winner(spark, sf_dir):
                                 "trial_id int, impurity string, max_depth int, max_bins int, "
                                 "auc_hard double, auc_score double, seconds double")
     assert tuning.best_trial(tbl).first()["trial_id"] == first_best
+
+
+def test_models_ranked_in_several_passes_score_alike(spark, monkeypatch):
+    df = spark.range(300).selectExpr("array(double(id % 7), double(id % 11)) AS features", "double(id % 3 = 0) AS label")
+    scaler = fit_scaler(df, ["a", "b"])
+    weights = [[1.0, 0.5], [0.0, 1.0], [1.0, 0.5], [-1.0, 2.0], [0.0, 0.0]]
+    once = tuning.linear_validation(df, scaler, weights)
+    monkeypatch.setattr(tuning, "MODELS_AT_ONCE", 2)
+    assert tuning.linear_validation(df, scaler, weights) == once
+    assert once[0] == once[2] and once[4] == (0.5, 0.5)
