@@ -6,23 +6,31 @@ order become the shards. Neighbours on the curve are neighbours in every
 dimension, so a shard covers a small range of each of them and readers can skip
 most files by the minimum and maximum of any column.
 
-Defined results: a null dimension counts as the smallest value; ties on the
-curve are ordered by id; shard sizes differ by at most one row; an empty table
-gives an empty table.
+The curve's order is first found for the ids alone. It gives the first row of
+each shard, and with these few rows every task knows the shard of its full rows:
+they are shuffled once and written once, in order, one folder for each shard.
+
+Defined results: a null dimension counts as the smallest value (a text as empty);
+ties on the curve are ordered by id, and rows that share an id too may be split
+between two shards in any order; shard sizes differ by at most one row; an empty
+table gives an empty table. All columns are kept, but for the caller's own
+``shard``, ``slot`` and ``curve_...``, which are replaced.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcast.session import written
+from clickcast.operators.ranking import running_totals
+from clickcast.session import fresh_path, written
 
 SHARDS = 8
 BITS = 5
 ROW_BITS = 33  # of monotonically_increasing_id, for the row within its partition
+PLACE, COPY, NUMBER, PART, OFFSET = "curve_place", "curve_copy", "curve_number", "curve_part", "curve_offset"
 
 
 def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -52,54 +60,95 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def text_order(column: str) -> Column:
-    """A number that orders texts by their first six bytes."""
-    raw = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(raw, 16, 10).cast("double")
+def text_borders(values: DataFrame, name: str, cells: int) -> list[str]:
+    """The texts at the ``cells - 1`` inner quantiles of a column, found from its
+    distinct values and their counts."""
+    counts = values.groupBy(name).agg(F.count("*").alias("rows"))
+    total = values.count()
+    ends = running_totals(counts, F.col(name).asc(), ["rows"])
+    reached = ends.select(name, F.expr(f"(rows_cum - rows) * {cells} div {max(total, 1)}").alias("low"),
+                          F.expr(f"rows_cum * {cells} div {max(total, 1)}").alias("high"))
+    found = sorted(map(tuple, reached.where("high > low").collect()), key=lambda r: r[1])
+    return [value for value, low, high in found for _ in range(low, min(high, cells - 1))]
 
 
 def with_place(df: DataFrame, dimensions: list[Column], bits: int = BITS) -> DataFrame:
-    """``df`` with its ``place`` on the curve over the numeric ``dimensions``."""
+    """``df`` with its place on the curve over the ``dimensions``, texts or numbers.
+
+    A value's cell is its rank among all rows, so a dimension of few values spreads
+    over the whole grid like any other."""
     names = [f"dimension_{k}" for k in range(len(dimensions))]
-    metric = df.select(*[F.coalesce(d.cast("double"), F.lit(-np.inf)).alias(n) for d, n in zip(dimensions, names)])
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = [np.unique(c) for c in metric.approxQuantile(names, shares, 0.002)]
+    text = [t == "string" for _, t in df.select(*dimensions).dtypes]
+    filled = [F.coalesce(d, F.lit("")) if t else F.coalesce(d.cast("double"), F.lit(-np.inf))
+              for d, t in zip(dimensions, text)]
+    metric = df.select(*[d.alias(n) for d, n in zip(filled, names)])
+    cells = 1 << bits
+    numbers = [n for n, t in zip(names, text) if not t]
+    borders = dict(zip(numbers, metric.approxQuantile(numbers, [k / cells for k in range(1, cells)], 0.002)))
+    borders |= {n: text_borders(metric, n, cells) for n, t in zip(names, text) if t}
+    cuts = [np.array(borders[n], object if t else float) for n, t in zip(names, text)]
 
     @F.pandas_udf("long")
     def place(*values: pd.Series) -> pd.Series:
-        cells = np.stack([np.searchsorted(c, v, side="left") for c, v in zip(cuts, values)], axis=1)
-        return pd.Series(curve_index(cells, bits))
-
-    return df.withColumn("place", place(*[F.coalesce(d.cast("double"), F.lit(-np.inf)) for d in dimensions]))
-
-
-def cut_runs(df: DataFrame, row_id: str, shards: int = SHARDS) -> DataFrame:
-    """``df`` with ``shard`` and ``slot``: equal runs of the order by ``place`` and ``row_id``.
-
-    Rows are sorted over range partitions and numbered in each; the sizes of the
-    partitions, one number each, then make the numbers global."""
-    ordered = df.repartitionByRange("place", row_id).sortWithinPartitions("place", row_id)
-    ordered = written(ordered.withColumn("number", F.monotonically_increasing_id()), "curve-order")
-    part = F.shiftright("number", ROW_BITS)
-    sizes = sorted(map(tuple, ordered.groupBy(part.alias("part")).count().collect()))
-    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
-    total = before[-1]
-    offsets = df.sparkSession.createDataFrame(
-        [(p, at) for (p, _), at in zip(sizes, before)], "part long, offset long")
-    rank = F.col("offset") + F.col("number").bitwiseAND((1 << ROW_BITS) - 1)
-    ranked = ordered.withColumn("part", part).join(offsets, "part").withColumn("rank", rank)
-    shard = F.expr(f"rank * {shards} div {max(total, 1)}")
-    return ranked.withColumn("shard", shard.cast("int")) \
-        .withColumn("slot", F.expr(f"rank - (shard * {total}L + {shards - 1}) div {shards}")) \
-        .drop("part", "offset", "number", "rank")
+        found = [np.searchsorted(c, v.to_numpy(c.dtype), side="left") for c, v in zip(cuts, values)]
+        return pd.Series(curve_index(np.stack(found, axis=1), bits))
+
+    return df.withColumn(PLACE, place(*filled))
+
+
+def in_order(placed: DataFrame, row_id: str) -> DataFrame:
+    """Rows sorted along the curve over range partitions; ``COPY`` numbers those with one id."""
+    same = Window.partitionBy(PLACE, row_id).orderBy(PLACE)
+    return placed.repartitionByRange(PLACE, row_id).withColumn(COPY, F.row_number().over(same))
+
+
+def with_rank(numbered: DataFrame, rank: str, groups: list[str]) -> DataFrame:
+    """``numbered`` with the ``rank`` of each row, from 0 in each of the ``groups``.
+
+    ``NUMBER`` counts the rows of each task that wrote them; the sizes of these runs,
+    one row for each task and group, turn it into a rank."""
+    runs = numbered.withColumn(PART, F.shiftright(NUMBER, ROW_BITS))
+    earlier = Window.partitionBy(*groups).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = runs.groupBy(*groups, PART).agg(F.min(NUMBER).alias("first"), F.count("*").alias("rows"))
+    offsets = sizes.select(*groups, PART, (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias(OFFSET))
+    return runs.join(F.broadcast(offsets), [*groups, PART]).withColumn(rank, F.col(NUMBER) + F.col(OFFSET)) \
+        .drop(PART, OFFSET, NUMBER)
+
+
+def first_rows(placed: DataFrame, row_id: str, shards: int) -> list[tuple]:
+    """Place, id and copy of the first row of each shard but the first."""
+    keys = in_order(placed.select(PLACE, row_id), row_id).withColumn(NUMBER, F.monotonically_increasing_id())
+    keys = written(keys, "curve-order")
+    total = keys.count()
+    starts = [-(-k * total // shards) for k in range(1, shards)]
+    ranked = with_rank(keys, "rank_on_curve", []).where(F.col("rank_on_curve").isin(starts))
+    found = {r[-1]: tuple(r[:-1]) for r in ranked.select(PLACE, row_id, COPY, "rank_on_curve").collect()}
+    return [found[at] for at in starts if at in found]
+
+
+def write_shards(df: DataFrame, dimensions: list[Column], row_id: str, path: str, shards: int = SHARDS,
+                 bits: int = BITS) -> DataFrame:
+    """Write the full rows of ``df`` to ``path``, a folder for each shard, and return
+    them with their ``shard`` and ``slot``, the place in it."""
+    placed = with_place(df.drop("shard", "slot", COPY, NUMBER), dimensions, bits)
+    kind = placed.schema[row_id].dataType
+    here = F.struct(PLACE, row_id, COPY)
+    shard = F.lit(0)
+    for place, first, copy in first_rows(placed, row_id, shards):
+        border = F.struct(F.lit(place).cast("long").alias(PLACE), F.lit(first).cast(kind).alias(row_id), F.lit(copy).alias(COPY))
+        shard += (here >= border).cast("int")
+    rows = in_order(placed, row_id).withColumn("shard", shard).withColumn(NUMBER, F.monotonically_increasing_id())
+    rows = rows.sortWithinPartitions("shard", NUMBER).drop(PLACE, COPY)
+    rows.write.partitionBy("shard").parquet(path)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(path)
+    return with_rank(stored, "slot", ["shard"])
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document, ordered by size, language and source."""
+    """Documents written in shards by size, language and source: the shard and slot of each."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = with_place(rows, [F.col("size"), text_order("lang"), text_order("source")])
-    return cut_runs(placed, "doc_id").select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                                             "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(text) + 1).cast("long")
+    stored = write_shards(docs, [size, F.col("lang"), F.col("source")], "doc_id", fresh_path(spark, "shards"))
+    return stored.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
