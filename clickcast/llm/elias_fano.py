@@ -8,6 +8,10 @@ import numpy as np
 PLACES = np.array([[*(i for i in range(8) if b >> i & 1), *[0] * 8][:8] for b in range(256)], np.uint8)
 
 
+#: Values that a search decodes at a time.
+RUN = 1 << 16
+
+
 class EliasFano:
     """The low bits of each value lie packed in one string of bits; the high
     parts are the ones of another, in which value i has its one at i + high(i).
@@ -40,6 +44,9 @@ class EliasFano:
         rows = np.arange(len(at))
         left = left - np.where(byte > 0, sums[rows, byte - 1], 0)
         value = word * 64 + byte * 8 + PLACES[octets[rows, byte], left] - at
+        return self.with_low(value, at)
+
+    def with_low(self, value: np.ndarray, at: np.ndarray) -> np.ndarray:
         if not self.width:
             return value
         bit = at * self.width
@@ -47,3 +54,28 @@ class EliasFano:
         for k in range((self.width + 14) // 8):
             chunk |= self.low[(bit >> 3) + k].astype(np.int64) << 8 * k
         return value << self.width | chunk >> (bit & 7) & ((1 << self.width) - 1)
+
+    def run(self, start: int, stop: int) -> np.ndarray:
+        """The values from ``start`` to before ``stop``, decoded in one go."""
+        if start >= stop:
+            return np.empty(0, np.int64)
+        first, last = np.searchsorted(self.before, [start, stop - 1], side="right") - 1
+        ones = np.flatnonzero(np.unpackbits(self.high[8 * first:8 * last + 8], bitorder="little"))
+        skipped = start - int(self.before[first])
+        at = np.arange(start, stop)
+        return self.with_low(ones[skipped:skipped + len(at)] + 64 * first - at, at)
+
+    def successors(self, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each wanted number, in rising order, the position of the first value that is
+        not smaller (``size``: none), and whether it is equal."""
+        at, equal = np.full(len(want), self.size), np.zeros(len(want), bool)
+        done = 0
+        for start in range(0, self.size, RUN):
+            values = self.run(start, min(start + RUN, self.size))
+            stop = done + int(np.searchsorted(want[done:], values[-1], side="right"))
+            found = np.searchsorted(values, want[done:stop])
+            at[done:stop], equal[done:stop] = start + found, values[found] == want[done:stop]
+            done = stop
+            if done == len(want):
+                break
+        return at, equal

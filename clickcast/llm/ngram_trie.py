@@ -17,9 +17,10 @@ Within a part, each word has two families of children: the words that follow it,
 those that come before it, which have the words that follow both as children. A level
 keeps its word numbers and its child pointers as non-decreasing sequences in
 Elias-Fano code: the numbers of each family are raised by the last value of the family
-before, and a child is found by searching its family for its own number plus that
-amount. Probabilities and back-off weights are quantised to 16 bits in fixed steps. All
-levels lie in one file that the task maps into memory.
+before, and a child is found as the successor of its own number plus that amount. The
+numbers asked for are sorted, so one pass over a level finds them all. Probabilities and
+back-off weights are quantised to 16 bits in fixed steps. All levels lie in one file that
+the task maps into memory.
 
 Documents are first written as blocks of word numbers with a list of distinct words,
 so that later passes neither split nor move their texts.
@@ -86,21 +87,18 @@ class Level:
         if not self.words.size:
             return out[back]
         asked = np.flatnonzero(parent >= 0)
-        low, stop = self.first[parent[asked]], self.first[parent[asked] + 1]
-        # The family before ends with the amount that this one was raised by.
-        base = np.zeros(len(asked), np.int64)
+        new = np.diff(parent[asked], prepend=-1) > 0  # the keys are in order
+        families, of = parent[asked][new], np.cumsum(new) - 1
+        low, stop = self.first[families], self.first[families + 1]
+        # A family's numbers lie above the last one of the family before, by which they were
+        # raised. So the wanted numbers up to its own last one rise from family to family.
+        base, last = np.zeros(len(families), np.int64), np.zeros(len(families), np.int64)
         base[low > 0] = self.words[low[low > 0] - 1]
-        want, high = word[asked] + base, stop.copy()
-        open_ = np.flatnonzero(low < high)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            less = self.words[middle] < want[open_]
-            low[open_[less]] = middle[less] + 1
-            high[open_[~less]] = middle[~less]
-            open_ = open_[low[open_] < high[open_]]
-        some = np.flatnonzero(low < stop)
-        hit = some[self.words[low[some]] == want[some]]
-        out[asked[hit]] = low[hit]
+        last[low < stop] = self.words[stop[low < stop] - 1]
+        want = word[asked] + base[of]
+        within = want <= last[of]
+        at, equal = self.words.successors(want[within])
+        out[asked[within][equal]] = at[equal]
         return out[back]
 
 
@@ -138,8 +136,8 @@ class Trie:
         self.after = Level(parents, keys & LOW, len(before), share)
 
         two = a > 0
-        context, times = counted(np.searchsorted(before, b[two]) << 32 | a[two])
-        triples, count = counted(np.searchsorted(context, np.searchsorted(before, b[two]) << 32 | a[two]) << 32 | c[two])
+        context, at, times = np.unique(np.searchsorted(before, b[two]) << 32 | a[two], return_inverse=True, return_counts=True)
+        triples, count = counted(at << 32 | c[two])
         good = (count >= LEAST) & (triples & LOW > 0)
         triples, count = triples[good], count[good]
         used, parents = np.unique(triples >> 32, return_inverse=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.llm import elias_fano
 from clickcast.llm import ngram_trie as t
 from clickcast.llm.elias_fano import EliasFano
 
@@ -16,6 +17,18 @@ def test_elias_fano_returns_each_value(values):
     assert code[np.arange(len(values))].tolist() == values
 
 
+@pytest.mark.parametrize("run", [1, 3, 64, 1 << 16])
+def test_successors_equal_a_search_of_the_plain_values(monkeypatch, run):
+    monkeypatch.setattr(elias_fano, "RUN", run)
+    rng = np.random.default_rng(1)
+    for size, top in ((0, 9), (1, 9), (200, 50), (200, 100_000)):
+        values = np.sort(rng.integers(0, top, size))
+        want = np.sort(np.append(rng.integers(0, top + 9, 300), values))
+        at, equal = EliasFano(values).successors(want)
+        assert at.tolist() == np.searchsorted(values, want).tolist()
+        assert equal.tolist() == np.isin(want, values).tolist()
+
+
 def plain_model(texts):
     """Probability of a token after the two before it, straight from counts of the texts."""
     grams = [Counter(), Counter(), Counter()]
