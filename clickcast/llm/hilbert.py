@@ -10,7 +10,8 @@ The curve's order is first found for the ids alone. It gives the first row of
 each shard, and with these few rows every task knows the shard of its full rows:
 they are shuffled once and written once, in order, one folder for each shard.
 
-Defined results: a null dimension counts as the smallest value (a text as empty);
+Defined results: a null dimension counts as the smallest value (a text as empty), NaN
+as the largest;
 ties on the curve are ordered by id, and rows that share an id too may be split
 between two shards in any order; shard sizes differ by at most one row; an empty
 table gives an empty table. All columns are kept, but for the caller's own

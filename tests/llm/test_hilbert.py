@@ -42,6 +42,14 @@ def test_order_of_a_table_equals_a_plain_sort(spark, tmp_path):
     assert got == np.argsort(hilbert.curve_index(cells, 3), kind="stable").tolist()
 
 
+def test_dimensions_of_texts_only_and_values_that_are_no_number(spark, tmp_path):
+    df = spark.range(20).selectExpr("id", "cast(id % 4 AS string) AS a", "if(id % 2 = 0, double('NaN'), null) AS b")
+    for name, dimensions in (("texts", [F.col("a")]), ("none", [F.col("b")])):
+        stored = hilbert.write_shards(df, dimensions, "id", str(tmp_path / name), shards=2)
+        first = {r.id for r in stored.where("shard = 0").collect()}
+        assert first == {k for k in range(20) if (k % 4 < 2 if name == "texts" else k % 2)}
+
+
 def test_readers_can_skip_files_by_each_dimension(spark, tmp_path):
     df = spark.range(4096).selectExpr("id", "id * 1103 % 4096 div 256 AS a", "concat('https://site-', char(97 + id * 1103 % 16)) AS b",
                                       "id * 1103 % 4096 div 16 % 16 * 1.5 AS c")
