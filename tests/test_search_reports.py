@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from clickcast.operators import ranking
 from clickcast.plans import search_reports as sr
+from clickcast.sources.tables import impressions
 from conftest import assert_same_rows
 
 CASES = [
@@ -132,3 +133,12 @@ def test_first_n_by_file_matches_sorting(spark):
                for r in ranking.first_n_by_file(df, n, block_lines=4).orderBy("n").collect()]
         want = [(i + 1, f, ln) for i, (f, ln) in enumerate(ordered[:n])]
         assert got == want
+
+
+def test_copies_are_removed_by_a_sort_after_the_shuffle(spark):
+    log = spark.createDataFrame([(1, 7, 2), (1, 7, 2), (1, 8, 3), (2, 7, 1)], "srch_id long, prop_id long, position int")
+    found = impressions(log, ["position"])
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 2), (1, 8, 3), (2, 7, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning")[-1]
+    assert "Aggregate" not in plan and "Sort" in plan and "Sort" not in before_shuffle
