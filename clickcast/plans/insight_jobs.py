@@ -68,12 +68,12 @@ def feature_importance_job(spark: SparkSession, data_dir: str, parallelism: int
     click, booking = tree_job(spark, data_dir, "click").model, sgd_job(spark, data_dir, "booking").model
     out = []
     for name, layout, score in (("tree", CLICK, lambda df: tree.score(click, tree.vectorize(df))), ("sgd", BOOKING, booking.transform)):
-        rows = materialize(with_other_row(feed_rows(lines, [f"{layout.name}_score"]), KEY))
+        rows = materialize(with_other_row(feed_rows(lines, [f"{layout.name}_score"]), KEY).select("label", "features", "other"))
 
         def area(k: int | None) -> float | None:
             """ROC area with feature ``k`` from the other row; None: untouched."""
-            mixed = rows if k is None else rows.withColumn("features", F.transform("features", lambda x, i: F.when(
-                i == k, F.get("other", F.lit(k))).otherwise(x)))
+            mixed = rows.select("label", F.array(*[F.get("other" if i == k else "features", F.lit(i))
+                                                   for i in range(len(layout.feature_names))]).alias("features"))
             return ranking.auc_summary(score(mixed), "probability", "label").get((), {}).get("auc")
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
