@@ -297,3 +297,12 @@ def test_models_ranked_in_several_passes_score_alike(spark, monkeypatch):
     monkeypatch.setattr(tuning, "MODELS_AT_ONCE", 2)
     assert tuning.linear_validation(df, scaler, weights) == once
     assert once[0] == once[2] and once[4] == (0.5, 0.5)
+
+
+def test_trials_read_training_rows_in_few_equal_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 4000, 1, 5 * cores).selectExpr("id AS v", "id % 2 AS y", "id AS other").where("v < 1000 OR v % 2 = 0")
+    with tuning.trial_sets(rows, rows.limit(10)) as (train, validation):
+        sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == cores and max(sizes) < 1.2 * min(sizes)
+        assert train.agg(F.sum("v")).first() == rows.agg(F.sum("v")).first() and validation.count() == 10
