@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickcast.operators import ranking, sgd
 from clickcast.operators.history import with_click_rate
 from clickcast.operators.scaler import fit_scaler
+from clickcast.operators.tuning import fits_at_once
 from clickcast.plans import decision_jobs, exports, log_jobs
 from conftest import assert_same_rows
 
@@ -105,3 +106,7 @@ def test_booking_models_share_their_rows(spark, sf_dir):
     for part in ("validation", "test"):
         assert found["base", part].rows == found["with_click_rate", part].rows
         assert found["with_click_rate", part].auc_score > 0.6
+
+
+def test_large_trees_are_fitted_one_by_one():
+    assert [fits_at_once(rows, 4) for rows in (0, 1_000_000, 10_000_000, 500_000_000)] == [4, 4, 2, 1]
