@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from clickcast.operators import ranking
 from clickcast.plans import search_reports as sr
+from clickcast.sources import tables
 from clickcast.sources.tables import impressions
 from conftest import assert_same_rows
 
@@ -142,3 +143,10 @@ def test_copies_are_removed_by_a_sort_after_the_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.split("Exchange hashpartitioning")[-1]
     assert "Aggregate" not in plan and "Sort" in plan and "Sort" not in before_shuffle
+
+
+def test_a_larger_log_is_sorted_in_more_parts(spark, monkeypatch):
+    log = spark.range(4000).selectExpr("id % 2000 AS srch_id", "id % 5 AS prop_id", "int(id % 5) AS position")
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 100)
+    found = tables.impressions(log, ["position"])
+    assert found.rdd.getNumPartitions() == 40 and found.count() == 2000
