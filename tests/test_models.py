@@ -239,6 +239,16 @@ def test_grid_resume_fits_only_unfinished(spark, sf_dir, tmp_path, monkeypatch):
     rows.unpersist()
 
 
+def test_trial_ranks_stored_scores(spark, monkeypatch):
+    rows = tree.vectorize(spark.range(200).selectExpr("array(double(id % 7), double(id)) AS features", "double(id % 3 = 0) AS label"))
+    ranked, usual = [], tuning.validation_auc
+    monkeypatch.setattr(tuning, "validation_auc", lambda scored: ranked.append(scored) or usual(scored))
+    for impurity in ("gini", "entropy"):
+        hard, soft, _, model = tuning.tree_trial(rows, rows, impurity, 4, 10)
+        assert (hard, soft) == usual(tree.score(model, rows))
+        assert "UDF" not in ranked[-1]._jdf.queryExecution().toString()
+
+
 def test_holdout_report_counts(spark, sf_dir):
     rep = mr.holdout_report(spark, sf_dir).collect()
     valid = mr._rows(spark, sf_dir, "click_train").count()
