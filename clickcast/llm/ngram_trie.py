@@ -310,6 +310,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         blocks, words = with_symbols(listed, tokens)
     parts = all_tokens // PART_TOKENS + 1
     sums = ["n_tokens", "n_known", "base_score", "score"]
+    answer = ["first", "rows", "score", "ids", "sizes", "known", "base"]
     names = ["part", "rows", "ids", "sizes", "known", "base", "score", "first", "docs", "tokens", "numbers", "shared"]
     lists = [pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
     pair = pa.list_(pa.struct([("pair", pa.int64()), ("count", pa.int64())]))
@@ -351,15 +352,15 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                                                  names=["pair", "count", "home", "spread"])
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per document from each part, whose rows follow each other."""
+        """From each part, whose rows follow each other, one row per block with the sums of its documents."""
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 part = row.column(0)[0].as_py()
                 if part < 0:
-                    rows, ids, sizes, known, base, score = cells(row, 0, "rows", "ids", "sizes", "known", "base", "score")
-                    yield pa.RecordBatch.from_arrays([rows, ids, sizes, known, base, score], names=["row", "id", *sums])
+                    own = [column(row, c) for c in ("rows", "score", "ids", "sizes", "known", "base")]
+                    yield pa.RecordBatch.from_arrays([own[0].flatten()[:1], *own], names=answer)
                     continue
                 if held and held[0].column(0)[0].as_py() != part:
                     yield from scored(held)
@@ -369,12 +370,13 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             yield from scored(held)
 
     def scored(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, used, numbers, shared = [], [], [], None
+        firsts, rows, used, numbers, shared = [], [], [], [], None
         for row in held:
             if column(row, "numbers")[0].is_valid:
                 first, docs, n = (column(row, c)[0].as_py() for c in ("first", "docs", "tokens"))
                 data = unpacked(column(row, "numbers")[0].as_py(), 2 * docs + 3 * n)
                 sizes = data[docs:2 * docs]
+                firsts.append(first)
                 rows.append(np.repeat(first + np.cumsum(data[:docs], dtype=np.int64), sizes >> 1))
                 used.append(np.repeat(sizes & 1 == 1, sizes >> 1))
                 numbers.append(data[2 * docs:].reshape(3, n))
@@ -390,9 +392,33 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         trie = Trie(*values[:, trained], shared).mapped()
         documents, at = np.unique(row, return_inverse=True)
         score = np.bincount(at, weights=trie.score(*values))
-        zero = pa.array(np.zeros(len(documents), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(documents), pa.nulls(len(documents), pa.int64()), zero, zero,
-                                          pa.array(np.zeros(len(documents))), pa.array(score)], names=["row", "id", *sums])
+        firsts = np.sort(firsts)
+        edges = pa.array(np.append(np.searchsorted(documents, firsts), len(documents)), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(firsts), *(pa.ListArray.from_arrays(edges, pa.array(x)) for x in (documents, score)),
+                                          *(pa.nulls(len(firsts), x) for x in lists[1:5])], names=answer)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per document from the answers to its block, which follow each other."""
+        first, own, total = None, None, np.empty(0)
+
+        def documents() -> pa.RecordBatch:
+            ids, sizes, known, base = own
+            return pa.RecordBatch.from_arrays([ids, sizes, known, base, pa.array(total[:len(ids)])], names=["id", *sums])
+
+        for batch in batches:
+            for k in range(batch.num_rows):
+                if column(batch, "first")[k].as_py() != first:
+                    if own:
+                        yield documents()
+                    first, own, total = column(batch, "first")[k].as_py(), None, np.empty(0)
+                at, score = (x.to_numpy() for x in cells(batch, k, "rows", "score"))
+                at = at - first
+                total = np.append(total, np.zeros(max(at[-1] + 1 - len(total), 0)))
+                total[at] += score
+                if column(batch, "ids")[k].is_valid:
+                    own = cells(batch, k, "ids", "sizes", "known", "base")
+        if own:
+            yield documents()
 
     often = blocks.mapInArrow(pairs, "pair long, count long, home long, spread long").groupBy("pair").agg(
         F.sum("count").alias("count"), *[F.max(c).alias(c) for c in ("home", "spread")])
@@ -401,8 +427,10 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         F.collect_list(F.struct("pair", "count")).alias("shared"))
     queries = blocks.mapInArrow(asked, QUERY).unionByName(often, allowMissingColumns=True)
     dealt = queries.repartition("part").sortWithinPartitions("part")
-    answers = dealt.mapInArrow(answered, "row long, id long, n_tokens long, n_known long, base_score double, score double")
-    out = answers.groupBy("row").agg(F.max("id").alias("id"), *[F.sum(c).alias(c) for c in sums])
+    answers = dealt.mapInArrow(answered, "first long, rows array<long>, score array<double>, ids array<long>, "
+                                         "sizes array<long>, known array<long>, base array<double>")
+    out = answers.repartition("first").sortWithinPartitions("first").mapInArrow(
+        summed, "id long, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("id").alias(doc_id), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                       "base_score", "score")
 

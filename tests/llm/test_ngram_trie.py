@@ -73,6 +73,20 @@ def test_scores_equal_plain_model(spark, monkeypatch, part_tokens):
         assert sum(p((*context, w)) for w in known) + p((*context, "new")) == pytest.approx(1)
 
 
+def test_parts_answer_each_block_in_one_row(spark, monkeypatch):
+    monkeypatch.setattr(t, "PART_TOKENS", 200)
+    df = spark.range(0, 400, 1, 2).selectExpr("id AS doc_id", "concat_ws(' ', 'a', 'b', id % 5, 'c', 'd', id % 3, 'e') AS text")
+    steps, usual = [], type(df).mapInArrow
+
+    def noted(*args):
+        steps.append(usual(*args))
+        return steps[-1]
+
+    monkeypatch.setattr(type(df), "mapInArrow", noted)
+    assert t.score_texts(df, F.col("doc_id") % 7 > 0).count() == 400
+    assert max(step.count() for step in steps) == 400
+
+
 def test_scores_equal_plain_counts(spark):
     texts = ["The cat  sat", "the dog", None, "", "a\x0bb É é", "zebra " * 5000, "THE CAT sat"]
     rows = [(k, x, k % 3 > 0) for k, x in enumerate(texts)]
