@@ -249,6 +249,19 @@ def test_trial_ranks_stored_scores(spark, monkeypatch):
         assert "UDF" not in ranked[-1]._jdf.queryExecution().toString()
 
 
+def test_nested_models_equal_separate_ones_in_half_the_passes(spark, monkeypatch):
+    df = spark.range(500).selectExpr("id", "array(double(id % 7), double(id % 11), double(id % 5)) AS features", "double(id % 7 > 4) AS label")
+    settings = {"iterations": 6, "step": 10.0, "fraction": 0.5}
+    names = ["a", "b", "c"]
+    alone = [sgd.train(df, fit_scaler(df, names[:n]), ["id"], **settings) for n in (2, 3)]
+    passes, usual = [], sgd.gradient_sums
+    monkeypatch.setattr(sgd, "gradient_sums", lambda *args: passes.append(args) or usual(*args))
+    together = sgd.train_nested(df, fit_scaler(df, names), ["id"], [2, 3], **settings)
+    assert len(passes) == max(m.iterations_run for m in alone)
+    for a, b in zip(alone, together):
+        assert b.weights == pytest.approx(a.weights, abs=1e-12) and b.scaler == a.scaler and b.iterations_run == a.iterations_run
+
+
 def test_holdout_report_counts(spark, sf_dir):
     rep = mr.holdout_report(spark, sf_dir).collect()
     valid = mr._rows(spark, sf_dir, "click_train").count()
