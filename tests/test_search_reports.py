@@ -150,3 +150,15 @@ def test_a_larger_log_is_sorted_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_SORT", 100)
     found = tables.impressions(log, ["position"])
     assert found.rdd.getNumPartitions() == 40 and found.count() == 2000
+
+
+def test_parts_of_a_larger_log_are_not_merged_again(spark, monkeypatch):
+    log = spark.range(4000).selectExpr("id % 2000 AS srch_id", "id % 5 AS prop_id", "int(id % 5) AS position")
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 100)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        found = tables.impressions(log, ["position"])
+        assert found.rdd.getNumPartitions() == 40 and found.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
